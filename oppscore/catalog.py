@@ -7,6 +7,8 @@ session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ from oppscore.functions import numeric, text
 from oppscore.functions.time import parse_utc_text, run_id_of
 from oppscore.operators import current, match, merge, metrics, quality, score
 from oppscore.operators.rank import rank_within
+from oppscore.plans import collect as collect_plan
+from oppscore.plans import current_tables
+from oppscore.plans import processing as processing_plan
+from oppscore.plans import run as run_plan
+from oppscore.plans import scoring as scoring_plan
+from oppscore.session import output_root
+from oppscore.sinks import files
 from oppscore.schemas import METRICS, RAW_METRIC_KEYS
 from oppscore.sources import pages as page_source
 from oppscore.sources import sheets as sheet_source
@@ -23,6 +32,25 @@ from oppscore.sources.tables import read_table
 
 RUN = ["run_id"]
 
+# The run a whole job writes when none is named: the instant the default as-of time stands for.
+DEFAULT_RUN_ID = "20260101_000000"
+
+
+def job_root(spark: SparkSession, name: str, base: str) -> str:
+    """Output folder of one job over one input folder (inputs never share outputs)."""
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark, name)}/{tag}"
+
+
+def fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
+    return run_plan.FactTables(
+        subfields=read_table(spark, base, "subfields"),
+        papers=read_table(spark, base, "papers"),
+        patents=read_table(spark, base, "patents"),
+        questions=read_table(spark, base, "questions"),
+        repositories=read_table(spark, base, "repositories"),
+    )
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
@@ -50,8 +78,19 @@ def slug(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ current versions
 
 
-def repo_current_rows(spark: SparkSession, base: str) -> DataFrame:
-    return current.current_repositories(_t(spark, base, "repositories"))
+def paper_current(spark: SparkSession, base: str) -> DataFrame:
+    folder = job_root(spark, "paper_current", base)
+    return current_tables.upsert_papers(spark, folder, _t(spark, base, "papers"))
+
+
+def patent_current(spark: SparkSession, base: str) -> DataFrame:
+    folder = job_root(spark, "patent_current", base)
+    return current_tables.upsert_patents(spark, folder, _t(spark, base, "patents"))
+
+
+def repo_current(spark: SparkSession, base: str) -> DataFrame:
+    folder = job_root(spark, "repo_current", base)
+    return current_tables.upsert_repositories(spark, folder, _t(spark, base, "repositories"))
 
 
 # ------------------------------------------------------------------ matching
@@ -269,7 +308,9 @@ def missing_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metric_long(spark: SparkSession, base: str) -> DataFrame:
-    return quality.metric_long(_rows(spark, base))
+    long = quality.metric_long(_rows(spark, base))
+    files.append(long, f"{job_root(spark, 'metric_log', base)}/long")
+    return long
 
 
 def zero_fill(spark: SparkSession, base: str) -> DataFrame:
@@ -391,3 +432,61 @@ def opportunity_zones(spark: SparkSession, base: str) -> DataFrame:
     return score.opportunity_zones(quads, RUN).select(
         "run_id", "subfield", "need", "research_intensity", "rg", "zone_rank"
     )
+
+
+def paper_count_approx(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.approx_paper_counts(_t(spark, base, "papers"), _targets(spark, base)).select(
+        "subfield_id", "paper_count"
+    )
+
+
+# ------------------------------------------------------------------ whole jobs that write
+
+
+def opportunity_map_run(
+    spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of: str = metrics.DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole run, recomputed and written under ``run_id`` (its folders replaced as a whole)."""
+    root = job_root(spark, "opportunity_map", base)
+    return run_plan.opportunity_map_run(spark, fact_tables(spark, base), run_id, root, as_of, resume=False)
+
+
+def collect_signals(
+    spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of: str = metrics.DEFAULT_AS_OF
+) -> DataFrame:
+    f = fact_tables(spark, base)
+    root = job_root(spark, "collect_signals", base)
+    return collect_plan.collect_signals(
+        f.subfields, f.papers, f.patents, f.questions, f.repositories, run_id, root, as_of
+    )
+
+
+def raw_signals_to_table(spark: SparkSession, base: str) -> DataFrame:
+    root = job_root(spark, "raw_signals_to_table", base)
+    return processing_plan.raw_signals_to_table(_t(spark, base, "raw_signals"), root)
+
+
+def sheet_to_map(spark: SparkSession, base: str) -> DataFrame:
+    return scoring_plan.sheet_to_map(spark, _sheets(spark, base), job_root(spark, "sheet_to_map", base))
+
+
+def score_summary(spark: SparkSession, base: str) -> DataFrame:
+    return scoring_plan.score_summary(_sheets(spark, base), job_root(spark, "score_summary", base))
+
+
+def raw_signals_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    root = job_root(spark, "raw_signals_roundtrip", base)
+    files.write_raw_signals(_t(spark, base, "raw_signals"), root)
+    return files.read_raw_signals(spark, root)
+
+
+def processed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    root = job_root(spark, "processed_roundtrip", base)
+    files.write_processed(_rows(spark, base), root)
+    return files.read_processed(spark, root)
+
+
+def per_entity_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    root = job_root(spark, "per_entity_roundtrip", base)
+    files.write_per_entity(_rows(spark, base), root)
+    return files.read_per_entity(spark, root)

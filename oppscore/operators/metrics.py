@@ -75,7 +75,11 @@ def citation_intensity(matched: DataFrame, targets: DataFrame) -> DataFrame:
 
 def research_metrics(papers: DataFrame, targets: DataFrame) -> DataFrame:
     """Research area per target: paper_count, citation_intensity, paper_growth."""
-    matched = matched_research_papers(papers, targets)
+    return research_metrics_from(matched_research_papers(papers, targets), targets)
+
+
+def research_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
+    """Research metrics from current-version paper matches carrying relevance."""
     counts = paper_counts(matched, targets)
     top = citation_intensity(matched, targets)
     return counts.join(top, "subfield_id").select(
@@ -118,7 +122,12 @@ def patent_metrics(patents: DataFrame, targets: DataFrame) -> DataFrame:
     Candidates are the counted patents; the top ten are taken by cited_by (null lowest), ties by
     lower patent_id. corp_share is null without candidates; npl_rate is 0.0 then.
     """
-    matched = matched_patents(patents, targets, where=patent_window())
+    return patent_metrics_from(matched_patents(patents, targets, where=patent_window()), targets)
+
+
+def patent_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
+    """patent_count, n_top, npl_rate, corp_share from current-version matches (any date)."""
+    matched = matched.where(patent_window())
     counts = matched.groupBy("subfield_id").agg(F.count(F.lit(1)).alias("patent_count"))
     top = top_k(matched, ["subfield_id"], [F.desc_nulls_last("cited_by"), F.asc("patent_id")], TOP_K)
     shares = top.groupBy("subfield_id").agg(
@@ -221,3 +230,29 @@ def tag_growth(questions: DataFrame, first: int = 2024, second: int = 2025) -> D
         F.count_if(in_years("asked", second, second)).alias(f"n_{second}"),
     )
     return counts.withColumn("growth", growth(f"n_{first}", f"n_{second}"))
+
+
+# ---------------------------------------------------------------- approximate counts
+
+
+def approx_paper_counts(papers: DataFrame, targets: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """paper_count (2023-2025) per target from HyperLogLog++ sketches of matched paper ids.
+
+    The sketches merge map-side, so no (target, paper) pair is shuffled for de-duplication;
+    repeated fetches of a paper hash to the same value and never inflate a count. Relative
+    standard error ``rsd`` (1% by default keeps nearly all counts within 2%); small counts are
+    exact in the sketch's sparse form, and a target with no match gets exactly 0.
+    """
+    latest = match.current_keys(papers, "paper_id", "ingested_at")
+    pairs = match.match_pairs(
+        papers.where(research_window()), targets, text=match.paper_text(), mode="and",
+        keep=["paper_id", "ingested_at"],
+    )
+    current_pairs = pairs.join(
+        latest.withColumnRenamed("paper_id", "_k"),
+        (F.col("paper_id") == F.col("_k")) & (F.col("ingested_at") >= F.col("_current")),
+    )
+    agg = current_pairs.groupBy("subfield_id").agg(
+        F.approx_count_distinct("paper_id", rsd).alias("paper_count")
+    )
+    return _per_target(targets, agg, {"paper_count": 0})

@@ -25,15 +25,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for written tables and reliable checkpoints.
 
-    Written tables and reliable checkpoints go there, so that a lost executor never takes away
-    data another stage still needs. The folder must be set on the session.
+    It is the folder named by ``spark.checkpoint.dir``; when the session names none, a folder
+    below the session's warehouse (the cluster's shared table location) is used and registered
+    as the checkpoint folder, so a lost executor never takes away data a later stage needs.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_oppscore_work"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """Folder of one job's written tables inside the shared work folder."""
+    return f"{work_dir(spark)}/oppscore/{name}"

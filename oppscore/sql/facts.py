@@ -183,3 +183,7 @@ MARKET_SIGNALS = with_(VALID_TARGETS, QUESTION_MATCH, REPO_MATCH, _QUESTION_CTES
 SELECT qc.subfield_id, so_vol::BIGINT AS so_vol, {growth('previous', 'recent')} AS so_growth,
        repo_count::BIGINT AS repo_count, {growth('mean_2024', 'mean_2025')} AS star_growth
 FROM qc JOIN rc USING (subfield_id)"""
+
+QUESTION_VOLUME_STREAM = with_(VALID_TARGETS, QUESTION_MATCH) + """
+SELECT subfield_id, date_trunc('month', asked)::DATE AS month, count(DISTINCT question_id) AS n_questions
+FROM qm GROUP BY ALL"""

@@ -33,10 +33,10 @@ MISSING_FIELDS = f"WITH {SIGNAL_ROWS}\nSELECT run_id, subfield, {_MISSING} AS mi
 ZERO_FILL = f"""WITH {SIGNAL_ROWS}
 SELECT run_id, subfield, {", ".join(f"coalesce({m}, 0.0E0) AS {m}" for m in METRICS)}, {_MISSING} AS missing FROM rows"""
 
-METRIC_LONG = f"""WITH {SIGNAL_ROWS}
+METRIC_LONG = f"""WITH {SIGNAL_ROWS},
+narrow AS (SELECT run_id, subfield, {", ".join(METRICS)} FROM rows)
 SELECT run_id, subfield, metric, value, value IS NULL AS is_missing
-FROM (UNPIVOT INCLUDE NULLS (SELECT run_id, subfield, {", ".join(METRICS)} FROM rows) ON {", ".join(METRICS)}
-      INTO NAME metric VALUE value)"""
+FROM narrow UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRICS)}))"""
 
 RAW_SIGNALS_LOAD = f"""
 SELECT run_id, min(generated_at) AS generated_at, count(*) AS subfield_count,
