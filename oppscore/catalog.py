@@ -226,9 +226,7 @@ def growth_half_year(spark: SparkSession, base: str, as_of: str = metrics.DEFAUL
 def _repo_metrics(spark: SparkSession, base: str) -> DataFrame:
     targets = _targets(spark, base)
     repos = _t(spark, base, "repositories")
-    matched = metrics.matched_repositories_with_stars(
-        repos, targets, where=metrics.in_years("created", *metrics.REPO_WINDOW)
-    )
+    matched = metrics.matched_repositories_with_stars(repos, targets)
     return metrics.repo_metrics(matched, targets)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from oppscore.functions.text import fact_text, mentions, mentions_all_words, occurrences
 from oppscore.operators.current import current_keys
+from oppscore.session import materialize
 
 MAX_BROADCAST_TARGETS = 20_000
 
@@ -36,6 +37,9 @@ def _predicate(mode: str, text: Column, core: Column, secondary: Column) -> Colu
 
 def _target_chunks(targets: DataFrame) -> list[DataFrame]:
     """The target list in pieces of bounded size, each safe to broadcast."""
+    if targets.isStreaming:
+        return [targets]
+    targets = materialize(targets)
     n = targets.count()
     chunks = max(1, math.ceil(n / MAX_BROADCAST_TARGETS))
     if chunks == 1:
@@ -107,7 +111,7 @@ def match_current(
         (F.col(key) == F.col("_k")) & (F.col(version) >= F.col("_current")),
         "inner",
     ).drop("_k", "_current")
-    return current.dropDuplicates(["subfield_id", key])
+    return materialize(current.dropDuplicates(["subfield_id", key]))
 
 
 def match_any(
@@ -121,8 +125,8 @@ def match_any(
 ) -> DataFrame:
     """(subfield_id, key) for every fact key with at least one matching row."""
     source = facts if where is None else facts.where(where)
-    return match_pairs(source, targets, text=text, mode=mode, keep=[key]).dropDuplicates(
-        ["subfield_id", key]
+    return materialize(
+        match_pairs(source, targets, text=text, mode=mode, keep=[key]).dropDuplicates(["subfield_id", key])
     )
 
 
@@ -167,7 +171,7 @@ def match_questions(questions: DataFrame, targets: DataFrame, where: Column | No
         mode="or_words",
         keep=["question_id", "asked", "ingested_at"],
     )
-    return pairs.dropDuplicates(["subfield_id", "question_id"])
+    return materialize(pairs.dropDuplicates(["subfield_id", "question_id"]))
 
 
 def match_repositories(repos: DataFrame, targets: DataFrame, where: Column | None = None) -> DataFrame:

@@ -208,9 +208,9 @@ def market_metrics(
 ) -> DataFrame:
     """Market area per target: so_vol, so_growth, repo_count, star_growth."""
     q = question_counts(matched_market_questions(questions, targets, as_of), targets, as_of)
-    r = repo_metrics(
-        matched_repositories_with_stars(repos, targets, where=in_years("created", *REPO_WINDOW)), targets
-    )
+    # Every observation may pair a repository, whatever its dates; the repository's created time
+    # and stars come from its own observations afterwards.
+    r = repo_metrics(matched_repositories_with_stars(repos, targets), targets)
     return q.join(r, "subfield_id").select("subfield_id", "so_vol", "so_growth", "repo_count", "star_growth")
 
 

@@ -1,9 +1,11 @@
 """Scoring: standard scores per run, area composites, gaps, opportunity and map layout.
 
-All statistics are per run (``by``): one aggregate per dependent step (base z, composite z,
-min/max, medians), joined back on the run key. Aggregates combine partially before the shuffle,
-so a very large run costs no more than a small one per task, and the per-run statistics table
-has one row per run. Whole-table statistics are never taken through an unpartitioned window.
+All statistics are per run (``by``). A run is one processed sheet (one row per target), so by
+default every statistic is a window over the run's partition: the rows are shuffled by run once,
+and all four dependent steps (base z, composite z, min/max, medians) then run in the same stage
+without another exchange. For runs too large for one task, ``large_runs=True`` computes each step
+as an aggregate (partial before the shuffle) joined back on the run key, with the intermediate
+table checkpointed between steps. Whole-table statistics never use an unpartitioned window.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oppscore.schemas import (
@@ -21,7 +23,7 @@ from oppscore.schemas import (
     SCORED_METRICS,
     SIL_METRICS,
 )
-from oppscore.operators.rank import rank_within
+from oppscore.session import materialize
 
 # Map layout constants: bubble sizes range from MIN_SIZE to MAX_SIZE, growing with opportunity
 # to the power SIZE_EXPONENT; opportunity is min-max scaled into OPP_FLOOR .. OPP_FLOOR + 1.
@@ -32,16 +34,28 @@ OPP_FLOOR = 0.1
 CONSTANT_OPPORTUNITY = 1.0
 
 
-def _with_stats(df: DataFrame, by: list[str], aggs: list[Column]) -> DataFrame:
-    """Attach per-run statistics to every row (aggregate, then equi-join on the run key)."""
-    return df.join(df.groupBy(*by).agg(*aggs), by, "inner")
+LARGE_RUNS = False
+
+
+def _with_stats(df: DataFrame, by: list[str], aggs: dict[str, Column]) -> DataFrame:
+    """Attach per-run statistics to every row.
+
+    Default: windows over the run partition (one shuffle for the whole chain). With
+    ``LARGE_RUNS``: aggregate, then equi-join on the run key, from a checkpointed input.
+    """
+    if LARGE_RUNS:
+        base = materialize(df)
+        return base.join(base.groupBy(*by).agg(*[a.alias(n) for n, a in aggs.items()]), by, "inner")
+    w = Window.partitionBy(*by)
+    return df.select("*", *[a.over(w).alias(n) for n, a in aggs.items()])
 
 
 def standardise(df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z") -> DataFrame:
     """z = (x - mean) / population std within the run; 0.0 for every row when the std is 0."""
-    aggs = []
+    aggs = {}
     for c in cols:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_std_{c}")]
+        aggs[f"_mean_{c}"] = F.avg(c)
+        aggs[f"_std_{c}"] = F.stddev_pop(c)
     out = _with_stats(df, by, aggs)
     for c in cols:
         std = F.col(f"_std_{c}")
@@ -90,7 +104,7 @@ def gap_scores(comp: DataFrame) -> DataFrame:
 
 def minmax_opportunity(gaps: DataFrame, by: list[str]) -> DataFrame:
     """opportunity = min-max scaled tg + 0.1 within the run (0.1..1.1); 1.0 when tg is constant."""
-    out = _with_stats(gaps, by, [F.min("tg").alias("_tg_min"), F.max("tg").alias("_tg_max")])
+    out = _with_stats(gaps, by, {"_tg_min": F.min("tg"), "_tg_max": F.max("tg")})
     span = F.col("_tg_max") - F.col("_tg_min")
     opp = F.when(span == 0, F.lit(CONSTANT_OPPORTUNITY)).otherwise(
         (F.col("tg") - F.col("_tg_min")) / span + F.lit(OPP_FLOOR)
@@ -108,7 +122,7 @@ def map_layout(opp: DataFrame, by: list[str]) -> DataFrame:
     out = _with_stats(
         opp,
         by,
-        [F.max("opportunity").alias("_opp_max"), F.min("rg").alias("_rg_min"), F.max("rg").alias("_rg_max")],
+        {"_opp_max": F.max("opportunity"), "_rg_min": F.min("rg"), "_rg_max": F.max("rg")},
     )
     research = F.exp(F.col("ri_z")) * F.lit(100.0)
     span = F.col("_rg_max") - F.col("_rg_min")
@@ -144,19 +158,24 @@ def quadrant(layout: DataFrame, by: list[str], approximate: bool = False, accura
     is bounded by ``accuracy`` whatever the run's size.
     """
     if approximate:
-        aggs = [
-            F.percentile_approx("need", 0.5, accuracy).alias("med_need"),
-            F.percentile_approx("y_log", 0.5, accuracy).alias("med_y"),
-        ]
+        aggs = {
+            "med_need": F.percentile_approx("need", 0.5, accuracy),
+            "med_y": F.percentile_approx("y_log", 0.5, accuracy),
+        }
     else:
-        aggs = [F.median("need").alias("med_need"), F.median("y_log").alias("med_y")]
+        aggs = {"med_need": F.median("need"), "med_y": F.median("y_log")}
     out = _with_stats(layout, by, aggs)
     return out.withColumn(
         "quadrant", _label(F.col("need"), F.col("med_need"), F.col("y_log"), F.col("med_y"))
     )
 
 
-def score(df: DataFrame, by: list[str], absent: frozenset[str] | set[str] = frozenset(), approximate: bool = False) -> DataFrame:
+def score(
+    df: DataFrame,
+    by: list[str],
+    absent: frozenset[str] | set[str] = frozenset(),
+    approximate: bool = False,
+) -> DataFrame:
     """The whole scoring chain over zero-filled metrics: z, composites, gaps, layout, quadrant."""
     zs = zscore(df, by, absent)
     comp = composites(zs, by)
@@ -169,7 +188,8 @@ def score(df: DataFrame, by: list[str], absent: frozenset[str] | set[str] = froz
 def opportunity_zones(quadrants: DataFrame, by: list[str]) -> DataFrame:
     """High-need, low-research rows with zone_rank by rg descending (equal rg share a rank)."""
     zones = quadrants.where(F.col("quadrant") == HIGH_NEED_LOW_RESEARCH)
-    return rank_within(zones, by, [F.desc("rg"), F.asc_nulls_last("subfield")], name="zone_rank", ties=["rg"])
+    w = Window.partitionBy(*by).orderBy(F.desc("rg"))
+    return zones.withColumn("zone_rank", F.rank().over(w).cast("bigint"))
 
 
 def score_summary(gaps: DataFrame, by: list[str]) -> DataFrame:

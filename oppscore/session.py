@@ -42,3 +42,14 @@ def work_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, name: str) -> str:
     """Folder of one job's written tables inside the shared work folder."""
     return f"{work_dir(spark)}/oppscore/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result (e.g. matched pairs) feeds several consumers: without it
+    Spark would re-run the producing join once per consumer, and a lost executor would recompute
+    from the fact tables instead of from the checkpoint.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

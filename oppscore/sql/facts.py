@@ -52,10 +52,7 @@ SELECT subfield_id, paper_id, relevance::BIGINT AS relevance,
        row_number() OVER (PARTITION BY subfield_id ORDER BY relevance DESC, paper_id)::BIGINT AS rank
 FROM pm"""
 
-_RESEARCH = with_(
-    VALID_TARGETS,
-    CURRENT_PAPERS,
-    PAPER_MATCH,
+_RESEARCH_CTES = (
     """
 counts AS (
   SELECT vt.subfield_id,
@@ -74,9 +71,11 @@ research AS (
          """ + growth("c.count_2024", "c.count_2025") + """ AS paper_growth,
          coalesce(t.n_top, 0) AS n_top,
          coalesce(""" + r2("t.mean_citations") + """, 0.0E0) AS citation_intensity
-  FROM counts c LEFT JOIN top t USING (subfield_id))""",
+  FROM counts c LEFT JOIN top t USING (subfield_id))"""
 )
 
+_RESEARCH = with_(VALID_TARGETS, CURRENT_PAPERS, PAPER_MATCH, _RESEARCH_CTES)
+
 COUNT_3YR = _RESEARCH + "\nSELECT subfield_id, paper_count::BIGINT AS paper_count FROM research"
 GROWTH_YOY = _RESEARCH + """
 SELECT subfield_id, count_2024::BIGINT AS count_2024, count_2025::BIGINT AS count_2025, paper_growth FROM research"""
@@ -84,23 +83,22 @@ TOPK_MEAN = _RESEARCH + "\nSELECT subfield_id, n_top::BIGINT AS n_top, citation_
 RESEARCH_SIGNALS = _RESEARCH + """
 SELECT subfield_id, paper_count::BIGINT AS paper_count, citation_intensity, paper_growth FROM research"""
 
-_PATENTS = with_(
-    VALID_TARGETS,
-    CURRENT_PATENTS,
-    PATENT_MATCH,
+_PATENT_CTES = (
     """
 cand AS (SELECT * FROM ptm WHERE published >= TIMESTAMP '2023-01-01' AND published < TIMESTAMP '2026-01-01'),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY subfield_id ORDER BY cited_by DESC NULLS LAST, patent_id) AS rn FROM cand),
+pranked AS (SELECT *, row_number() OVER (PARTITION BY subfield_id ORDER BY cited_by DESC NULLS LAST, patent_id) AS rn FROM cand),
 pat AS (
   SELECT vt.subfield_id,
          (SELECT count(*) FROM cand c WHERE c.subfield_id = vt.subfield_id) AS patent_count,
-         (SELECT count(*) FROM ranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10) AS n_top,
-         10.0E0 * (SELECT count(*) FROM ranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10 AND cites_academic) AS npl_rate,
+         (SELECT count(*) FROM pranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10) AS n_top,
+         10.0E0 * (SELECT count(*) FROM pranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10 AND cites_academic) AS npl_rate,
          CASE WHEN (SELECT count(*) FROM cand c WHERE c.subfield_id = vt.subfield_id) = 0 THEN NULL
-              ELSE 10.0E0 * (SELECT count(*) FROM ranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10 AND is_company) END AS corp_share
-  FROM vt)""",
+              ELSE 10.0E0 * (SELECT count(*) FROM pranked r WHERE r.subfield_id = vt.subfield_id AND rn <= 10 AND is_company) END AS corp_share
+  FROM vt)"""
 )
 
+_PATENTS = with_(VALID_TARGETS, CURRENT_PATENTS, PATENT_MATCH, _PATENT_CTES)
+
 PATENT_COUNT_3YR = _PATENTS + "\nSELECT subfield_id, patent_count::BIGINT AS patent_count FROM pat"
 CORP_SHARE = _PATENTS + "\nSELECT subfield_id, n_top::BIGINT AS n_top, corp_share FROM pat"
 NPL_RATE = _PATENTS + "\nSELECT subfield_id, npl_rate FROM pat"
@@ -187,3 +185,20 @@ FROM qc JOIN rc USING (subfield_id)"""
 QUESTION_VOLUME_STREAM = with_(VALID_TARGETS, QUESTION_MATCH) + """
 SELECT subfield_id, date_trunc('month', asked)::DATE AS month, count(DISTINCT question_id) AS n_questions
 FROM qm GROUP BY ALL"""
+
+METRIC_MERGE = with_(
+    VALID_TARGETS, CURRENT_PAPERS, PAPER_MATCH, _RESEARCH_CTES, CURRENT_PATENTS, PATENT_MATCH, _PATENT_CTES,
+    QUESTION_MATCH, REPO_MATCH, _QUESTION_CTES, _REPO_CTES,
+    f"""
+merged AS (
+  SELECT vt.subfield_id, vt.name,
+         research.paper_count::DOUBLE AS paper_count, research.citation_intensity::DOUBLE AS citation_intensity,
+         research.paper_growth::DOUBLE AS paper_growth, pat.patent_count::DOUBLE AS patent_count,
+         pat.npl_rate::DOUBLE AS npl_rate, pat.corp_share::DOUBLE AS corp_share, qc.so_vol::DOUBLE AS so_vol,
+         ({growth('qc.previous', 'qc.recent')})::DOUBLE AS so_growth, rc.repo_count::DOUBLE AS repo_count,
+         ({growth('rc.mean_2024', 'rc.mean_2025')})::DOUBLE AS star_growth
+  FROM vt JOIN research USING (subfield_id) JOIN pat USING (subfield_id) JOIN qc USING (subfield_id)
+          JOIN rc USING (subfield_id))""",
+)
+
+METRIC_MERGE_ROWS = METRIC_MERGE + "\nSELECT * FROM merged"

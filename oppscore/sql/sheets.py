@@ -91,7 +91,7 @@ def _z(col: str, out: str) -> str:
     )
 
 
-def _scored(absent: tuple[str, ...] = ()) -> str:
+def _scored(absent: tuple[str, ...] = (), loaded_sql: str = PROCESSED_LOAD) -> str:
     zs = ",\n    ".join(
         ("0.0E0 AS " + f"{m}_z") if m in absent else _z(m, f"{m}_z") for m in SCORED_METRICS
     )
@@ -99,7 +99,7 @@ def _scored(absent: tuple[str, ...] = ()) -> str:
     sil = " + ".join(f"{m}_z" for m in SIL_METRICS)
     mds = " + ".join(f"{m}_z" for m in MDS_METRICS)
     return f"""
-loaded AS ({PROCESSED_LOAD}),
+loaded AS ({loaded_sql}),
 z AS (SELECT *,
     {zs}
   FROM loaded WINDOW w AS (PARTITION BY run_id)),
@@ -145,3 +145,18 @@ FROM gaps GROUP BY run_id"""
 SHEET_TO_MAP = _SCORED + """
 SELECT run_id, subfield, mds_z, ri_z, sil_z, rg, tg, need, research_intensity, y_log, opportunity, bubble_size,
        gap_color, quadrant FROM quads"""
+
+
+def opportunity_map_sql(run_id: str = "20260101_000000") -> str:
+    """The whole run: metric table rows zero-filled, scored together as one run."""
+    from oppscore.sql.facts import METRIC_MERGE
+
+    loaded = f"SELECT '{run_id}' AS run_id, subfield_id, name, name AS subfield, " + ", ".join(
+        f"coalesce({m}, 0.0E0) AS {m}" for m in METRICS
+    ) + " FROM merged"
+    return METRIC_MERGE + "," + _scored(loaded_sql=loaded) + """
+SELECT run_id, subfield_id, name, mds_z, ri_z, sil_z, rg, tg, research_intensity, y_log, opportunity,
+       bubble_size, gap_color, quadrant FROM quads"""
+
+
+OPPORTUNITY_MAP_RUN = opportunity_map_sql()
