@@ -50,6 +50,20 @@ def monthly_counts(stream: DataFrame, targets: DataFrame, dedup_delay: str = "30
     )
 
 
+RESULT_SCHEMA = "subfield_id bigint, month date, n_questions bigint"
+
+
+def _latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The result of the newest committed micro-batch (empty when none has committed yet)."""
+    from oppscore.sinks import files
+
+    if not files.exists(spark, result_dir):
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    batches = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(newest, "batch_id").select("subfield_id", "month", "n_questions")
+
+
 def run_question_volume(
     spark: SparkSession,
     source_dir: str,
@@ -57,12 +71,15 @@ def run_question_volume(
     checkpoint_dir: str,
     result_dir: str,
     files_per_trigger: int | None = None,
-    stop_after: int | None = None,
 ) -> DataFrame:
-    """Run (or resume) the stream over ``source_dir`` until all present files are processed.
+    """Run (or resume) the stream over the files now in ``source_dir``, then stop.
 
-    ``stop_after`` stops the query after that many micro-batches (to exercise a restart). Returns
-    the result table as last written.
+    The query uses the available-now trigger: it processes every file present when it starts,
+    in micro-batches of at most ``files_per_trigger`` files, and ends by itself. Started again
+    later with the same ``checkpoint_dir``, it resumes after the last committed micro-batch and
+    picks up only the files added since. Each micro-batch writes the complete counts to its own
+    ``batch_id=<n>`` folder (replaying a micro-batch rewrites the same folder with the same rows);
+    the result is the newest committed folder.
     """
     reader = spark.readStream.schema(QUESTION_SCHEMA)
     if files_per_trigger:
@@ -70,22 +87,14 @@ def run_question_volume(
     counts = monthly_counts(reader.parquet(source_dir), targets)
 
     def write_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     query = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(write_result)
         .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
         .start()
     )
-    try:
-        if stop_after is None:
-            query.processAllAvailable()
-        else:
-            while query.lastProgress is None or query.lastProgress.get("batchId", -1) + 1 < stop_after:
-                if not query.isActive:
-                    break
-                query.awaitTermination(0.5)
-    finally:
-        query.stop()
-    return spark.read.parquet(result_dir)
+    query.awaitTermination()
+    return _latest_result(spark, result_dir)
