@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Surrounding white space: spaces, tabs, line breaks, vertical tab and form feed.
 _EDGE_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# A run of white space: what separates the words of a term.
+WS_RUN = r"[ \t\n\r\f\x0B]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +45,7 @@ def mentions(text: Column, phrase: Column) -> Column:
 
 def mentions_all_words(text: Column, term: Column) -> Column:
     """Every white-space separated word of ``term`` occurs in ``text`` (order and adjacency free)."""
-    words = F.split(term, r"[ \t\n\r\f\x0B]+")
+    words = F.split(term, WS_RUN)
     return F.forall(words, lambda w: F.contains(text, w))
 
 

@@ -1,29 +1,45 @@
 """Matching fact rows to target subfields by their search phrases.
 
-The target list is small next to the fact tables, so each fact row is tested against the whole
-broadcast list in one pass (a broadcast nested-loop join: no shuffle of the facts). The list's
-size is measured before it is broadcast; a list longer than ``MAX_BROADCAST_TARGETS`` is cut into
-hash chunks of at most that size, each broadcast on its own, and the matches are unioned, so the
-broadcast stays bounded whatever the list grows to.
-
 Phrase semantics are plain lower-cased substrings: no tokenising, stemming or normalising.
+
+Two plans compute the same pairs:
+
+* **Nested loop** (short target lists): each fact row is tested against the whole broadcast target
+  list in one pass, a broadcast nested-loop join that never shuffles the facts. Its cost grows with
+  facts x targets, so it is used only while the list is short (``NESTED_LOOP_MAX_TARGETS``), and
+  for streams.
+* **Gram index** (long target lists): a substring of the text contains every ``GRAM``-character
+  piece of the phrase, so each target is given one key, the rarest such piece among its phrases,
+  and each fact row is exploded into the distinct pieces of its text and equi-joined to the keys.
+  Only rows holding a target's key become candidates, and every candidate is then tested with the
+  exact predicate, so the result equals the nested loop's while the work grows with the text, not
+  with facts x targets. Piece frequencies come from a bounded sample of the facts and only choose
+  the keys; every row is still probed. The key table is broadcast while its row count is within
+  ``MAX_BROADCAST_KEYS``; beyond that, candidates are found by a shuffle join on the piece and the
+  rows are joined back by a hash of their columns. Targets with a phrase (or, for word matching, a
+  term) shorter than ``GRAM`` characters have no key and go through the nested loop.
 """
 
 from __future__ import annotations
 
 import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oppscore.functions.text import fact_text, mentions, mentions_all_words, occurrences
+from oppscore.functions.text import WS_RUN, fact_text, mentions, mentions_all_words, occurrences
 from oppscore.operators.current import current_keys
 from oppscore.session import materialize
 
-MAX_BROADCAST_TARGETS = 20_000
-
 MODES = ("and", "or", "or_words")
 
+# Plan choice and size bounds. The crossover of the two plans was measured on the test tables;
+# the broadcast bounds keep every broadcast table within a few tens of megabytes.
+NESTED_LOOP_MAX_TARGETS = 256
+MAX_BROADCAST_TARGETS = 20_000
+MAX_BROADCAST_KEYS = 500_000
+GRAM = 4
+STATS_ROWS = 50_000
+
 
 def _predicate(mode: str, text: Column, core: Column, secondary: Column) -> Column:
     if mode == "and":
@@ -35,11 +51,90 @@ def _predicate(mode: str, text: Column, core: Column, secondary: Column) -> Colu
     raise ValueError(f"mode must be one of {MODES}")
 
 
+def grams(c: Column, q: int = GRAM) -> Column:
+    """Distinct substrings of ``q`` characters of ``c`` (empty for shorter text, null for null).
+
+    One left-to-right regex pass with a look-ahead capture yields every overlapping piece.
+    """
+    return F.array_distinct(F.regexp_extract_all(c, F.lit(f"(?s)(?=(.{{{q}}}))"), 1))
+
+
+def _word_grams(term: Column) -> Column:
+    """Pieces of every word of ``term`` (words shorter than a piece contribute none)."""
+    return F.array_distinct(F.flatten(F.transform(F.split(term, WS_RUN), lambda w: grams(w))))
+
+
+def _units(targets: DataFrame, mode: str) -> DataFrame:
+    """(subfield_id, unit, grams): the alternatives of a target's predicate and their key pieces.
+
+    A row that satisfies unit ``u`` of a target contains every piece of ``grams``. "and" has one
+    unit (both phrases); "or" and "or_words" have one per term.
+    """
+    core, secondary = F.col("core"), F.col("secondary")
+    if mode == "and":
+        alts = [F.array_union(grams(core), grams(secondary))]
+    elif mode == "or":
+        alts = [grams(core), grams(secondary)]
+    elif mode == "or_words":
+        alts = [_word_grams(core), _word_grams(secondary)]
+    else:
+        raise ValueError(f"mode must be one of {MODES}")
+    units = F.array(*[F.struct(F.lit(i).alias("unit"), g.alias("grams")) for i, g in enumerate(alts)])
+    return targets.select("subfield_id", F.inline(units))
+
+
+def _stats_sample(facts: DataFrame) -> DataFrame:
+    """At most about ``STATS_ROWS`` fact rows, spread over the input, for piece frequencies."""
+    n = facts.count()
+    fraction = STATS_ROWS / max(n, 1)
+    return facts if fraction >= 1.0 else facts.sample(fraction=fraction, seed=11)
+
+
+def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """(keys, unkeyed): one key piece per unit of every keyed target, and the targets without keys.
+
+    keys: gram, subfield_id, core, secondary, prior (the key of the target's first unit when this
+    row is for the second unit under another key; a row holding ``prior`` was already paired).
+    """
+    units = materialize(_units(targets, mode))
+    keyed_ids = units.groupBy("subfield_id").agg(F.min(F.size("grams")).alias("_m")).where("_m > 0")
+    unkeyed = targets.join(keyed_ids, "subfield_id", "left_anti")
+    cand = units.join(keyed_ids.select("subfield_id"), "subfield_id").select(
+        "subfield_id", "unit", F.explode("grams").alias("gram")
+    )
+    needed = cand.select("gram").distinct()
+    seen = _stats_sample(facts).select(F.explode(grams(text)).alias("gram"))
+    freq = seen.join(needed, "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
+    chosen = (
+        cand.join(freq, "gram", "left")
+        .groupBy("subfield_id", "unit")
+        .agg(F.min_by("gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("gram"))).alias("gram"))
+    )
+    first = chosen.where("unit = 0").select("subfield_id", F.col("gram").alias("_g0"))
+    keys = (
+        chosen.join(first, "subfield_id", "left")
+        .where((F.col("unit") == 0) | (F.col("gram") != F.col("_g0")))
+        .select("gram", "subfield_id", F.when(F.col("unit") > 0, F.col("_g0")).alias("prior"))
+        .join(targets, "subfield_id")
+    )
+    return materialize(keys), unkeyed
+
+
+def _nested_loop(narrow: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
+    """Pairs by testing every row against the broadcast target list, in bounded chunks."""
+    out = None
+    for chunk in _target_chunks(targets):
+        part = narrow.join(
+            F.broadcast(chunk), _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary")), "inner"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _target_chunks(targets: DataFrame) -> list[DataFrame]:
     """The target list in pieces of bounded size, each safe to broadcast."""
     if targets.isStreaming:
         return [targets]
-    targets = materialize(targets)
     n = targets.count()
     chunks = max(1, math.ceil(n / MAX_BROADCAST_TARGETS))
     if chunks == 1:
@@ -48,6 +143,29 @@ def _target_chunks(targets: DataFrame) -> list[DataFrame]:
     return [targets.where(bucket == i) for i in range(chunks)]
 
 
+def _gram_index(narrow: DataFrame, keys: DataFrame, mode: str, keep: list[str]) -> DataFrame:
+    """Pairs through the key pieces: candidates by equi-join, then the exact predicate."""
+    exact = _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary"))
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        probe = narrow.select("*", F.explode(grams(F.col("_text"))).alias("gram"))
+        once = F.col("prior").isNull() | ~F.contains(F.col("_text"), F.col("prior"))
+        return probe.join(F.broadcast(keys), "gram").where(exact & once).drop("gram", "prior")
+    rows = narrow.withColumn("_row", F.xxhash64(*[F.col(c) for c in keep], F.col("_text")))
+    cands = (
+        rows.select("_row", F.explode(grams(F.col("_text"))).alias("gram"))
+        .join(keys.select("gram", "subfield_id"), "gram")
+        .select("_row", "subfield_id")
+        .distinct()
+    )
+    # Equal hashes of unequal rows only add candidates; the exact test below removes them.
+    return (
+        rows.join(cands, "_row")
+        .join(keys.select("subfield_id", "core", "secondary").distinct(), "subfield_id")
+        .where(exact)
+        .drop("_row")
+    )
+
+
 def match_pairs(
     facts: DataFrame,
     targets: DataFrame,
@@ -64,22 +182,26 @@ def match_pairs(
     non-overlapping occurrences of both phrases is added.
     """
     narrow = facts.select(*keep, text.alias("_text"))
-    out = None
-    for chunk in _target_chunks(targets.select("subfield_id", "core", "secondary")):
-        t = F.broadcast(chunk)
-        joined = narrow.join(
-            t, _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary")), "inner"
-        )
-        cols = [F.col("subfield_id"), *[F.col(k) for k in keep]]
-        if relevance:
-            cols.append(
-                (occurrences(F.col("_text"), F.col("core")) + occurrences(F.col("_text"), F.col("secondary"))).alias(
-                    "relevance"
-                )
+    targets = targets.select("subfield_id", "core", "secondary")
+    if facts.isStreaming:
+        joined = _nested_loop(narrow, targets, mode)
+    else:
+        targets = materialize(targets)
+        if targets.count() <= NESTED_LOOP_MAX_TARGETS:
+            joined = _nested_loop(narrow, targets, mode)
+        else:
+            keys, unkeyed = _keys(facts, text, targets, mode)
+            joined = _gram_index(narrow, keys, mode, keep)
+            if not unkeyed.isEmpty():
+                joined = joined.unionByName(_nested_loop(narrow, unkeyed, mode))
+    cols = [F.col("subfield_id"), *[F.col(k) for k in keep]]
+    if relevance:
+        cols.append(
+            (occurrences(F.col("_text"), F.col("core")) + occurrences(F.col("_text"), F.col("secondary"))).alias(
+                "relevance"
             )
-        part = joined.select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+        )
+    return joined.select(*cols)
 
 
 def match_current(

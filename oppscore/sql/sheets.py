@@ -140,7 +140,7 @@ SELECT run_id, subfield, need, research_intensity, rg,
 FROM quads WHERE quadrant = 'High Need / Low Research'"""
 SCORE_SUMMARY = _SCORED + """
 SELECT run_id, count(*) AS n_rows, min(rg) AS rg_min, max(rg) AS rg_max, min(tg) AS tg_min, max(tg) AS tg_max,
-       arg_min(subfield, (-rg, subfield IS NULL, subfield)) AS top_subfield
+       list(subfield ORDER BY rg DESC, subfield ASC NULLS LAST)[1] AS top_subfield
 FROM gaps GROUP BY run_id"""
 SHEET_TO_MAP = _SCORED + """
 SELECT run_id, subfield, mds_z, ri_z, sil_z, rg, tg, need, research_intensity, y_log, opportunity, bubble_size,
