@@ -7,7 +7,7 @@ group and a very large group never reaches one task whole.
 ``rank_within`` numbers every row of its group. Rows are range-partitioned on (group, order), so
 a large group spreads over many partitions; within a partition the rows of one group are
 contiguous and numbered by their position, and each partition's offset inside the group comes
-from a small table of per-partition counts (at most partitions + groups rows).
+from a table of per-partition counts (one row per partition and group it holds).
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oppscore.session import materialize
+
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (order must break every tie)."""
@@ -36,19 +38,20 @@ def rank_within(
     """
     spark = df.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (
+    # Checkpointed so that the counts and the numbered rows below read the very same numbering.
+    ranged = materialize(
         df.repartitionByRange(n_parts, *[F.col(g) for g in group], *order)
         .sortWithinPartitions(*[F.col(g) for g in group], *order)
+        .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     )
     segments = ranged.groupBy("_pid", *group).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (partition, group) segment: bounded by partitions + groups, so safe to broadcast.
-    ranked = ranged.join(F.broadcast(offsets), ["_pid", *group]).withColumn(
+    # Joined on (partition, group): a group spread over many partitions stays spread.
+    ranked = ranged.join(offsets, ["_pid", *group]).withColumn(
         name, F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)
     )
     ranked = ranked.drop("_mid", "_pid", "_first", "_offset")

@@ -1,11 +1,15 @@
 """Scoring: standard scores per run, area composites, gaps, opportunity and map layout.
 
-All statistics are per run (``by``). A run is one processed sheet (one row per target), so by
-default every statistic is a window over the run's partition: the rows are shuffled by run once,
-and all four dependent steps (base z, composite z, min/max, medians) then run in the same stage
-without another exchange. For runs too large for one task, ``large_runs=True`` computes each step
-as an aggregate (partial before the shuffle) joined back on the run key, with the intermediate
-table checkpointed between steps. Whole-table statistics never use an unpartitioned window.
+All statistics are per run (``by``). Two plans compute them:
+
+* ``large_runs=False`` (many small runs, e.g. processed sheets of a few dozen rows each): every
+  statistic is a window over the run's partition. The rows are shuffled by run once, and all
+  dependent steps (base z, composite z, min/max, medians) run in that stage without another
+  exchange; runs spread over tasks.
+* ``large_runs=True`` (a run that grows with the data, e.g. every target of one whole run): each
+  step is an aggregate, partial before its shuffle, joined back on the run key, and the
+  intermediate table is checkpointed between steps so no step recomputes the ones before it. Exact
+  medians come from a distributed ranking of the values; no run is gathered into one task.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from oppscore.schemas import (
     SCORED_METRICS,
     SIL_METRICS,
 )
+from oppscore.operators.rank import rank_within
 from oppscore.session import materialize
 
 # Map layout constants: bubble sizes range from MIN_SIZE to MAX_SIZE, growing with opportunity
@@ -34,29 +39,43 @@ OPP_FLOOR = 0.1
 CONSTANT_OPPORTUNITY = 1.0
 
 
-LARGE_RUNS = False
-
-
-def _with_stats(df: DataFrame, by: list[str], aggs: dict[str, Column]) -> DataFrame:
-    """Attach per-run statistics to every row.
-
-    Default: windows over the run partition (one shuffle for the whole chain). With
-    ``LARGE_RUNS``: aggregate, then equi-join on the run key, from a checkpointed input.
-    """
-    if LARGE_RUNS:
+def _with_stats(df: DataFrame, by: list[str], aggs: dict[str, Column], large_runs: bool = False) -> DataFrame:
+    """Attach per-run statistics to every row (windows, or aggregates joined on the run key)."""
+    if large_runs:
         base = materialize(df)
         return base.join(base.groupBy(*by).agg(*[a.alias(n) for n, a in aggs.items()]), by, "inner")
     w = Window.partitionBy(*by)
     return df.select("*", *[a.over(w).alias(n) for n, a in aggs.items()])
 
 
-def standardise(df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z") -> DataFrame:
+def exact_medians(df: DataFrame, by: list[str], cols: dict[str, str]) -> DataFrame:
+    """Per run, the exact median of each column (``cols`` maps output name to column).
+
+    The values of a run are ranked by a range-partitioned sort, so a large run spreads over many
+    tasks; the median is the mean of the values at positions floor((n+1)/2) and ceil((n+1)/2).
+    """
+    out = None
+    for name, c in cols.items():
+        vals = df.select(*by, F.col(c).alias("_v")).where(F.col("_v").isNotNull())
+        ranked = rank_within(vals, by, [F.col("_v")], name="_pos")
+        n = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        middle = ranked.join(n, by).where(
+            (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.ceil((F.col("_n") + 1) / 2))
+        )
+        med = middle.groupBy(*by).agg(F.avg("_v").alias(name))
+        out = med if out is None else out.join(med, by, "full")
+    return out
+
+
+def standardise(
+    df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z", large_runs: bool = False
+) -> DataFrame:
     """z = (x - mean) / population std within the run; 0.0 for every row when the std is 0."""
     aggs = {}
     for c in cols:
         aggs[f"_mean_{c}"] = F.avg(c)
         aggs[f"_std_{c}"] = F.stddev_pop(c)
-    out = _with_stats(df, by, aggs)
+    out = _with_stats(df, by, aggs, large_runs)
     for c in cols:
         std = F.col(f"_std_{c}")
         z = F.when(F.coalesce(std, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
@@ -66,10 +85,12 @@ def standardise(df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z
     return out.drop(*[f"_mean_{c}" for c in cols], *[f"_std_{c}" for c in cols])
 
 
-def zscore(df: DataFrame, by: list[str], absent: frozenset[str] | set[str] = frozenset()) -> DataFrame:
+def zscore(
+    df: DataFrame, by: list[str], absent: frozenset[str] | set[str] = frozenset(), large_runs: bool = False
+) -> DataFrame:
     """Standard scores of the nine scored metrics; a metric absent from the input scores 0.0."""
     present = [m for m in SCORED_METRICS if m in df.columns and m not in absent]
-    out = standardise(df, present, by)
+    out = standardise(df, present, by, large_runs=large_runs)
     for m in SCORED_METRICS:
         if m not in present:
             out = out.withColumn(f"{m}_z", F.lit(0.0))
@@ -80,14 +101,14 @@ def _sum(cols: list[str]) -> Column:
     return reduce(add, [F.col(f"{c}_z") for c in cols])
 
 
-def composites(zs: DataFrame, by: list[str]) -> DataFrame:
+def composites(zs: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
     """Area sums of the standard scores, then each sum standardised again within the run."""
     raw = (
         zs.withColumn("ri_raw", _sum(RI_METRICS))
         .withColumn("sil_raw", _sum(SIL_METRICS))
         .withColumn("mds_raw", _sum(MDS_METRICS))
     )
-    out = standardise(raw, ["ri_raw", "sil_raw", "mds_raw"], by, suffix="_zz")
+    out = standardise(raw, ["ri_raw", "sil_raw", "mds_raw"], by, suffix="_zz", large_runs=large_runs)
     return (
         out.withColumnRenamed("ri_raw_zz", "ri_z")
         .withColumnRenamed("sil_raw_zz", "sil_z")
@@ -102,9 +123,9 @@ def gap_scores(comp: DataFrame) -> DataFrame:
     )
 
 
-def minmax_opportunity(gaps: DataFrame, by: list[str]) -> DataFrame:
+def minmax_opportunity(gaps: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
     """opportunity = min-max scaled tg + 0.1 within the run (0.1..1.1); 1.0 when tg is constant."""
-    out = _with_stats(gaps, by, {"_tg_min": F.min("tg"), "_tg_max": F.max("tg")})
+    out = _with_stats(gaps, by, {"_tg_min": F.min("tg"), "_tg_max": F.max("tg")}, large_runs)
     span = F.col("_tg_max") - F.col("_tg_min")
     opp = F.when(span == 0, F.lit(CONSTANT_OPPORTUNITY)).otherwise(
         (F.col("tg") - F.col("_tg_min")) / span + F.lit(OPP_FLOOR)
@@ -112,7 +133,7 @@ def minmax_opportunity(gaps: DataFrame, by: list[str]) -> DataFrame:
     return out.withColumn("opportunity", opp).drop("_tg_min", "_tg_max")
 
 
-def map_layout(opp: DataFrame, by: list[str]) -> DataFrame:
+def map_layout(opp: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
     """Map coordinates, bubble size and colour position per row within its run.
 
     need = mds_z; research_intensity = 100 * e^ri_z; y_log = log10(research_intensity + 1);
@@ -123,6 +144,7 @@ def map_layout(opp: DataFrame, by: list[str]) -> DataFrame:
         opp,
         by,
         {"_opp_max": F.max("opportunity"), "_rg_min": F.min("rg"), "_rg_max": F.max("rg")},
+        large_runs,
     )
     research = F.exp(F.col("ri_z")) * F.lit(100.0)
     span = F.col("_rg_max") - F.col("_rg_min")
@@ -150,7 +172,13 @@ def _label(need: Column, med_need: Column, y: Column, med_y: Column) -> Column:
     return F.concat(n, F.lit(" / "), r)
 
 
-def quadrant(layout: DataFrame, by: list[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+def quadrant(
+    layout: DataFrame,
+    by: list[str],
+    approximate: bool = False,
+    accuracy: int = 10000,
+    large_runs: bool = False,
+) -> DataFrame:
     """Quadrant label around the run's medians of need and y_log.
 
     Exact medians (mean of the two middle values for even counts) by default; with
@@ -162,9 +190,12 @@ def quadrant(layout: DataFrame, by: list[str], approximate: bool = False, accura
             "med_need": F.percentile_approx("need", 0.5, accuracy),
             "med_y": F.percentile_approx("y_log", 0.5, accuracy),
         }
+        out = _with_stats(layout, by, aggs, large_runs)
+    elif large_runs:
+        base = materialize(layout)
+        out = base.join(exact_medians(base, by, {"med_need": "need", "med_y": "y_log"}), by, "left")
     else:
-        aggs = {"med_need": F.median("need"), "med_y": F.median("y_log")}
-    out = _with_stats(layout, by, aggs)
+        out = _with_stats(layout, by, {"med_need": F.median("need"), "med_y": F.median("y_log")})
     return out.withColumn(
         "quadrant", _label(F.col("need"), F.col("med_need"), F.col("y_log"), F.col("med_y"))
     )
@@ -175,14 +206,15 @@ def score(
     by: list[str],
     absent: frozenset[str] | set[str] = frozenset(),
     approximate: bool = False,
+    large_runs: bool = False,
 ) -> DataFrame:
     """The whole scoring chain over zero-filled metrics: z, composites, gaps, layout, quadrant."""
-    zs = zscore(df, by, absent)
-    comp = composites(zs, by)
+    zs = zscore(df, by, absent, large_runs)
+    comp = composites(zs, by, large_runs)
     gaps = gap_scores(comp)
-    opp = minmax_opportunity(gaps, by)
-    layout = map_layout(opp, by)
-    return quadrant(layout, by, approximate=approximate)
+    opp = minmax_opportunity(gaps, by, large_runs)
+    layout = map_layout(opp, by, large_runs)
+    return quadrant(layout, by, approximate=approximate, large_runs=large_runs)
 
 
 def opportunity_zones(quadrants: DataFrame, by: list[str]) -> DataFrame:
