@@ -169,9 +169,14 @@ def question_counts(matched: DataFrame, targets: DataFrame, as_of: str | Column
     return out.withColumn("so_growth", growth("previous", "recent"))
 
 
-def matched_market_questions(questions: DataFrame, targets: DataFrame, as_of: str | Column = DEFAULT_AS_OF):
+def question_window(as_of: str | Column = DEFAULT_AS_OF) -> Column:
+    """Asked in the 365 days before as_of: every question the market metrics look at."""
     t = _as_of(as_of)
-    return match.match_questions(questions, targets, where=in_range("asked", days_before(t, 365), t))
+    return in_range("asked", days_before(t, 365), t)
+
+
+def matched_market_questions(questions: DataFrame, targets: DataFrame, as_of: str | Column = DEFAULT_AS_OF):
+    return match.match_questions(questions, targets, where=question_window(as_of))
 
 
 REPO_WINDOW = (2023, 2025)

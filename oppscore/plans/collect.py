@@ -33,8 +33,8 @@ def collect_signals(
 ) -> DataFrame:
     """One raw signal per valid target; written as the run's document set when ``root`` is given."""
     targets = target_source.valid_targets(subfields)
-    merged = merge.metric_merge(targets, papers, patents, questions, repos, as_of)
-    fresh = merge.provenance_last(targets, papers, patents, questions, repos).select("subfield_id", "last_at")
+    merged, fresh = merge.merge_with_provenance(targets, papers, patents, questions, repos, as_of)
+    fresh = fresh.select("subfield_id", "last_at")
     terms = subfields.select(
         "subfield_id", strip_ws("core_term").alias("core"), strip_ws("secondary_term").alias("secondary")
     )
