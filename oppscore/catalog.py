@@ -377,39 +377,52 @@ def schema_diff(spark: SparkSession, base: str) -> DataFrame:
     return quality.schema_diff(_sheets(spark, base).columns, spark)
 
 
+def _big(loaded: DataFrame) -> bool:
+    """Whether some run of the sheets is too large for the one-task window plan."""
+    return score.has_large_runs(loaded, RUN)
+
+
 def zscore(spark: SparkSession, base: str) -> DataFrame:
-    zs = score.zscore(processed_load(spark, base), RUN)
+    loaded = processed_load(spark, base)
+    zs = score.zscore(loaded, RUN, large_runs=_big(loaded))
     return zs.select("run_id", "subfield", *[f"{m}_z" for m in score.SCORED_METRICS])
 
 
-def _gaps(spark: SparkSession, base: str, absent=frozenset()) -> DataFrame:
+def _gaps(spark: SparkSession, base: str, absent=frozenset()) -> tuple[DataFrame, bool]:
     loaded = sheet_source.processed_load(_sheets(spark, base), absent)
-    return score.gap_scores(score.composites(score.zscore(loaded, RUN, absent), RUN))
+    big = _big(loaded)
+    zs = score.zscore(loaded, RUN, absent, large_runs=big)
+    return score.gap_scores(score.composites(zs, RUN, large_runs=big)), big
 
 
 def composites(spark: SparkSession, base: str) -> DataFrame:
-    comp = score.composites(score.zscore(processed_load(spark, base), RUN), RUN)
+    loaded = processed_load(spark, base)
+    big = _big(loaded)
+    comp = score.composites(score.zscore(loaded, RUN, large_runs=big), RUN, large_runs=big)
     return comp.select("run_id", "subfield", "ri_raw", "sil_raw", "mds_raw", "ri_z", "sil_z", "mds_z")
 
 
 def gap_scores(spark: SparkSession, base: str) -> DataFrame:
-    return _gaps(spark, base).select("run_id", "subfield", "mds_z", "ri_z", "sil_z", "rg", "tg")
+    return _gaps(spark, base)[0].select("run_id", "subfield", "mds_z", "ri_z", "sil_z", "rg", "tg")
 
 
 def score_missing_column(spark: SparkSession, base: str, absent=("corp_share", "star_growth")) -> DataFrame:
-    return _gaps(spark, base, frozenset(absent)).select("run_id", "subfield", "mds_z", "ri_z", "sil_z", "rg", "tg")
+    gaps = _gaps(spark, base, frozenset(absent))[0]
+    return gaps.select("run_id", "subfield", "mds_z", "ri_z", "sil_z", "rg", "tg")
 
 
 def minmax_opportunity(spark: SparkSession, base: str) -> DataFrame:
-    return score.minmax_opportunity(_gaps(spark, base), RUN).select("run_id", "subfield", "tg", "opportunity")
+    gaps, big = _gaps(spark, base)
+    return score.minmax_opportunity(gaps, RUN, big).select("run_id", "subfield", "tg", "opportunity")
 
 
-def _layout(spark: SparkSession, base: str) -> DataFrame:
-    return score.map_layout(score.minmax_opportunity(_gaps(spark, base), RUN), RUN)
+def _layout(spark: SparkSession, base: str) -> tuple[DataFrame, bool]:
+    gaps, big = _gaps(spark, base)
+    return score.map_layout(score.minmax_opportunity(gaps, RUN, big), RUN, big), big
 
 
 def map_layout(spark: SparkSession, base: str) -> DataFrame:
-    return _layout(spark, base).select(
+    return _layout(spark, base)[0].select(
         "run_id", "subfield", "need", "research_intensity", "y_log", "opportunity", "bubble_size", "gap_color"
     )
 
@@ -418,16 +431,19 @@ QUADRANT_COLUMNS = ["run_id", "subfield", "need", "y_log", "med_need", "med_y",
 
 
 def quadrant(spark: SparkSession, base: str) -> DataFrame:
-    return score.quadrant(_layout(spark, base), RUN).select(*QUADRANT_COLUMNS)
+    layout, big = _layout(spark, base)
+    return score.quadrant(layout, RUN, large_runs=big).select(*QUADRANT_COLUMNS)
 
 
 def quadrant_approx(spark: SparkSession, base: str) -> DataFrame:
-    return score.quadrant(_layout(spark, base), RUN, approximate=True).select(*QUADRANT_COLUMNS)
+    layout, big = _layout(spark, base)
+    return score.quadrant(layout, RUN, approximate=True, large_runs=big).select(*QUADRANT_COLUMNS)
 
 
 def opportunity_zones(spark: SparkSession, base: str) -> DataFrame:
-    quads = score.quadrant(_layout(spark, base), RUN)
-    return score.opportunity_zones(quads, RUN).select(
+    layout, big = _layout(spark, base)
+    quads = score.quadrant(layout, RUN, large_runs=big)
+    return score.opportunity_zones(quads, RUN, large_runs=big).select(
         "run_id", "subfield", "need", "research_intensity", "rg", "zone_rank"
     )
 

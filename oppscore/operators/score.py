@@ -201,14 +201,30 @@ def quadrant(
     )
 
 
+# Largest run (rows) that the window plan may hold in one task.
+MAX_WINDOW_RUN_ROWS = 1_000_000
+
+
+def has_large_runs(df: DataFrame, by: list[str], limit: int = MAX_WINDOW_RUN_ROWS) -> bool:
+    """Whether any run holds more than ``limit`` rows (one partial aggregate, one number back)."""
+    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return largest is not None and largest > limit
+
+
 def score(
     df: DataFrame,
     by: list[str],
     absent: frozenset[str] | set[str] = frozenset(),
     approximate: bool = False,
-    large_runs: bool = False,
+    large_runs: bool | None = False,
 ) -> DataFrame:
-    """The whole scoring chain over zero-filled metrics: z, composites, gaps, layout, quadrant."""
+    """The whole scoring chain over zero-filled metrics: z, composites, gaps, layout, quadrant.
+
+    ``large_runs=None`` measures the largest run first and uses the aggregate plan only when some
+    run is too large for one task.
+    """
+    if large_runs is None:
+        large_runs = has_large_runs(df, by)
     zs = zscore(df, by, absent, large_runs)
     comp = composites(zs, by, large_runs)
     gaps = gap_scores(comp)
@@ -217,9 +233,12 @@ def score(
     return quadrant(layout, by, approximate=approximate, large_runs=large_runs)
 
 
-def opportunity_zones(quadrants: DataFrame, by: list[str]) -> DataFrame:
+def opportunity_zones(quadrants: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
     """High-need, low-research rows with zone_rank by rg descending (equal rg share a rank)."""
     zones = quadrants.where(F.col("quadrant") == HIGH_NEED_LOW_RESEARCH)
+    if large_runs:
+        ranked = rank_within(zones, by, [F.desc("rg")], name="zone_rank", ties=["rg"])
+        return ranked.withColumn("zone_rank", F.col("zone_rank").cast("bigint"))
     w = Window.partitionBy(*by).orderBy(F.desc("rg"))
     return zones.withColumn("zone_rank", F.rank().over(w).cast("bigint"))
 

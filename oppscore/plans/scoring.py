@@ -23,7 +23,7 @@ def sheet_to_map(spark: SparkSession, sheets: DataFrame, root: str | None = None
     scored now) and each run's summary is appended to the score log; the rows returned are read
     back from the written table, so they are computed once.
     """
-    scored = score.score(processed_load(sheets), RUN).select(*MAP_COLUMNS)
+    scored = score.score(processed_load(sheets), RUN, large_runs=None).select(*MAP_COLUMNS)
     if root is None:
         return scored
     files.write_runs(scored, f"{root}/scored")
@@ -37,7 +37,8 @@ def sheet_to_map(spark: SparkSession, sheets: DataFrame, root: str | None = None
 def score_summary(sheets: DataFrame, root: str | None = None) -> DataFrame:
     """Per-run summary of the scored sheets, appended to the score log when ``root`` is given."""
     loaded = processed_load(sheets)
-    gaps = score.gap_scores(score.composites(score.zscore(loaded, RUN), RUN))
+    big = score.has_large_runs(loaded, RUN)
+    gaps = score.gap_scores(score.composites(score.zscore(loaded, RUN, large_runs=big), RUN, large_runs=big))
     summary = score.score_summary(gaps, RUN)
     if root is not None:
         files.append(summary, f"{root}/score_log")

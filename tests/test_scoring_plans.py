@@ -29,6 +29,22 @@ def test_large_run_plan_equals_window_plan(spark, data_dir, tables):
     assert _rows(aggregated, COLS) == _rows(windowed, COLS)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_large_run_zones_equal_window_zones(spark, data_dir, tables):
+    sheets = sheet_source.processed_load(spark.read.parquet(f"{data_dir}/{tables}/metric_sheets.parquet"))
+    quads = score.score(sheets, ["run_id"])
+    cols = ["run_id", "subfield", "rg", "zone_rank"]
+    big = score.opportunity_zones(quads, ["run_id"], large_runs=True)
+    assert _rows(big, cols) == _rows(score.opportunity_zones(quads, ["run_id"]), cols)
+    assert big.count() > 0
+
+
+def test_plan_choice_measures_the_largest_run(spark, data_dir):
+    sheets = sheet_source.processed_load(spark.read.parquet(f"{data_dir}/odd/metric_sheets.parquet"))
+    assert not score.has_large_runs(sheets, ["run_id"])
+    assert score.has_large_runs(sheets, ["run_id"], limit=1)
+
+
 def test_exact_medians_odd_even_ties_and_nulls(spark):
     rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0),       # even: 2.5
             ("b", 5.0), ("b", 5.0), ("b", 1.0),                    # ties: 5.0
