@@ -272,6 +272,25 @@ def provenance_last(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def union_failures(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF) -> DataFrame:
+    return merge.union_failures(
+        _t(spark, base, "subfields"),
+        _t(spark, base, "papers"),
+        _t(spark, base, "patents"),
+        _t(spark, base, "questions"),
+        _t(spark, base, "repositories"),
+        as_of,
+    )
+
+
+def venue_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.venue_concentration(_t(spark, base, "papers"), _targets(spark, base))
+
+
+def applicant_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.applicant_concentration(_t(spark, base, "patents"), _targets(spark, base))
+
+
 def html_extract_count(spark: SparkSession, base: str) -> DataFrame:
     return page_source.extract_counts(_t(spark, base, "result_pages"))
 

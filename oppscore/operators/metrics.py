@@ -261,3 +261,61 @@ def approx_paper_counts(papers: DataFrame, targets: DataFrame, rsd: float = 0.01
         F.approx_count_distinct("paper_id", rsd).alias("paper_count")
     )
     return _per_target(targets, agg, {"paper_count": 0})
+
+
+# ---------------------------------------------------------------- concentration
+
+
+def _concentration(matched: DataFrame, targets: DataFrame, col: str, count_name: str, top_name: str) -> DataFrame:
+    """Per target: matched rows with a value in ``col``, its most frequent value and that value's share.
+
+    Ties on frequency go to the smaller value. The share is a percentage rounded to two decimals,
+    null (with the top value) when no matched row has a value. Counting is one partial aggregate
+    per (target, value), so a very frequent target or value never gathers in one task.
+    """
+    per_value = matched.where(F.col(col).isNotNull()).groupBy("subfield_id", col).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    agg = per_value.groupBy("subfield_id").agg(
+        F.sum("_n").alias(count_name),
+        F.min_by(col, F.struct(F.negative("_n"), F.col(col))).alias(top_name),
+        F.max("_n").alias("_top"),
+    )
+    out = targets.select("subfield_id").join(agg, "subfield_id", "left")
+    n = F.coalesce(F.col(count_name), F.lit(0).cast("bigint"))
+    share = F.when(n > 0, round_half_up(F.col("_top") * F.lit(100.0) / n))
+    return out.select("subfield_id", n.alias(count_name), top_name, share.alias("top_share"))
+
+
+def venue_concentration(papers: DataFrame, targets: DataFrame) -> DataFrame:
+    """How much of each target's 2023-2025 research sits in its single largest venue.
+
+    Candidates are the current versions of matched papers (both phrases) published 2023-2025
+    whose venue is non-blank; venues compare as stored. Columns: subfield_id, n_papers,
+    top_venue, top_share (percent of n_papers in top_venue).
+    """
+    matched = match.match_papers(papers, targets, where=research_window(), keep=["published", "venue"])
+    named = matched.withColumn("venue", F.when(strip_ws("venue") != "", F.col("venue")))
+    return _concentration(named, targets, "venue", "n_papers", "top_venue")
+
+
+def applicant_concentration(patents: DataFrame, targets: DataFrame) -> DataFrame:
+    """How much of each target's 2023-2025 patenting is led by its most frequent first applicant.
+
+    Candidates are the patents counted by the patent count (current version, both phrases,
+    published 2023-01-01..2025-12-31) with a non-blank first applicant; applicant names compare
+    trimmed and lower-cased, so odd case and padding do not split one firm. Columns:
+    subfield_id, n_patents, top_applicant, top_share (percent of n_patents).
+    """
+    lead = F.lower(strip_ws(first_applicant("applicants")))
+    matched = match.match_current(
+        patents.withColumn("lead", F.when(lead != "", lead)),
+        targets,
+        key="patent_id",
+        version="ingested_at",
+        text=match.patent_text(),
+        mode="and",
+        keep=["published", "lead"],
+        where=patent_window(),
+    )
+    return _concentration(matched, targets, "lead", "n_patents", "top_applicant")

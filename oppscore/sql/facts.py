@@ -202,3 +202,50 @@ merged AS (
 )
 
 METRIC_MERGE_ROWS = METRIC_MERGE + "\nSELECT * FROM merged"
+
+
+# Share of each subfield's matched 2023-2025 papers in its largest non-blank venue.
+VENUE_CONCENTRATION = with_(VALID_TARGETS) + f""",
+cur AS (
+  SELECT DISTINCT p.paper_id, p.published, p.venue, lower(p.title || ' ' || coalesce(p.abstract, '')) AS txt
+  FROM papers p
+  JOIN (SELECT paper_id, max(ingested_at) AS m FROM papers GROUP BY paper_id) k
+    ON p.paper_id = k.paper_id AND p.ingested_at = k.m),
+m AS (
+  SELECT DISTINCT vt.subfield_id, c.paper_id, c.venue AS v
+  FROM cur c, vt
+  WHERE contains(c.txt, vt.core) AND contains(c.txt, vt.secondary)
+    AND c.published >= TIMESTAMP '2023-01-01' AND c.published < TIMESTAMP '2026-01-01'
+    AND c.venue IS NOT NULL AND {strip('c.venue')} <> ''),
+pv AS (SELECT subfield_id, v, count(*) AS n FROM m GROUP BY subfield_id, v),
+agg AS (SELECT subfield_id, sum(n) AS total, arg_min(v, (-n, v)) AS top_v, max(n) AS top_n FROM pv GROUP BY subfield_id)
+SELECT vt.subfield_id, coalesce(agg.total, 0)::BIGINT AS n_papers, agg.top_v AS top_venue,
+       CASE WHEN agg.total > 0 THEN {r2('agg.top_n * 100.0E0 / agg.total')} END AS top_share
+FROM vt LEFT JOIN agg USING (subfield_id)"""
+
+# Share of each subfield's counted patents led by its most frequent first applicant (trimmed, lower-cased).
+APPLICANT_CONCENTRATION = with_(VALID_TARGETS, CURRENT_PATENTS) + f""",
+m AS (
+  SELECT DISTINCT vt.subfield_id, c.patent_id, lower({strip('c.applicants[1]')}) AS v
+  FROM cur_patents c, vt
+  WHERE contains(c.txt, vt.core) AND contains(c.txt, vt.secondary)
+    AND c.published >= TIMESTAMP '2023-01-01' AND c.published < TIMESTAMP '2026-01-01'),
+pv AS (SELECT subfield_id, v, count(*) AS n FROM m WHERE v IS NOT NULL AND v <> '' GROUP BY subfield_id, v),
+agg AS (SELECT subfield_id, sum(n) AS total, arg_min(v, (-n, v)) AS top_v, max(n) AS top_n FROM pv GROUP BY subfield_id)
+SELECT vt.subfield_id, coalesce(agg.total, 0)::BIGINT AS n_patents, agg.top_v AS top_applicant,
+       CASE WHEN agg.total > 0 THEN {r2('agg.top_n * 100.0E0 / agg.total')} END AS top_share
+FROM vt LEFT JOIN agg USING (subfield_id)"""
+
+# The metric table with invalid targets appended: metrics missing, error naming the violations.
+UNION_FAILURES = METRIC_MERGE + f""",
+viol AS ({TARGETS_VALIDATE}),
+vagg AS (
+  SELECT subfield_id, string_agg(field || ':' || problem, ',' ORDER BY field || ':' || problem) AS v
+  FROM viol GROUP BY subfield_id),
+bad AS (SELECT subfield_id FROM targets WHERE NOT coalesce(core <> '' AND secondary <> '', false))
+SELECT subfield_id, name, paper_count, citation_intensity, paper_growth, patent_count, npl_rate, corp_share,
+       so_vol, so_growth, repo_count, star_growth, NULL::VARCHAR AS error
+FROM merged
+UNION ALL
+SELECT b.subfield_id, s.name, {', '.join(['NULL::DOUBLE'] * 10)}, 'invalid target: ' || coalesce(vagg.v, '')
+FROM bad b JOIN subfields s USING (subfield_id) LEFT JOIN vagg USING (subfield_id)"""

@@ -16,6 +16,7 @@ NAMES = [
     "failure_report", "run_id_format", "clean_numeric", "format_thousands", "processed_load", "latest_run",
     "schema_diff", "zscore", "composites", "gap_scores", "score_missing_column", "minmax_opportunity",
     "map_layout", "quadrant", "opportunity_zones", "score_summary", "sheet_to_map", "opportunity_map_run",
+    "venue_concentration", "applicant_concentration", "union_failures",
 ]
 
 SQL_NAMES = {"metric_merge": "METRIC_MERGE_ROWS"}
