@@ -6,8 +6,7 @@ Two plans compute the same pairs:
 
 * **Nested loop** (short target lists): each fact row is tested against the whole broadcast target
   list in one pass, a broadcast nested-loop join that never shuffles the facts. Its cost grows with
-  facts x targets, so it is used only while the list is short (``NESTED_LOOP_MAX_TARGETS``), and
-  for streams.
+  facts x targets, so it is used only while the list is short (``NESTED_LOOP_MAX_TARGETS``).
 * **Gram index** (long target lists): a substring of the text contains every ``GRAM``-character
   piece of the phrase, so each target is given one key, the rarest such piece among its phrases,
   and each fact row is exploded into the distinct pieces of its text and equi-joined to the keys.
@@ -17,12 +16,15 @@ Two plans compute the same pairs:
   the keys; every row is still probed. The key table is broadcast while its row count is within
   ``MAX_BROADCAST_KEYS``; beyond that, candidates are found by a shuffle join on the piece and the
   rows are joined back by a hash of their columns. Targets with a phrase (or, for word matching, a
-  term) shorter than ``GRAM`` characters have no key and go through the nested loop.
+  term) shorter than ``GRAM`` characters have no key and go through the nested loop. A stream has
+  no fact sample, so there each target takes the piece shared by the fewest targets; the exact
+  test keeps the result the same whatever keys are chosen.
 """
 
 from __future__ import annotations
 
 import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +104,12 @@ def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> tupl
     cand = units.join(keyed_ids.select("subfield_id"), "subfield_id").select(
         "subfield_id", "unit", F.explode("grams").alias("gram")
     )
-    needed = cand.select("gram").distinct()
-    seen = _stats_sample(facts).select(F.explode(grams(text)).alias("gram"))
-    freq = seen.join(needed, "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
+    if facts.isStreaming:
+        freq = cand.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        needed = cand.select("gram").distinct()
+        seen = _stats_sample(facts).select(F.explode(grams(text)).alias("gram"))
+        freq = seen.join(needed, "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     chosen = (
         cand.join(freq, "gram", "left")
         .groupBy("subfield_id", "unit")
@@ -133,8 +138,6 @@ def _nested_loop(narrow: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
 
 def _target_chunks(targets: DataFrame) -> list[DataFrame]:
     """The target list in pieces of bounded size, each safe to broadcast."""
-    if targets.isStreaming:
-        return [targets]
     n = targets.count()
     chunks = max(1, math.ceil(n / MAX_BROADCAST_TARGETS))
     if chunks == 1:
@@ -146,10 +149,13 @@ def _target_chunks(targets: DataFrame) -> list[DataFrame]:
 def _gram_index(narrow: DataFrame, keys: DataFrame, mode: str, keep: list[str]) -> DataFrame:
     """Pairs through the key pieces: candidates by equi-join, then the exact predicate."""
     exact = _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary"))
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    if small or narrow.isStreaming:
+        # Each row meets a target once: a second-unit key is skipped when the row holds the first.
         probe = narrow.select("*", F.explode(grams(F.col("_text"))).alias("gram"))
         once = F.col("prior").isNull() | ~F.contains(F.col("_text"), F.col("prior"))
-        return probe.join(F.broadcast(keys), "gram").where(exact & once).drop("gram", "prior")
+        side = F.broadcast(keys) if small else keys
+        return probe.join(side, "gram").where(exact & once).drop("gram", "prior")
     rows = narrow.withColumn("_row", F.xxhash64(*[F.col(c) for c in keep], F.col("_text")))
     cands = (
         rows.select("_row", F.explode(grams(F.col("_text"))).alias("gram"))
@@ -182,18 +188,14 @@ def match_pairs(
     non-overlapping occurrences of both phrases is added.
     """
     narrow = facts.select(*keep, text.alias("_text"))
-    targets = targets.select("subfield_id", "core", "secondary")
-    if facts.isStreaming:
+    targets = materialize(targets.select("subfield_id", "core", "secondary"))
+    if targets.count() <= NESTED_LOOP_MAX_TARGETS:
         joined = _nested_loop(narrow, targets, mode)
     else:
-        targets = materialize(targets)
-        if targets.count() <= NESTED_LOOP_MAX_TARGETS:
-            joined = _nested_loop(narrow, targets, mode)
-        else:
-            keys, unkeyed = _keys(facts, text, targets, mode)
-            joined = _gram_index(narrow, keys, mode, keep)
-            if not unkeyed.isEmpty():
-                joined = joined.unionByName(_nested_loop(narrow, unkeyed, mode))
+        keys, unkeyed = _keys(facts, text, targets, mode)
+        joined = _gram_index(narrow, keys, mode, keep)
+        if not unkeyed.isEmpty():
+            joined = joined.unionByName(_nested_loop(narrow, unkeyed, mode))
     cols = [F.col("subfield_id"), *[F.col(k) for k in keep]]
     if relevance:
         cols.append(
