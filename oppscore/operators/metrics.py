@@ -245,8 +245,9 @@ def approx_paper_counts(papers: DataFrame, targets: DataFrame, rsd: float = 0.01
 
     The sketches merge map-side, so no (target, paper) pair is shuffled for de-duplication;
     repeated fetches of a paper hash to the same value and never inflate a count. Relative
-    standard error ``rsd`` (1% by default keeps nearly all counts within 2%); small counts are
-    exact in the sketch's sparse form, and a target with no match gets exactly 0.
+    standard error ``rsd`` (1% by default keeps nearly all counts within 2%; small counts are
+    estimated by linear counting, which is closer still), and a target with no match has no
+    sketch and gets exactly 0.
     """
     latest = match.current_keys(papers, "paper_id", "ingested_at")
     pairs = match.match_pairs(

@@ -249,3 +249,24 @@ FROM merged
 UNION ALL
 SELECT b.subfield_id, s.name, {', '.join(['NULL::DOUBLE'] * 10)}, 'invalid target: ' || coalesce(vagg.v, '')
 FROM bad b JOIN subfields s USING (subfield_id) LEFT JOIN vagg USING (subfield_id)"""
+
+# Current versions: the fetch with the greatest ingested_at per record (equal fetches are copies).
+PAPER_CURRENT = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY ingested_at DESC) AS rn FROM papers)
+WHERE rn = 1"""
+
+PATENT_CURRENT = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY patent_id ORDER BY ingested_at DESC) AS rn FROM patents)
+WHERE rn = 1"""
+
+# Latest observation per repository: greatest snapshot_at, then greatest stars (null lowest); a
+# description or language that is null in one tied observation is taken from another.
+REPO_CURRENT = """
+SELECT repo_id, first(full_name) AS full_name, max(description) AS description, first(topics) AS topics,
+       first(created) AS created, first(stars) AS stars, max(language) AS language,
+       first(snapshot_at) AS snapshot_at
+FROM (SELECT *, rank() OVER (PARTITION BY repo_id ORDER BY snapshot_at DESC, stars DESC NULLS LAST) AS rk
+      FROM repositories)
+WHERE rk = 1 GROUP BY repo_id"""

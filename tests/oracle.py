@@ -22,12 +22,12 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if hasattr(v, "asDict"):  # a struct from Spark: compare by field names, as DuckDB dicts
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(), digits)
     return v
 
 

@@ -70,3 +70,32 @@ def test_whole_run_plan_has_no_single_partition_exchange(spark, data_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert all("_pid" in line for line in windows)
     assert all(not math.isnan(r["opportunity"]) for r in df.select("opportunity").collect())
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quadrant_approx_within_rank_bound(spark, data_dir, tables):
+    base = f"{data_dir}/{tables}"
+    approx = catalog.quadrant_approx(spark, base).collect()
+    exact = catalog.quadrant(spark, base).collect()
+    runs = {}
+    for r in exact:
+        runs.setdefault(r.run_id, []).append(r)
+    for run_id, rows in runs.items():
+        n = len(rows)
+        mine = [r for r in approx if r.run_id == run_id]
+        for col, med in (("need", "med_need"), ("y_log", "med_y")):
+            values = sorted(getattr(r, col) for r in rows)
+            m = getattr(mine[0], med)
+            ranks = [i + 1 for i, v in enumerate(values) if v == m]
+            assert ranks and min(abs(k - (n + 1) / 2) for k in ranks) <= max(1, 0.01 * n)
+        lo_hi = {}
+        for col, med in (("need", "med_need"), ("y_log", "med_y")):
+            a, e = getattr(mine[0], med), getattr(rows[0], med)
+            lo_hi[col] = (min(a, e), max(a, e))
+        by_key = {}
+        for r in rows:
+            by_key.setdefault((r.subfield, r.need, r.y_log), []).append(r.quadrant)
+        for r in mine:
+            if r.quadrant not in by_key[(r.subfield, r.need, r.y_log)]:
+                near = any(lo_hi[c][0] <= getattr(r, c) <= lo_hi[c][1] for c in ("need", "y_log"))
+                assert near
