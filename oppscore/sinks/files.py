@@ -50,10 +50,22 @@ def write_run(df: DataFrame, root: str, run_id: str, fmt: str = "parquet", **opt
     return folder
 
 
+# Files per output folder at most: rows of one folder are spread over this many writer tasks, so
+# a folder holding a large share of the rows is not written by one task alone.
+FOLDER_SPREAD = 4
+
+
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet", extra: list[str] | None = None, **options: str) -> None:
-    """Write every run of ``df`` to its own folder, replacing only the runs present in ``df``."""
+    """Write every run of ``df`` to its own folder, replacing only the runs present in ``df``.
+
+    Rows are first shuffled by their folder (and a salt from the row's hash, at most
+    ``FOLDER_SPREAD`` per folder), so folders are written in parallel with few files each.
+    """
+    folders = [F.col("run_id"), *[F.col(c) for c in extra or []]]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FOLDER_SPREAD))
+    spread = df.repartition(*folders, salt)
     writer = (
-        df.write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy("run_id", *(extra or []))
@@ -63,8 +75,8 @@ def write_runs(df: DataFrame, root: str, fmt: str = "parquet", extra: list[str]
 
 
 def append(df: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Append rows to a log table."""
-    df.write.mode("append").format(fmt).save(root)
+    """Append rows to a log table, each stamped with the time it was logged (``logged_at``)."""
+    df.withColumn("logged_at", F.current_timestamp()).write.mode("append").format(fmt).save(root)
 
 
 # ------------------------------------------------------------------ raw signal documents
