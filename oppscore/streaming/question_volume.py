@@ -6,8 +6,12 @@ Questions arrive as a file stream. Each micro-batch is matched against the broad
 the counts per (target, month asked) are kept as streaming aggregation state. A question that
 arrives months after it was asked still counts in its month, because months are grouping keys, not
 event-time windows closed by the watermark. Offsets and state live in the checkpoint folder, so a
-restarted query resumes where it stopped without losing or double counting rows; the result table
-is rewritten whole by each micro-batch, which makes a replayed micro-batch harmless.
+restarted query resumes where it stopped without losing or double counting rows.
+
+The result is a change log: in update mode each micro-batch emits only the (target, month) counts
+it changed, written to that micro-batch's own folder, so a micro-batch costs what it changed, not
+the size of the whole result. A replayed micro-batch rewrites its folder with the same rows. The
+current result keeps, per (target, month), the count of the newest micro-batch that emitted it.
 """
 
 from __future__ import annotations
@@ -53,15 +57,16 @@ def monthly_counts(stream: DataFrame, targets: DataFrame, dedup_delay: str = "30
 RESULT_SCHEMA = "subfield_id bigint, month date, n_questions bigint"
 
 
-def _latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The result of the newest committed micro-batch (empty when none has committed yet)."""
+def current_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Current counts from the change log: per (target, month), the newest micro-batch's count."""
     from oppscore.sinks import files
 
     if not files.exists(spark, result_dir):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    batches = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
-    newest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(newest, "batch_id").select("subfield_id", "month", "n_questions")
+    log = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
+    return log.groupBy("subfield_id", "month").agg(
+        F.max_by("n_questions", "batch_id").alias("n_questions")
+    )
 
 
 def run_question_volume(
@@ -77,9 +82,8 @@ def run_question_volume(
     The query uses the available-now trigger: it processes every file present when it starts,
     in micro-batches of at most ``files_per_trigger`` files, and ends by itself. Started again
     later with the same ``checkpoint_dir``, it resumes after the last committed micro-batch and
-    picks up only the files added since. Each micro-batch writes the complete counts to its own
-    ``batch_id=<n>`` folder (replaying a micro-batch rewrites the same folder with the same rows);
-    the result is the newest committed folder.
+    picks up only the files added since. Each micro-batch writes the counts it changed to its own
+    ``batch_id=<n>`` folder; the result is read from that log by ``current_result``.
     """
     reader = spark.readStream.schema(QUESTION_SCHEMA)
     if files_per_trigger:
@@ -90,11 +94,11 @@ def run_question_volume(
         batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write_result)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return _latest_result(spark, result_dir)
+    return current_result(spark, result_dir)
