@@ -71,6 +71,10 @@ def targets_validate(spark: SparkSession, base: str) -> DataFrame:
     return target_source.validate_targets(_t(spark, base, "subfields"))
 
 
+def target_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return target_source.target_duplicates(_t(spark, base, "subfields"))
+
+
 def slug(spark: SparkSession, base: str) -> DataFrame:
     return _t(spark, base, "subfields").select("subfield_id", text.slug("name").alias("slug"))
 
@@ -219,6 +223,10 @@ def _market_questions(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     return metrics.question_counts(matched, targets, as_of)
 
 
+def question_volume_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.calendar_question_volume(_t(spark, base, "questions"), _targets(spark, base))
+
+
 def growth_half_year(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF) -> DataFrame:
     return _market_questions(spark, base, as_of).select("subfield_id", "previous", "recent", "so_growth")
 

@@ -320,3 +320,21 @@ def applicant_concentration(patents: DataFrame, targets: DataFrame) -> DataFrame
         where=patent_window(),
     )
     return _concentration(matched, targets, "lead", "n_patents", "top_applicant")
+
+
+# ---------------------------------------------------------------- calendar question volume
+
+CALENDAR_WINDOW = (2023, 2025)
+
+
+def calendar_question_volume(questions: DataFrame, targets: DataFrame) -> DataFrame:
+    """Question volume per target over the calendar years 2023-2025.
+
+    The written specification of the question-volume metric names these three calendar years,
+    while the collector counts the 365 days before the run; this view gives the calendar count
+    beside it. so_vol_3yr = distinct matched questions (all words of the core or of the secondary
+    term) asked on or after 2023-01-01 and before 2026-01-01; 0 when none.
+    """
+    matched = match.match_questions(questions, targets, where=in_years("asked", *CALENDAR_WINDOW))
+    agg = matched.groupBy("subfield_id").agg(F.count(F.lit(1)).alias("so_vol_3yr"))
+    return _per_target(targets, agg, {"so_vol_3yr": 0})

@@ -79,3 +79,18 @@ def require_no_violations(violations: DataFrame) -> None:
     if found:
         sample = [r.asDict() for r in violations.limit(5).collect()]
         raise ValueError(f"invalid targets: {sample}")
+
+
+def target_duplicates(subfields: DataFrame) -> DataFrame:
+    """Each subfield with the canonical id of its entity: the smallest id of the same name.
+
+    Names compare with surrounding white space trimmed and case folded, so a target listed again
+    under a new id with its name upper-cased or padded maps to the first listing. One aggregate
+    per name and a join back (no pairs within a name are formed). Columns: subfield_id,
+    canonical_id, is_duplicate (canonical_id differs from subfield_id).
+    """
+    keyed = subfields.select("subfield_id", F.lower(strip_ws("name")).alias("_key"))
+    first = keyed.groupBy("_key").agg(F.min("subfield_id").alias("canonical_id"))
+    return keyed.join(first, "_key").select(
+        "subfield_id", "canonical_id", (F.col("canonical_id") != F.col("subfield_id")).alias("is_duplicate")
+    )

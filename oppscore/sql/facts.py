@@ -270,3 +270,16 @@ SELECT repo_id, first(full_name) AS full_name, max(description) AS description,
 FROM (SELECT *, rank() OVER (PARTITION BY repo_id ORDER BY snapshot_at DESC, stars DESC NULLS LAST) AS rk
       FROM repositories)
 WHERE rk = 1 GROUP BY repo_id"""
+
+# Matched questions per subfield asked in the calendar years 2023-2025.
+QUESTION_VOLUME_CALENDAR = with_(VALID_TARGETS, QUESTION_MATCH) + """
+SELECT vt.subfield_id,
+       count(DISTINCT qm.question_id) FILTER (
+         WHERE qm.asked >= TIMESTAMP '2023-01-01' AND qm.asked < TIMESTAMP '2026-01-01')::BIGINT AS so_vol_3yr
+FROM vt LEFT JOIN qm USING (subfield_id) GROUP BY vt.subfield_id"""
+
+# Canonical id of each subfield: the smallest id whose name is equal after trimming and case folding.
+TARGET_DUPLICATES = f"""
+SELECT subfield_id, canonical_id, canonical_id <> subfield_id AS is_duplicate FROM (
+  SELECT subfield_id, min(subfield_id) OVER (PARTITION BY lower({strip('name')})) AS canonical_id
+  FROM subfields)"""

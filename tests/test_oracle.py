@@ -17,7 +17,8 @@ NAMES = [
     "schema_diff", "zscore", "composites", "gap_scores", "score_missing_column", "minmax_opportunity",
     "map_layout", "quadrant", "opportunity_zones", "score_summary", "sheet_to_map", "opportunity_map_run",
     "venue_concentration", "applicant_concentration", "union_failures",
-    "paper_current", "patent_current", "repo_current",
+    "paper_current", "patent_current", "repo_current", "question_volume_calendar",
+    "target_duplicates",
 ]
 
 SQL_NAMES = {"metric_merge": "METRIC_MERGE_ROWS"}
