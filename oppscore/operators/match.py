@@ -188,7 +188,9 @@ def match_pairs(
     non-overlapping occurrences of both phrases is added.
     """
     narrow = facts.select(*keep, text.alias("_text"))
-    targets = materialize(targets.select("subfield_id", "core", "secondary"))
+    # The target list is derived deterministically from a small table, so it is counted and
+    # joined as it is; only the larger key table of the index plan is checkpointed.
+    targets = targets.select("subfield_id", "core", "secondary")
     if targets.count() <= NESTED_LOOP_MAX_TARGETS:
         joined = _nested_loop(narrow, targets, mode)
     else:

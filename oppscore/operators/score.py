@@ -205,8 +205,12 @@ def quadrant(
 MAX_WINDOW_RUN_ROWS = 1_000_000
 
 
-def has_large_runs(df: DataFrame, by: list[str], limit: int = MAX_WINDOW_RUN_ROWS) -> bool:
-    """Whether any run holds more than ``limit`` rows (one partial aggregate, one number back)."""
+def has_large_runs(df: DataFrame, by: list[str], limit: int | None = None) -> bool:
+    """Whether any run holds more than ``limit`` rows (default ``MAX_WINDOW_RUN_ROWS``).
+
+    One partial aggregate; a single number reaches the driver.
+    """
+    limit = MAX_WINDOW_RUN_ROWS if limit is None else limit
     largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     return largest is not None and largest > limit
 

@@ -52,8 +52,9 @@ def _score_one_run(processed: DataFrame, run_id: str) -> DataFrame:
         F.col("name").alias("subfield"),
         *[zero_fill(m).alias(m) for m in METRICS],
     )
-    # One run holds every valid target, so it grows with the data: per-run aggregates, not windows.
-    return score.score(filled, ["run_id"], large_runs=True).select(*SCORED_COLUMNS)
+    # One run holds every valid target, so it grows with the data: its size is measured, and above
+    # what one task should hold the statistics are per-run aggregates instead of windows.
+    return score.score(filled, ["run_id"], large_runs=None).select(*SCORED_COLUMNS)
 
 
 def opportunity_map_run(

@@ -56,7 +56,7 @@ def test_exact_medians_odd_even_ties_and_nulls(spark):
     assert got == want == {"a": 2.5, "b": 5.0, "c": 7.0, "d": -1.5}
 
 
-def test_whole_run_plan_has_no_single_partition_exchange(spark, data_dir):
+def test_whole_run_plan_has_no_single_partition_exchange(spark, monkeypatch, data_dir):
     df = catalog.opportunity_map_run(spark, f"{data_dir}/sf0.01")
     assert df.count() > 0
     processed = spark.read.parquet(
@@ -64,6 +64,7 @@ def test_whole_run_plan_has_no_single_partition_exchange(spark, data_dir):
     )
     from oppscore.plans.run import _score_one_run
 
+    monkeypatch.setattr(score, "MAX_WINDOW_RUN_ROWS", 0)
     plan = _score_one_run(processed, "r").select("quadrant")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     # The only windows left run over per-partition segment counts of the median ranking.
