@@ -24,11 +24,13 @@ Two plans compute the same pairs:
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oppscore.functions.text import WS_RUN, fact_text, mentions, mentions_all_words, occurrences
+from oppscore.functions.text import WS_RUN, fact_text, mentions, occurrences
 from oppscore.operators.current import current_keys
 from oppscore.session import materialize
 
@@ -43,16 +45,47 @@ GRAM = 4
 STATS_ROWS = 50_000
 
 
-def _predicate(mode: str, text: Column, core: Column, secondary: Column) -> Column:
+def _predicate(mode: str, max_words: int = 0) -> Column:
+    """The exact match test over the joined row: ``_text`` against the target's phrases.
+
+    For word matching the targets carry their terms split into words, and the test is unrolled
+    to ``max_words`` positions (the longest term of the target list), which keeps it in generated
+    code instead of evaluating a lambda per word.
+    """
+    text, core, secondary = F.col("_text"), F.col("core"), F.col("secondary")
     if mode == "and":
         return mentions(text, core) & mentions(text, secondary)
     if mode == "or":
         return mentions(text, core) | mentions(text, secondary)
     if mode == "or_words":
-        return mentions_all_words(text, core) | mentions_all_words(text, secondary)
+        return _has_all(text, F.col("core_words"), max_words) | _has_all(text, F.col("secondary_words"), max_words)
     raise ValueError(f"mode must be one of {MODES}")
 
 
+def _has_all(text: Column, words: Column, max_words: int) -> Column:
+    """Every element of ``words`` (at most ``max_words`` of them) occurs in ``text``."""
+    n = F.size(words)
+    tests = [(n <= i) | F.contains(text, F.element_at(words, i + 1)) for i in range(max_words)]
+    return reduce(and_, tests, F.lit(True))
+
+
+def _longest_term(targets: DataFrame, mode: str) -> int:
+    """Words in the longest term of the (small) target list; 0 unless matching by words."""
+    if mode != "or_words":
+        return 0
+    longest = targets.agg(F.max(F.greatest(F.size("core_words"), F.size("secondary_words")))).first()[0]
+    return int(longest or 0)
+
+
+def _with_words(targets: DataFrame, mode: str) -> DataFrame:
+    """For word matching, split each term into its words once, on the small target side."""
+    if mode != "or_words":
+        return targets
+    return targets.withColumn("core_words", F.split("core", WS_RUN)).withColumn(
+        "secondary_words", F.split("secondary", WS_RUN)
+    )
+
+
 def grams(c: Column, q: int = GRAM) -> Column:
     """Distinct substrings of ``q`` characters of ``c`` (empty for shorter text, null for null).
 
@@ -125,12 +158,12 @@ def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> tupl
     return materialize(keys), unkeyed
 
 
-def _nested_loop(narrow: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
+def _nested_loop(narrow: DataFrame, targets: DataFrame, exact: Column) -> DataFrame:
     """Pairs by testing every row against the broadcast target list, in bounded chunks."""
     out = None
     for chunk in _target_chunks(targets):
         part = narrow.join(
-            F.broadcast(chunk), _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary")), "inner"
+            F.broadcast(chunk), exact, "inner"
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -146,9 +179,8 @@ def _target_chunks(targets: DataFrame) -> list[DataFrame]:
     return [targets.where(bucket == i) for i in range(chunks)]
 
 
-def _gram_index(narrow: DataFrame, keys: DataFrame, mode: str, keep: list[str]) -> DataFrame:
+def _gram_index(narrow: DataFrame, keys: DataFrame, exact: Column, keep: list[str]) -> DataFrame:
     """Pairs through the key pieces: candidates by equi-join, then the exact predicate."""
-    exact = _predicate(mode, F.col("_text"), F.col("core"), F.col("secondary"))
     small = keys.count() <= MAX_BROADCAST_KEYS
     if small or narrow.isStreaming:
         # Each row meets a target once: a second-unit key is skipped when the row holds the first.
@@ -166,7 +198,7 @@ def _gram_index(narrow: DataFrame, keys: DataFrame, mode: str, keep: list[str])
     # Equal hashes of unequal rows only add candidates; the exact test below removes them.
     return (
         rows.join(cands, "_row")
-        .join(keys.select("subfield_id", "core", "secondary").distinct(), "subfield_id")
+        .join(keys.drop("gram", "prior").distinct(), "subfield_id")
         .where(exact)
         .drop("_row")
     )
@@ -190,14 +222,15 @@ def match_pairs(
     narrow = facts.select(*keep, text.alias("_text"))
     # The target list is derived deterministically from a small table, so it is counted and
     # joined as it is; only the larger key table of the index plan is checkpointed.
-    targets = targets.select("subfield_id", "core", "secondary")
+    targets = _with_words(targets.select("subfield_id", "core", "secondary"), mode)
+    exact = _predicate(mode, _longest_term(targets, mode))
     if targets.count() <= NESTED_LOOP_MAX_TARGETS:
-        joined = _nested_loop(narrow, targets, mode)
+        joined = _nested_loop(narrow, targets, exact)
     else:
         keys, unkeyed = _keys(facts, text, targets, mode)
-        joined = _gram_index(narrow, keys, mode, keep)
+        joined = _gram_index(narrow, keys, exact, keep)
         if not unkeyed.isEmpty():
-            joined = joined.unionByName(_nested_loop(narrow, unkeyed, mode))
+            joined = joined.unionByName(_nested_loop(narrow, unkeyed, exact))
     cols = [F.col("subfield_id"), *[F.col(k) for k in keep]]
     if relevance:
         cols.append(
