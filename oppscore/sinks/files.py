@@ -50,20 +50,15 @@ def write_run(df: DataFrame, root: str, run_id: str, fmt: str = "parquet", **opt
     return folder
 
 
-# Files per output folder at most: rows of one folder are spread over this many writer tasks, so
-# a folder holding a large share of the rows is not written by one task alone.
-FOLDER_SPREAD = 4
-
-
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet", extra: list[str] | None = None, **options: str) -> None:
     """Write every run of ``df`` to its own folder, replacing only the runs present in ``df``.
 
-    Rows are first shuffled by their folder (and a salt from the row's hash, at most
-    ``FOLDER_SPREAD`` per folder), so folders are written in parallel with few files each.
+    Rows are first range-partitioned by their folder and then by a hash of the row. Small folders
+    fall inside one partition and get one file; a folder holding a large share of the rows spans
+    several partitions, so several tasks write it. No task writes a file into every folder.
     """
     folders = [F.col("run_id"), *[F.col(c) for c in extra or []]]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FOLDER_SPREAD))
-    spread = df.repartition(*folders, salt)
+    spread = df.repartitionByRange(*folders, F.xxhash64(*[F.col(c) for c in df.columns]))
     writer = (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
