@@ -283,3 +283,27 @@ TARGET_DUPLICATES = f"""
 SELECT subfield_id, canonical_id, canonical_id <> subfield_id AS is_duplicate FROM (
   SELECT subfield_id, min(subfield_id) OVER (PARTITION BY lower({strip('name')})) AS canonical_id
   FROM subfields)"""
+
+# Patent count per subfield from the facts for valid targets, else the newest good page's count.
+SOURCE_FALLBACK = _PATENTS + f""",
+ex AS ({HTML_EXTRACT_COUNT}),
+good AS (
+  SELECT p.subfield_id, arg_max(ex.result_count, (p.fetched_at, p.page_id)) AS page_count
+  FROM result_pages p JOIN ex USING (page_id)
+  WHERE p.status = 200 AND ex.result_count IS NOT NULL GROUP BY p.subfield_id)
+SELECT s.subfield_id, coalesce(pat.patent_count::BIGINT, good.page_count) AS patent_count,
+       CASE WHEN pat.patent_count IS NOT NULL THEN 'facts' WHEN good.page_count IS NOT NULL THEN 'page' END AS source
+FROM subfields s LEFT JOIN pat USING (subfield_id) LEFT JOIN good USING (subfield_id)"""
+
+# Latest arrival per source area of the facts matched to each valid subfield (any date).
+PROVENANCE_LAST = with_(VALID_TARGETS, CURRENT_PAPERS, PAPER_MATCH, CURRENT_PATENTS, PATENT_MATCH, QUESTION_MATCH, REPO_MATCH) + """,
+a AS (
+  SELECT vt.subfield_id,
+         (SELECT max(ingested_at) FROM pm WHERE pm.subfield_id = vt.subfield_id) AS papers_at,
+         (SELECT max(ingested_at) FROM ptm WHERE ptm.subfield_id = vt.subfield_id) AS patents_at,
+         (SELECT max(ingested_at) FROM qm WHERE qm.subfield_id = vt.subfield_id) AS questions_at,
+         (SELECT max(r.snapshot_at) FROM rm JOIN repositories r USING (repo_id) WHERE rm.subfield_id = vt.subfield_id) AS repos_at
+  FROM vt)
+SELECT subfield_id, papers_at, patents_at, questions_at, repos_at,
+       greatest(papers_at, patents_at, questions_at, repos_at) AS last_at
+FROM a"""

@@ -75,6 +75,20 @@ SELECT value, CASE WHEN value IS NULL THEN 'N/A'
                    ELSE value::VARCHAR END AS text
 FROM ({_SHEET_VALUES})"""
 
+
+
+def _thousands(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'N/A' "
+        f"WHEN {x} >= 1000 AND {x} = floor({x}) THEN format('{{:,}}', {x}::HUGEINT) ELSE {x}::VARCHAR END"
+    )
+
+
+# Display rows of every raw signal: the cleaned metrics written as on the combined sheet.
+RAW_SIGNALS_TO_TABLE = f"WITH {SIGNAL_ROWS}\nSELECT run_id, subfield, " + ", ".join(
+    f"{_thousands(m)} AS {m}" for m in METRICS
+) + " FROM rows"
+
 PROCESSED_LOAD = "SELECT run_id, subfield, " + ", ".join(
     f"coalesce({clean(m)}, 0.0E0) AS {m}" for m in METRICS
 ) + " FROM metric_sheets"

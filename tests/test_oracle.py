@@ -18,7 +18,7 @@ NAMES = [
     "map_layout", "quadrant", "opportunity_zones", "score_summary", "sheet_to_map", "opportunity_map_run",
     "venue_concentration", "applicant_concentration", "union_failures",
     "paper_current", "patent_current", "repo_current", "question_volume_calendar",
-    "target_duplicates",
+    "target_duplicates", "raw_signals_to_table", "source_fallback", "provenance_last",
 ]
 
 SQL_NAMES = {"metric_merge": "METRIC_MERGE_ROWS"}
