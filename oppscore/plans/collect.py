@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oppscore.functions.numeric import count_text, plain_text
+from oppscore.functions.numeric import count_text, format_thousands
 from oppscore.functions.text import strip_ws
 from oppscore.operators import merge
 from oppscore.operators.metrics import DEFAULT_AS_OF
@@ -39,7 +39,8 @@ def collect_signals(
         "subfield_id", strip_ws("core_term").alias("core"), strip_ws("secondary_term").alias("secondary")
     )
     texts = [
-        (count_text(m) if m in COUNT_METRICS else plain_text(m)).alias(k) for m, k in zip(METRICS, RAW_METRIC_KEYS)
+        (count_text(m) if m in COUNT_METRICS else F.replace(format_thousands(m), F.lit(","), F.lit(""))).alias(k)
+        for m, k in zip(METRICS, RAW_METRIC_KEYS)
     ]
     signals = (
         merged.join(terms, "subfield_id").join(fresh, "subfield_id", "left").select(

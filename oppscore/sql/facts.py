@@ -307,3 +307,36 @@ a AS (
 SELECT subfield_id, papers_at, patents_at, questions_at, repos_at,
        greatest(papers_at, patents_at, questions_at, repos_at) AS last_at
 FROM a"""
+
+
+def _collected_text(metric: str) -> str:
+    """A metric as the collector writes it: counts as digits, others as display text without commas."""
+    from oppscore.plans.collect import COUNT_METRICS
+    from oppscore.sql.sheets import _thousands
+
+    if metric in COUNT_METRICS:
+        return f"CASE WHEN m.{metric} IS NULL THEN 'N/A' ELSE (m.{metric}::BIGINT)::VARCHAR END"
+    return f"replace({_thousands('m.' + metric)}, ',', '')"
+
+
+def _collect_signals_sql(run_id: str = "20260101_000000") -> str:
+    from oppscore.schemas import METRICS, RAW_METRIC_KEYS
+
+    texts = ",\n       ".join(f"{_collected_text(m)} AS {k}" for m, k in zip(METRICS, RAW_METRIC_KEYS))
+    return METRIC_MERGE + f""",
+prov AS (
+  SELECT vt.subfield_id, greatest(
+    (SELECT max(ingested_at) FROM pm WHERE pm.subfield_id = vt.subfield_id),
+    (SELECT max(ingested_at) FROM ptm WHERE ptm.subfield_id = vt.subfield_id),
+    (SELECT max(ingested_at) FROM qm WHERE qm.subfield_id = vt.subfield_id),
+    (SELECT max(r.snapshot_at) FROM rm JOIN repositories r USING (repo_id) WHERE rm.subfield_id = vt.subfield_id)) AS last_at
+  FROM vt)
+SELECT '{run_id}' AS run_id, m.subfield_id, m.name AS subfield_name,
+       {strip('s.core_term')} AS core, {strip('s.secondary_term')} AS secondary,
+       {texts},
+       prov.last_at
+FROM merged m JOIN subfields s USING (subfield_id) JOIN prov USING (subfield_id)"""
+
+
+# Raw signal records of one collection run built from the fact tables.
+COLLECT_SIGNALS = _collect_signals_sql()
