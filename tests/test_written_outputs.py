@@ -46,3 +46,26 @@ def test_collection_writes_its_document_set(spark, data_dir, tables):
     assert {r["generated_at"] for r in back.select("generated_at").distinct().collect()} == {"2026-01-03T00:00:00"}
     got = sorted((r["subfield_name"], r["paper_count_3yr"]) for r in back.collect())
     assert got == sorted((r["subfield_name"], r["paper_count_3yr"]) for r in signals.collect())
+
+
+def test_processing_writes_sheet_folders_and_log(spark, data_dir):
+    from oppscore.schemas import METRICS, PUBLIC_NAMES
+
+    base = f"{data_dir}/odd"
+    rows = catalog.raw_signals_to_table(spark, base)
+    n = rows.count()
+    root = catalog.job_root(spark, "raw_signals_to_table", base)
+    runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
+
+    sheet = spark.read.option("header", "true").csv(files.run_folder(f"{root}/combined", runs[0]))
+    assert sheet.columns == [PUBLIC_NAMES["subfield"], *[PUBLIC_NAMES[m] for m in METRICS]]
+    assert spark.read.option("header", "true").csv(f"{root}/combined").count() == n
+
+    per_subfield = spark.read.option("header", "true").csv(f"{root}/per_subfield")
+    slugs = rows.select("run_id", F.translate("subfield", " /", "__").alias("slug")).distinct().count()
+    assert per_subfield.select("run_id", "slug").distinct().count() == slugs
+    assert per_subfield.count() == n
+
+    long_log = spark.read.parquet(f"{root}/metric_log/long")
+    assert long_log.count() >= 10 * n and "logged_at" in long_log.columns
+    assert spark.read.parquet(f"{root}/metric_log/missing").count() >= n
