@@ -69,3 +69,16 @@ def test_processing_writes_sheet_folders_and_log(spark, data_dir):
     long_log = spark.read.parquet(f"{root}/metric_log/long")
     assert long_log.count() >= 10 * n and "logged_at" in long_log.columns
     assert spark.read.parquet(f"{root}/metric_log/missing").count() >= n
+
+
+def test_sheet_scoring_writes_runs_and_score_log(spark, data_dir):
+    base = f"{data_dir}/odd"
+    scored = catalog.sheet_to_map(spark, base)
+    n = scored.count()
+    root = catalog.job_root(spark, "sheet_to_map", base)
+    written = spark.read.parquet(f"{root}/scored")
+    runs = spark.read.parquet(f"{base}/metric_sheets.parquet").select("run_id").distinct().count()
+    assert written.select("run_id").distinct().count() == runs
+    assert written.count() == n == spark.read.parquet(f"{base}/metric_sheets.parquet").count()
+    log = spark.read.parquet(f"{root}/score_log")
+    assert log.select("run_id").distinct().count() == runs and "logged_at" in log.columns
