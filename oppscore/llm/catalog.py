@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oppscore.llm import exact_dedup, packing, secrets
+from oppscore.llm import exact_dedup, html, licenses, packing, pieces, quality, secrets, toxicity
 from oppscore.sources.tables import read_table
 
 
@@ -16,6 +16,11 @@ def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+def held_out() -> Column:
+    """A third of the documents, whose labels no model learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
 def secret_samples(docs: DataFrame) -> DataFrame:
     """Labelled samples for the secret scan: words of a share of the texts against strings as key
     generators make them, about ``FIT_SAMPLES`` in all."""
@@ -51,3 +56,42 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document, with the labelled examples that it resembles most."""
+    docs = read_table(spark, base, "documents")
+    model = toxicity.learn(docs, read_table(spark, base, "labels").where(~held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of each document, learnt from good examples and unlabelled text."""
+    docs = read_table(spark, base, "documents")
+    trusted = read_table(spark, base, "labels").where(~held_out() & (F.col("quality") == 1))
+    scored = quality.score(docs, quality.learn(docs, trusted))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
+    """Vocabulary pieces of each document, and whether decoding them returns its text."""
+    docs = read_table(spark, base, "documents")
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = pieces.encode(docs.select("doc_id", "text", digest.alias("original")), vocabulary)
+    decoded = pieces.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("original") == digest).alias("exact"))
+
+
+def file_licenses(files: DataFrame) -> DataFrame:
+    """The licence of each file of a source tree (``path``, ``text``), its own or inherited."""
+    templates = files.sparkSession.createDataFrame(list(licenses.NOTICES.items()), "license_id string, text string")
+    return licenses.scan_licenses(files, templates)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each page, without menus, adverts and other boilerplate."""
+    pages = read_table(spark, base, "pages")
+    texts = html.main_texts(pages.select("page_id", "url", "html"), html.learn(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

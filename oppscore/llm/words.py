@@ -21,6 +21,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII but letters: borders for words without digits and punctuation.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
@@ -37,6 +39,7 @@ class Words:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,14 +78,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, borders: np.ndarray = _SPACE) -> Words:
+    """``borders`` marks the bytes that separate words, white space if not given."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets, np.zeros(1, np.uint64))
     space = np.ones(n + 2, dtype=bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = borders[data]
     first = np.zeros(n + 1, dtype=bool)
     first[offsets] = True
     inside = ~space[1:-1]
@@ -92,7 +96,17 @@ def split_words(texts: pa.Array) -> Words:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
+
+
+def prefixes(words: Words, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of each word, and 0 for shorter words."""
+    long = words.ends - words.starts >= size
+    at = words.starts[long]
+    _, down = _Powers.upto(len(words.data) + 1)
+    out = np.zeros(len(long), np.uint64)
+    out[long] = mix((words.sums[at + size] - words.sums[at]) * down[at] + np.uint64(size))
+    return out
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
