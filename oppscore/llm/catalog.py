@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oppscore.llm import exact_dedup, html, licenses, packing, pieces, quality, secrets, toxicity
+from oppscore.llm import exact_dedup, html, jaccard, licenses, neighbours, packing, pieces, quality, secrets, toxicity
 from oppscore.sources.tables import read_table
 
 
@@ -66,6 +66,12 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those whose toxicity is 0.7 or more."""
+    toxic = toxicity.score(docs, toxicity.learn(docs, labels.where(~held_out()))).where("score >= 0.7")
+    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of each document, learnt from good examples and unlabelled text."""
     docs = read_table(spark, base, "documents")
@@ -95,3 +101,14 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "pages")
     texts = html.main_texts(pages.select("page_id", "url", "html"), html.learn(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return jaccard.near_groups(read_table(spark, base, "documents"), words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth vector."""
+    vectors = read_table(spark, base, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
