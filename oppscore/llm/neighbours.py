@@ -26,9 +26,9 @@ from oppscore.session import work_dir
 SHARD_VECTORS = 65_536
 #: Neighbours kept for each vector, and those of each direction that a turn compares.
 NEIGHBOURS, COMPARED = 24, 12
-TURNS = 6
+TURNS = 7
 #: Best vectors a search remembers, those it walks on from at once, and its entry points.
-BEAM, STEP, ENTRIES = 320, 8, 256
+BEAM, STEP, ENTRIES = 768, 16, 256
 QUERY_BLOCK = 256
 
 
