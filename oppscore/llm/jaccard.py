@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oppscore.llm.components import components
-from oppscore.llm.words import shingles, slices, split_words
+from oppscore.llm.words import shingle_bytes, shingles, slices, split_words
 from oppscore.session import work_dir
 
 #: Groups that shingles are hashed into, the dimensions of a point.
@@ -79,29 +79,41 @@ def _prefixes(rule: Rule, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = shingle_sets(batch.column("text"), rule.words)
-                firsts = []
-                for s in sets:
-                    late = frequent[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                    ordered = np.concatenate([s[~late], s[late]])
-                    firsts.append(ordered[: len(s) - int(rule.least_overlap(np.int64(len(s)))) + 1 if len(s) else 0].view(np.int64))
+                words = split_words(batch.column("text"))
+                runs, borders = shingles(words, rule.words)
+                rank = np.where(frequent[(runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], 1 << 40, 0) - shingle_bytes(words, rule.words)
+                sets, firsts = [], []
+                for a, b in zip(borders, borders[1:]):
+                    s, at = np.unique(runs[a:b], return_index=True)
+                    sets.append(s)
+                    few = len(s) - int(rule.least_overlap(np.int64(len(s)))) + 1 if len(s) else 0
+                    firsts.append(s[np.argsort(rank[a:b][at], kind="stable")[:few]].view(np.int64))
+                points = pa.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for s in sets], pa.binary())
                 sizes = np.array([len(s) for s in sets], np.int64)
                 whole_set = np.array([int((s * (s | np.uint64(1))).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-                yield pa.record_batch([batch.column("doc_id"), sizes, whole_set, pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "whole_set", "cells"])
+                yield pa.record_batch([batch.column("doc_id"), sizes, whole_set, pa.array(firsts, pa.list_(pa.int64())), points], names=["doc_id", "n_shingles", "whole_set", "cells", "point"])
 
     return run
 
 
-def _points(rule: Rule):
+def _sets(rule: Rule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
                 sets = shingle_sets(batch.column("text"), rule.words)
-                points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for s in sets]
-                yield pa.record_batch(
-                    [batch.column("doc_id"), pa.array(points, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["doc", "point", "shingles"],
-                )
+                yield pa.record_batch([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc", "shingles"])
+
+    return run
+
+
+def _near_enough(rule: Rule):
+    """Pairs whose points allow a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("point_a", "point_b"))
+            good = rule.enough(np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1))
+            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good))
 
     return run
 
@@ -217,26 +229,30 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     frequent = np.zeros(1 << COUNTER_BITS, bool)
     frequent[[r.counter for r in counters]] = True
 
-    sets = written(texts.mapInArrow(_prefixes(rule, frequent), "doc_id long, n_shingles long, whole_set long, cells array<long>"), "sets")
+    sets = written(texts.mapInArrow(_prefixes(rule, frequent), "doc_id long, n_shingles long, whole_set long, cells array<long>, point binary"), "sets")
     # Documents with one and the same set are one from here on.
     classes = sets.where("n_shingles > 0").groupBy("n_shingles", "whole_set").agg(F.min("doc_id").alias("doc"))
-    first = sets.join(classes.select("doc"), sets.doc_id == F.col("doc"), "left_semi")
-    rows = first.select(F.col("doc_id").alias("doc"), F.explode("cells").alias("cell"))
-    shared = rows.groupBy("cell").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader < last")
+    rows = sets.join(classes.select("doc"), sets.doc_id == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("cells").alias("cell"))
+    shared = rows.groupBy("cell").agg(F.min(F.struct("doc", "n_shingles")).alias("leader"), F.max("doc").alias("last")).where("leader.doc < last")
     cells = written(rows.join(shared.select("cell", "leader"), "cell"), "cells")
-
-    members = cells.select("doc").distinct()
-    points = written(texts.join(members, texts.doc_id == members.doc, "left_semi").mapInArrow(_points(rule), "doc long, point binary, shingles binary"), "points")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda c: points.select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}"))
-        return written(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(rule), "a long, b long"), name)
-
-    to_leader = links(cells.where("doc > leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")), "to_leader")
+    points = sets.select(F.col("doc_id").alias("doc"), "point").dropDuplicates(["doc"])
+
+    def links(candidates: DataFrame, name: str) -> DataFrame:
+        pairs = written(candidates, f"{name}-candidates").distinct()
+        members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+        found = written(texts.join(members, texts.doc_id == members.doc, "left_semi").mapInArrow(_sets(rule), "doc long, shingles binary"), f"{name}-sets")
+        side = lambda c: found.dropDuplicates(["doc"]).select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}"))
+        return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(rule), "a long, b long"), name)
+
+    n, m = F.col("n_shingles"), F.col("leader.n_shingles")
+    sized = cells.where((F.col("doc") > F.col("leader.doc")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+    pairs = sized.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
+    point = lambda c: points.select(F.col("doc").alias(c), F.col("point").alias(f"point_{c}"))
+    to_leader = links(pairs.join(point("a"), "a").join(point("b"), "b").mapInArrow(_near_enough(rule), "a long, b long"), "to_leader")
     known = components(to_leader)
     grouped = cells.join(known.withColumnRenamed("node", "doc"), "doc", "left").select("cell", "doc", F.coalesce("component", "doc").alias("group"))
     # Leaders are done: each was compared with its whole cell.
-    open_cells = grouped.join(cells.select("cell", F.col("leader").alias("doc")).distinct(), ["cell", "doc"], "left_anti")
+    open_cells = grouped.join(cells.select("cell", F.col("leader.doc").alias("doc")).distinct(), ["cell", "doc"], "left_anti")
     sizes = open_cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     sizes = sizes.where("low < high").select("cell", F.ceil(F.col("n") / CELL_POINTS).cast("int").alias("parts"))
     parted = open_cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
@@ -244,7 +260,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     parted = parted.select(
         "cell", "doc", "group", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), (F.col("part") > F.col("other")).alias("second")
     )
-    placed = parted.join(points.select("doc", "point"), "doc").repartition("cell", "part_a", "part_b").sortWithinPartitions("cell", "part_a", "part_b")
+    placed = parted.join(points, "doc").repartition("cell", "part_a", "part_b").sortWithinPartitions("cell", "part_a", "part_b")
     candidates = placed.mapInArrow(_cell_pairs(rule), "a long, b long")
     all_links = to_leader.unionByName(links(candidates, "others"))
 

@@ -109,22 +109,31 @@ def prefixes(words: Words, size: int) -> np.ndarray:
     return out
 
 
+def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and number of words of each shingle, and the borders of each text's shingles."""
+    counts = np.diff(words.bounds)
+    runs = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
+    borders = np.concatenate([[0], np.cumsum(runs)])
+    at = np.arange(borders[-1]) + np.repeat(words.bounds[:-1] - borders[:-1], runs)
+    return at, np.repeat(np.minimum(counts, size), runs), borders
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words and their borders by text. A text of fewer words
     has its whole sequence as its only run; one without words has none."""
-    h, bounds = words.hashes, words.bounds
-    counts = np.diff(bounds)
-    runs = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
-    out_bounds = np.concatenate([[0], np.cumsum(runs)])
-    if len(h) == 0:
-        return h, out_bounds
-    at = np.arange(out_bounds[-1]) + np.repeat(bounds[:-1] - out_bounds[:-1], runs)
-    length = np.repeat(np.minimum(counts, size), runs)
-    padded = np.concatenate([h, np.zeros(size, np.uint64)])
+    at, length, borders = _runs(words, size)
+    padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
     total = length.astype(np.uint64)
     for k in range(size):
         total = total * _BASE + np.where(k < length, padded[at + k], np.uint64(0))
-    return mix(total), out_bounds
+    return mix(total), borders
+
+
+def shingle_bytes(words: Words, size: int) -> np.ndarray:
+    """Bytes in the words of each shingle, in the order of ``shingles``."""
+    at, length, _ = _runs(words, size)
+    sums = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    return sums[at + length] - sums[at]
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
