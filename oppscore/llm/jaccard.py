@@ -30,6 +30,8 @@ from oppscore.session import work_dir
 
 #: Groups that shingles are hashed into, the dimensions of a point.
 GROUPS = 64
+#: Groups for a closer look at pairs before their shingles are fetched, which long texts need.
+FINE_GROUPS = 1_024
 #: Points below a leaf of the tree.
 LEAF = 32
 #: Points of a cell that one task compares at once; larger cells are compared in parts, all with all.
@@ -59,6 +61,18 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [np.unique(runs[a:b]) for a, b in zip(borders, borders[1:])]
 
 
+def packed_point(shingle_set: np.ndarray, groups: int) -> bytes:
+    """Counts by group, a byte each; 255 stands for that many or more."""
+    counts = np.bincount((shingle_set % np.uint64(groups)).astype(np.int64), minlength=groups)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def unpacked_points(column: pa.ChunkedArray | pa.Array, groups: int) -> np.ndarray:
+    """Points that never bound a pair too low: full counts become larger than any document."""
+    points = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, groups).astype(np.int32)
+    return np.where(points == 255, 1 << 24, points)
+
+
 def _counters(rule: Rule):
     """Counters of a task that stand out from its others."""
 
@@ -88,7 +102,7 @@ def _prefixes(rule: Rule, frequent: np.ndarray):
                     sets.append(s)
                     few = len(s) - int(rule.least_overlap(np.int64(len(s)))) + 1 if len(s) else 0
                     firsts.append(s[np.argsort(rank[a:b][at], kind="stable")[:few]].view(np.int64))
-                points = pa.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for s in sets], pa.binary())
+                points = pa.array([packed_point(s, GROUPS) for s in sets], pa.binary())
                 sizes = np.array([len(s) for s in sets], np.int64)
                 whole_set = np.array([int((s * (s | np.uint64(1))).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
                 yield pa.record_batch([batch.column("doc_id"), sizes, whole_set, pa.array(firsts, pa.list_(pa.int64())), points], names=["doc_id", "n_shingles", "whole_set", "cells", "point"])
@@ -101,24 +115,26 @@ def _sets(rule: Rule):
         for whole in batches:
             for batch in slices(whole, "text"):
                 sets = shingle_sets(batch.column("text"), rule.words)
-                yield pa.record_batch([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc", "shingles"])
+                columns = [[len(s) for s in sets], [packed_point(s, FINE_GROUPS) for s in sets], [s.tobytes() for s in sets]]
+                yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary()))], names=["doc", "n", "point", "shingles"])
 
     return run
 
 
-def _near_enough(rule: Rule):
+def _near_enough(rule: Rule, groups: int):
     """Pairs whose points allow a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("point_a", "point_b"))
-            good = rule.enough(np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1))
+            x, y = (unpacked_points(batch.column(c), groups) for c in ("point_a", "point_b"))
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            good = rule.enough(np.minimum(x, y).sum(axis=1, dtype=np.int64), sizes)
             yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good))
 
     return run
 
 
-def tree_pairs(points: np.ndarray, second: np.ndarray, group: np.ndarray, rule: Rule) -> np.ndarray:
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, second: np.ndarray, group: np.ndarray, rule: Rule) -> np.ndarray:
     """Rows (i, j) of points that may be linked, i on the first side and j on the second.
 
     Points of one ``group`` are connected already and not paired. The tree is packed in order of
@@ -127,7 +143,6 @@ def tree_pairs(points: np.ndarray, second: np.ndarray, group: np.ndarray, rule:
     same = not second.any()
     if second.all():
         return np.zeros((0, 2), np.int64)
-    sizes = points.sum(axis=1)
     sides = [np.arange(len(points))] * 2 if same else [np.flatnonzero(~second), np.flatnonzero(second)]
     sides = [side[np.argsort(sizes[side], kind="stable")] for side in sides]
     levels = []
@@ -154,12 +169,12 @@ def tree_pairs(points: np.ndarray, second: np.ndarray, group: np.ndarray, rule:
             if same:
                 inside &= a <= b
             pairs = np.column_stack([a[inside], b[inside]])
-        bound = np.minimum(corner_a[pairs[:, 0]], corner_b[pairs[:, 1]]).sum(axis=1)
+        bound = np.minimum(corner_a[pairs[:, 0]], corner_b[pairs[:, 1]]).sum(axis=1, dtype=np.int64)
         pairs = pairs[rule.enough(bound, least_a[pairs[:, 0]] + least_b[pairs[:, 1]])]
     out = [np.zeros((0, 2), np.int64)]
     for a, b in pairs.tolist():
         i, j = sides[0][a * LEAF : (a + 1) * LEAF], sides[1][b * LEAF : (b + 1) * LEAF]
-        shared = np.minimum(points[i][:, None, :], points[j][None, :, :]).sum(axis=2)
+        shared = np.minimum(points[i][:, None, :], points[j][None, :, :]).sum(axis=2, dtype=np.int64)
         good = rule.enough(shared, sizes[i][:, None] + sizes[j][None, :]) & (group[i][:, None] != group[j][None, :])
         if same and a == b:
             good = np.triu(good, 1)
@@ -172,8 +187,7 @@ def _cell_pairs(rule: Rule):
     """Candidate pairs of rows sorted by (cell, part_a, part_b); a cell may span batches."""
 
     def pairs_of(rows: pa.Table) -> pa.RecordBatch:
-        points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, GROUPS)
-        found = tree_pairs(points, rows["second"].to_numpy(), rows["group"].to_numpy(), rule)
+        found = tree_pairs(unpacked_points(rows["point"], GROUPS), rows["n"].to_numpy(), rows["second"].to_numpy(), rows["group"].to_numpy(), rule)
         docs = rows["doc"].to_numpy()[found]
         return pa.record_batch([docs.min(axis=1, initial=1 << 62), docs.max(axis=1, initial=-(1 << 62))], names=["a", "b"])
 
@@ -235,20 +249,24 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rows = sets.join(classes.select("doc"), sets.doc_id == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("cells").alias("cell"))
     shared = rows.groupBy("cell").agg(F.min(F.struct("doc", "n_shingles")).alias("leader"), F.max("doc").alias("last")).where("leader.doc < last")
     cells = written(rows.join(shared.select("cell", "leader"), "cell"), "cells")
-    points = sets.select(F.col("doc_id").alias("doc"), "point").dropDuplicates(["doc"])
+    points = sets.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "point")
+
+    def bounded(pairs: DataFrame, points: DataFrame, groups: int) -> DataFrame:
+        side = lambda c: points.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("point").alias(f"point_{c}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near_enough(rule, groups), "a long, b long")
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
         pairs = written(candidates, f"{name}-candidates").distinct()
         members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-        found = written(texts.join(members, texts.doc_id == members.doc, "left_semi").mapInArrow(_sets(rule), "doc long, shingles binary"), f"{name}-sets")
-        side = lambda c: found.dropDuplicates(["doc"]).select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}"))
-        return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(rule), "a long, b long"), name)
+        found = written(texts.join(members, texts.doc_id == members.doc, "left_semi").mapInArrow(_sets(rule), "doc long, n long, point binary, shingles binary"), f"{name}-sets")
+        closer = written(bounded(pairs, found.drop("shingles"), FINE_GROUPS), f"{name}-closer")
+        side = lambda c: found.select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}"))
+        return written(closer.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(rule), "a long, b long"), name)
 
     n, m = F.col("n_shingles"), F.col("leader.n_shingles")
     sized = cells.where((F.col("doc") > F.col("leader.doc")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
     pairs = sized.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
-    point = lambda c: points.select(F.col("doc").alias(c), F.col("point").alias(f"point_{c}"))
-    to_leader = links(pairs.join(point("a"), "a").join(point("b"), "b").mapInArrow(_near_enough(rule), "a long, b long"), "to_leader")
+    to_leader = links(bounded(pairs, points, GROUPS), "to_leader")
     known = components(to_leader)
     grouped = cells.join(known.withColumnRenamed("node", "doc"), "doc", "left").select("cell", "doc", F.coalesce("component", "doc").alias("group"))
     # Leaders are done: each was compared with its whole cell.
