@@ -134,7 +134,7 @@ def learn(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
     share = max(1, docs.count() // FIT_ROWS)
     # At most FIT_ROWS ids.
-    marked = docs.join(F.broadcast(chosen.withColumn("good", F.lit(True))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("good", F.lit(True))), "doc_id", "left")
     even = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(share)) == 0
     picked = marked.where(F.col("good") | even).select(F.col("good").isNotNull().alias("good"), even.alias("even"), "text")
 

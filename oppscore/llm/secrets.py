@@ -53,10 +53,13 @@ def random_strings(n: int, seed: int = 5) -> list[str]:
 
 def fit_ratio(samples: list[tuple[str, int]]) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters: random (label 1) to ordinary (label 0)."""
-    counts = np.full((2, len(ALPHABET), len(ALPHABET)), 0.5)
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for text, label in samples:
         np.add.at(counts[label], _transitions(text), 1)
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # After a character with few samples, the next one follows the shares in all samples.
+    shares = counts.sum(axis=1) + 0.5
+    shares /= shares.sum(axis=1, keepdims=True)
+    logs = np.log((counts + 5 * shares[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5))
     return logs[1] - logs[0]
 
 
