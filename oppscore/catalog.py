@@ -8,6 +8,7 @@ session's shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def job_root(spark: SparkSession, name: str, base: str) -> str:
     return f"{output_root(spark, name)}/{tag}"
 
 
+def new_root(spark: SparkSession, name: str, base: str) -> str:
+    """A folder of this call alone, so nothing an earlier call wrote is read back."""
+    return f"{job_root(spark, name, base)}/{uuid.uuid4().hex}"
+
+
 def fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
     return run_plan.FactTables(
         subfields=read_table(spark, base, "subfields"),
@@ -516,18 +522,18 @@ def score_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_signals_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    root = job_root(spark, "raw_signals_roundtrip", base)
+    root = new_root(spark, "raw_signals_roundtrip", base)
     files.write_raw_signals(_t(spark, base, "raw_signals"), root)
     return files.read_raw_signals(spark, root)
 
 
 def processed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    root = job_root(spark, "processed_roundtrip", base)
+    root = new_root(spark, "processed_roundtrip", base)
     files.write_processed(_rows(spark, base), root)
     return files.read_processed(spark, root)
 
 
 def per_entity_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    root = job_root(spark, "per_entity_roundtrip", base)
+    root = new_root(spark, "per_entity_roundtrip", base)
     files.write_per_entity(_rows(spark, base), root)
     return files.read_per_entity(spark, root)

@@ -77,7 +77,17 @@ def _exp_from_double(x: Column) -> Column:
 
 
 def is_whole(x: Column) -> Column:
-    return x == F.floor(x)
+    # Doubles from 2^53 on have no fraction; floor() ends at 2^63.
+    return (F.abs(x) >= float(2**53)) | (x == F.floor(x))
+
+
+def _whole_digits(x: Column) -> Column:
+    """Comma-grouped digits of a whole double, exact beyond 2^53 too."""
+    unit = F.lit(float(2**60))
+    high = F.floor(x / unit)
+    low = (x - high * unit).cast("bigint").cast("decimal(38,0)")
+    exact = high.cast("decimal(18,0)") * F.lit(2**60).cast("decimal(19,0)") + low
+    return F.when(x < 1e35, F.format_number(exact, 0)).otherwise(F.format_number(x, 0))
 
 
 def format_thousands(c: Column | str) -> Column:
@@ -87,7 +97,7 @@ def format_thousands(c: Column | str) -> Column:
     every other value -> its shortest round-trip decimal text ('900.0', '1234.5', '-2000.0').
     """
     x = _col(c).cast("double")
-    grouped = F.format_number(x, 0)
+    grouped = _whole_digits(x)
     return (
         F.when(x.isNull(), F.lit("N/A"))
         .when((x >= 1000) & is_whole(x), grouped)
@@ -122,7 +132,7 @@ def format_numeric(c: Column | str, decimals: int = 2) -> Column:
     rounded = round_half_up(x, decimals)
     return (
         F.when(x.isNull(), F.lit("N/A"))
-        .when((x >= 1000) & is_whole(x), F.format_number(x, 0))
+        .when((x >= 1000) & is_whole(x), _whole_digits(x))
         .otherwise(format_thousands(rounded))
     )
 
@@ -130,12 +140,13 @@ def format_numeric(c: Column | str, decimals: int = 2) -> Column:
 def growth(prev: Column | str, cur: Column | str, scale: int = 2) -> Column:
     """Percentage growth from ``prev`` to ``cur`` with the zero guard.
 
-    prev = 0: 0.0 when cur = 0, else 100.0. Otherwise (cur - prev) / prev * 100, rounded to
+    prev = 0: 0.0 when cur = 0, else 100.0. Otherwise (cur - prev) * 100 / prev, rounded to
     ``scale`` decimals, halves away from zero. The guard comes first, so no division by zero.
     """
     p = _col(prev).cast("double")
     q = _col(cur).cast("double")
-    ratio = (q - p) / F.when(p != 0, p) * F.lit(100.0)
+    # Multiplied first: the one rounding left, of the division, then can't move an exact half.
+    ratio = (q - p) * F.lit(100.0) / F.when(p != 0, p)
     return (
         F.when(p == 0, F.when(q == 0, F.lit(0.0)).otherwise(F.lit(100.0)))
         .otherwise(round_half_up(ratio, scale))

@@ -67,10 +67,15 @@ def exact_medians(df: DataFrame, by: list[str], cols: dict[str, str]) -> DataFra
     return out
 
 
+#: Spread below which sums and differences of standard scores are rounding residue, not signal.
+RESIDUE = 1e-12
+
+
 def standardise(
-    df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z", large_runs: bool = False
+    df: DataFrame, cols: list[str], by: list[str], suffix: str = "_z", large_runs: bool = False, residue: float = 0.0
 ) -> DataFrame:
-    """z = (x - mean) / population std within the run; 0.0 for every row when the std is 0."""
+    """z = (x - mean) / population std within the run; 0.0 for every row when the std is no more
+    than ``residue``."""
     aggs = {}
     for c in cols:
         aggs[f"_mean_{c}"] = F.avg(c)
@@ -78,7 +83,7 @@ def standardise(
     out = _with_stats(df, by, aggs, large_runs)
     for c in cols:
         std = F.col(f"_std_{c}")
-        z = F.when(F.coalesce(std, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
+        z = F.when(F.coalesce(std, F.lit(0.0)) <= residue, F.lit(0.0)).otherwise(
             (F.col(c) - F.col(f"_mean_{c}")) / std
         )
         out = out.withColumn(f"{c}{suffix}", z)
@@ -108,7 +113,7 @@ def composites(zs: DataFrame, by: list[str], large_runs: bool = False) -> DataFr
         .withColumn("sil_raw", _sum(SIL_METRICS))
         .withColumn("mds_raw", _sum(MDS_METRICS))
     )
-    out = standardise(raw, ["ri_raw", "sil_raw", "mds_raw"], by, suffix="_zz", large_runs=large_runs)
+    out = standardise(raw, ["ri_raw", "sil_raw", "mds_raw"], by, suffix="_zz", large_runs=large_runs, residue=RESIDUE)
     return (
         out.withColumnRenamed("ri_raw_zz", "ri_z")
         .withColumnRenamed("sil_raw_zz", "sil_z")
@@ -127,7 +132,7 @@ def minmax_opportunity(gaps: DataFrame, by: list[str], large_runs: bool = False)
     """opportunity = min-max scaled tg + 0.1 within the run (0.1..1.1); 1.0 when tg is constant."""
     out = _with_stats(gaps, by, {"_tg_min": F.min("tg"), "_tg_max": F.max("tg")}, large_runs)
     span = F.col("_tg_max") - F.col("_tg_min")
-    opp = F.when(span == 0, F.lit(CONSTANT_OPPORTUNITY)).otherwise(
+    opp = F.when(span <= RESIDUE, F.lit(CONSTANT_OPPORTUNITY)).otherwise(
         (F.col("tg") - F.col("_tg_min")) / span + F.lit(OPP_FLOOR)
     )
     return out.withColumn("opportunity", opp).drop("_tg_min", "_tg_max")
@@ -159,7 +164,7 @@ def map_layout(opp: DataFrame, by: list[str], large_runs: bool = False) -> DataF
         )
         .withColumn(
             "gap_color",
-            F.when(span == 0, F.lit(0.0)).otherwise((F.col("rg") - F.col("_rg_min")) / span),
+            F.when(span <= RESIDUE, F.lit(0.0)).otherwise((F.col("rg") - F.col("_rg_min")) / span),
         )
         .drop("_opp_max", "_rg_min", "_rg_max")
     )

@@ -52,11 +52,11 @@ class IncrementalMetrics:
         path = self._store(name)
         return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
 
-    def applied(self) -> set[str]:
+    def is_applied(self, batch_id: str) -> bool:
         path = f"{self.root}/applied"
         if not files.exists(self.spark, path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
+            return False
+        return bool(self.spark.read.parquet(path).where(F.col("batch_id") == batch_id).take(1))
 
     # -------------------------------------------------------------- the table
 
@@ -84,7 +84,7 @@ class IncrementalMetrics:
         repos: DataFrame | None = None,
     ) -> bool:
         """Apply one batch of fact rows; False when the batch was applied before."""
-        if batch_id in self.applied():
+        if self.is_applied(batch_id):
             return False
         touched = []
         if papers is not None:

@@ -94,7 +94,7 @@ repo_now AS (
 def growth(prev: str, cur: str) -> str:
     return (
         f"CASE WHEN {prev} = 0 THEN CASE WHEN {cur} = 0 THEN 0.0E0 ELSE 100.0E0 END "
-        f"ELSE round(((({cur}) - ({prev}))::DOUBLE / ({prev}) * 100)::DECIMAL(38,10), 2)::DOUBLE END"
+        f"ELSE round(((({cur}) - ({prev}))::DOUBLE * 100 / ({prev}))::DECIMAL(38,10), 2)::DOUBLE END"
     )
 
 

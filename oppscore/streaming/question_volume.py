@@ -2,8 +2,9 @@
 
 Questions arrive as a file stream. Each micro-batch is matched against the broadcast target list
 (a stream-static join), repeated deliveries are dropped with streaming de-duplication on
-(target, question, arrival time) whose state is evicted once the arrival-time watermark passes, and
-the counts per (target, month asked) are kept as streaming aggregation state. A question that
+(target, question), and the counts per (target, month asked) are kept as streaming aggregation
+state. Pairs already seen are remembered for good: files may be delivered in any order and any
+time late, so no row may expire. The state holds two numbers for each matched pair. A question that
 arrives months after it was asked still counts in its month, because months are grouping keys, not
 event-time windows closed by the watermark. Offsets and state live in the checkpoint folder, so a
 restarted query resumes where it stopped without losing or double counting rows.
@@ -36,19 +37,16 @@ QUESTION_SCHEMA = T.StructType(
 )
 
 
-def monthly_counts(stream: DataFrame, targets: DataFrame, dedup_delay: str = "30 days") -> DataFrame:
+def monthly_counts(stream: DataFrame, targets: DataFrame) -> DataFrame:
     """Streaming (subfield_id, month, n_questions) from a stream of question rows."""
-    # Watermarks need an instant: arrival wall-clock time read as UTC.
-    arrived = F.to_utc_timestamp(F.col("ingested_at").cast("timestamp"), F.current_timezone())
     pairs = match.match_pairs(
-        stream.withColumn("arrived", arrived).withWatermark("arrived", dedup_delay),
+        stream,
         targets,
         text=match.question_text(),
         mode="or_words",
-        keep=["question_id", "asked", "arrived"],
+        keep=["question_id", "asked"],
     )
-    # Copies of a question share its arrival time, so de-duplicating on it keeps state bounded.
-    once = pairs.dropDuplicates(["subfield_id", "question_id", "arrived"])
+    once = pairs.dropDuplicates(["subfield_id", "question_id"])
     return once.groupBy("subfield_id", F.to_date(F.date_trunc("month", "asked")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_questions")
     )

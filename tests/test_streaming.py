@@ -35,3 +35,18 @@ def test_stream_with_resume_equals_batch(spark, monkeypatch, data_dir, plan_thre
     )
     got = Counter(tuple(r) for r in streamed.collect())
     assert got == Counter(tuple(r) for r in batch.collect()) and got
+
+
+def test_files_delivered_out_of_order_all_count(spark, data_dir):
+    import uuid
+
+    questions = spark.read.parquet(f"{data_dir}/odd/questions.parquet")
+    targets = target_source.valid_targets(spark.read.parquet(f"{data_dir}/odd/subfields.parquet"))
+    root = f"{work_dir(spark)}/test-late-{uuid.uuid4().hex[:8]}"
+    cut = questions.agg(F.percentile_approx("ingested_at", [0.33, 0.66])).first()[0]
+    parts = [F.col("ingested_at") > F.lit(cut[1]), F.col("ingested_at") <= F.lit(cut[0]), F.col("ingested_at").between(F.lit(cut[0]), F.lit(cut[1]))]
+    for part in parts:
+        questions.where(part).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        streamed = run_question_volume(spark, f"{root}/src", targets, f"{root}/ckpt", f"{root}/out", files_per_trigger=1)
+    pairs = match.match_questions(questions, targets)
+    assert streamed.agg(F.sum("n_questions")).first()[0] == pairs.select("subfield_id", "question_id").distinct().count() > 0
