@@ -59,7 +59,7 @@ def test_tree_finds_every_pair_within_the_bound():
     sizes, rule = points.sum(axis=1), jaccard.Rule(4, 85)
     shared = np.minimum(points[:, None], points[None]).sum(axis=2)
     good = rule.enough(shared, sizes[:, None] + sizes[None])
-    for second in (np.zeros(400, bool), np.arange(400) % 2 == 1):
+    for second in (np.zeros(400, bool), np.arange(400) >= 200):
         expected = {(i, j) for i, j in zip(*np.nonzero(np.triu(good, 1)), strict=True) if not second.any() or second[i] != second[j]}
         found = jaccard.tree_pairs(points, sizes, second, np.arange(400), rule)
         assert {tuple(sorted(p)) for p in found.tolist()} == expected and expected
