@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,19 @@ def fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
     )
 
 
+def readable_fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
+    """The fact tables with None for each that cannot be opened; the targets must be there."""
+
+    def opened(name: str) -> DataFrame | None:
+        try:
+            return read_table(spark, base, name)
+        except PySparkException:
+            return None
+
+    facts = {name: opened(name) for name in ("papers", "patents", "questions", "repositories")}
+    return run_plan.FactTables(subfields=read_table(spark, base, "subfields"), **facts)
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
@@ -133,14 +147,14 @@ def relevance_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def count_3yr(spark: SparkSession, base: str) -> DataFrame:
     targets = _targets(spark, base)
-    matched = metrics.matched_research_papers(_t(spark, base, "papers"), targets)
+    matched = match.match_papers(_t(spark, base, "papers"), targets, where=metrics.research_window(), keep=["published"])
     return metrics.paper_counts(matched, targets).select("subfield_id", "paper_count")
 
 
 def growth_yoy(spark: SparkSession, base: str) -> DataFrame:
     targets = _targets(spark, base)
     matched = match.match_papers(
-        _t(spark, base, "papers"), targets, where=metrics.in_years("published", 2024, 2025)
+        _t(spark, base, "papers"), targets, where=metrics.in_years("published", 2024, 2025), keep=["published"]
     )
     return metrics.paper_counts(matched, targets).select(
         "subfield_id", "count_2024", "count_2025", "paper_growth"
@@ -161,7 +175,7 @@ def research_signals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def patent_count_3yr(spark: SparkSession, base: str) -> DataFrame:
-    return patent_signals(spark, base).select("subfield_id", "patent_count")
+    return metrics.patent_counts(_t(spark, base, "patents"), _targets(spark, base))
 
 
 def corp_share(spark: SparkSession, base: str) -> DataFrame:
@@ -190,28 +204,28 @@ def _patent_row_facts(patents: DataFrame) -> DataFrame:
         "ingested_at",
         F.coalesce(first, F.lit("Unknown")).alias("first_applicant"),
         text.classify_applicant(first).alias("applicant_class"),
-        F.coalesce(F.size("cited_works") > 0, F.lit(False)).alias("has_cited_works"),
-        F.coalesce(F.size("cited_works"), F.lit(0)).cast("bigint").alias("n_cited"),
+        F.coalesce(F.array_size("cited_works") > 0, F.lit(False)).alias("has_cited_works"),
+        F.coalesce(F.array_size("cited_works"), F.lit(0)).cast("bigint").alias("n_cited"),
         text.count_academic("cited_works").alias("n_academic"),
     )
 
 
-def _current_patent_facts(spark: SparkSession, base: str) -> DataFrame:
-    return current.latest_by(_patent_row_facts(_t(spark, base, "patents")), "patent_id", "ingested_at")
+def _current_patent_facts(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    facts = _patent_row_facts(_t(spark, base, "patents")).select("patent_id", "ingested_at", *columns)
+    return current.latest_by(facts, "patent_id", "ingested_at")
 
 
 def classify(spark: SparkSession, base: str) -> DataFrame:
-    return _current_patent_facts(spark, base).select("patent_id", "applicant_class")
+    return _current_patent_facts(spark, base, "applicant_class").select("patent_id", "applicant_class")
 
 
 def assignee_profile(spark: SparkSession, base: str) -> DataFrame:
-    return _current_patent_facts(spark, base).select(
-        "patent_id", "first_applicant", "applicant_class", "has_cited_works"
-    )
+    columns = ["first_applicant", "applicant_class", "has_cited_works"]
+    return _current_patent_facts(spark, base, *columns).select("patent_id", *columns)
 
 
 def academic_citation(spark: SparkSession, base: str) -> DataFrame:
-    return _current_patent_facts(spark, base).select(
+    return _current_patent_facts(spark, base, "n_cited", "n_academic").select(
         "patent_id", "n_cited", "n_academic", (F.col("n_academic") > 0).alias("cites_academic")
     )
 
@@ -238,10 +252,7 @@ def growth_half_year(spark: SparkSession, base: str, as_of: str = metrics.DEFAUL
 
 
 def _repo_metrics(spark: SparkSession, base: str) -> DataFrame:
-    targets = _targets(spark, base)
-    repos = _t(spark, base, "repositories")
-    matched = metrics.matched_repositories_with_stars(repos, targets)
-    return metrics.repo_metrics(matched, targets)
+    return metrics.repository_metrics(_t(spark, base, "repositories"), _targets(spark, base))
 
 
 def repo_count_3yr(spark: SparkSession, base: str) -> DataFrame:
@@ -495,7 +506,7 @@ def opportunity_map_run(
 ) -> DataFrame:
     """The whole run, recomputed and written under ``run_id`` (its folders replaced as a whole)."""
     root = job_root(spark, "opportunity_map", base)
-    return run_plan.opportunity_map_run(spark, fact_tables(spark, base), run_id, root, as_of, resume=False)
+    return run_plan.opportunity_map_run(spark, readable_fact_tables(spark, base), run_id, root, as_of, resume=False)
 
 
 def collect_signals(

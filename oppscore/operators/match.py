@@ -19,6 +19,9 @@ Two plans compute the same pairs:
   term) shorter than ``GRAM`` characters have no key and go through the nested loop. A stream has
   no fact sample, so there each target takes the piece shared by the fewest targets; the exact
   test keeps the result the same whatever keys are chosen.
+
+Matches are returned as plans, so Spark drops the columns a job doesn't use; a job that reads them
+more than once materializes them itself.
 """
 
 from __future__ import annotations
@@ -270,7 +273,7 @@ def match_current(
         (F.col(key) == F.col("_k")) & (F.col(version) >= F.col("_current")),
         "inner",
     ).drop("_k", "_current")
-    return materialize(current.dropDuplicates(["subfield_id", key]))
+    return current.dropDuplicates(["subfield_id", key])
 
 
 def match_any(
@@ -284,9 +287,7 @@ def match_any(
 ) -> DataFrame:
     """(subfield_id, key) for every fact key with at least one matching row."""
     source = facts if where is None else facts.where(where)
-    return materialize(
-        match_pairs(source, targets, text=text, mode=mode, keep=[key]).dropDuplicates(["subfield_id", key])
-    )
+    return match_pairs(source, targets, text=text, mode=mode, keep=[key]).dropDuplicates(["subfield_id", key])
 
 
 # Fact texts per table: the columns a phrase is searched in.
@@ -330,7 +331,7 @@ def match_questions(questions: DataFrame, targets: DataFrame, where: Column | No
         mode="or_words",
         keep=["question_id", "asked", "ingested_at"],
     )
-    return materialize(pairs.dropDuplicates(["subfield_id", "question_id"]))
+    return pairs.dropDuplicates(["subfield_id", "question_id"])
 
 
 def match_repositories(repos: DataFrame, targets: DataFrame, where: Column | None = None) -> DataFrame:

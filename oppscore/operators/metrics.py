@@ -17,6 +17,7 @@ from oppscore.functions.time import days_before, in_range, in_years, year_start
 from oppscore.operators import match
 from oppscore.operators.current import repository_stars
 from oppscore.operators.rank import top_k
+from oppscore.session import materialize
 
 TOP_K = 10
 SHARE_SCALE = 10.0  # shares count hits among the top ten, times ten (3 of 3 gives 30)
@@ -75,7 +76,7 @@ def citation_intensity(matched: DataFrame, targets: DataFrame) -> DataFrame:
 
 def research_metrics(papers: DataFrame, targets: DataFrame) -> DataFrame:
     """Research area per target: paper_count, citation_intensity, paper_growth."""
-    return research_metrics_from(matched_research_papers(papers, targets), targets)
+    return research_metrics_from(materialize(matched_research_papers(papers, targets)), targets)
 
 
 def research_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
@@ -116,13 +117,29 @@ def matched_patents(patents: DataFrame, targets: DataFrame, where: Column | None
     )
 
 
+def patent_counts(patents: DataFrame, targets: DataFrame) -> DataFrame:
+    """patent_count alone, which needs neither applicants nor cited works."""
+    matched = match.match_current(
+        patents,
+        targets,
+        key="patent_id",
+        version="ingested_at",
+        text=match.patent_text(),
+        mode="and",
+        keep=[],
+        where=patent_window(),
+    )
+    counts = matched.groupBy("subfield_id").agg(F.count(F.lit(1)).alias("patent_count"))
+    return _per_target(targets, counts, {"patent_count": 0})
+
+
 def patent_metrics(patents: DataFrame, targets: DataFrame) -> DataFrame:
     """patent_count, n_top, npl_rate and corp_share from the same top ten patents.
 
     Candidates are the counted patents; the top ten are taken by cited_by (null lowest), ties by
     lower patent_id. corp_share is null without candidates; npl_rate is 0.0 then.
     """
-    return patent_metrics_from(matched_patents(patents, targets, where=patent_window()), targets)
+    return patent_metrics_from(materialize(matched_patents(patents, targets, where=patent_window())), targets)
 
 
 def patent_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
@@ -208,14 +225,21 @@ def repo_metrics(matched: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("star_growth", growth("mean_2024", "mean_2025"))
 
 
+def repository_metrics(repos: DataFrame, targets: DataFrame) -> DataFrame:
+    """``repo_metrics`` of the fact table.
+
+    Observations of one repository may disagree on its created time, and any of them may mention a
+    phrase, so the window applies to the repository after matching, not to its observations before.
+    """
+    return repo_metrics(materialize(matched_repositories_with_stars(repos, targets)), targets)
+
+
 def market_metrics(
     questions: DataFrame, repos: DataFrame, targets: DataFrame, as_of: str | Column = DEFAULT_AS_OF
 ) -> DataFrame:
     """Market area per target: so_vol, so_growth, repo_count, star_growth."""
     q = question_counts(matched_market_questions(questions, targets, as_of), targets, as_of)
-    # Every observation may pair a repository, whatever its dates; the repository's created time
-    # and stars come from its own observations afterwards.
-    r = repo_metrics(matched_repositories_with_stars(repos, targets), targets)
+    r = repository_metrics(repos, targets)
     return q.join(r, "subfield_id").select("subfield_id", "so_vol", "so_growth", "repo_count", "star_growth")
 
 

@@ -8,6 +8,8 @@ group and a very large group never reaches one task whole.
 a large group spreads over many partitions; within a partition the rows of one group are
 contiguous and numbered by their position, and each partition's offset inside the group comes
 from a table of per-partition counts (one row per partition and group it holds).
+
+``value_places`` does the same for distinct values and their counts, for medians and shared ranks.
 """
 
 from __future__ import annotations
@@ -29,13 +31,8 @@ def rank_within(
     group: list[str],
     order: list[Column],
     name: str = "rank",
-    ties: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per group by ``order`` (``order`` must break every tie).
-
-    With ``ties`` (columns whose equal values share a rank), rows equal in those columns all get
-    the smallest position among them and the next distinct value skips ahead (gaps follow).
-    """
+    """Add ``name`` = 1, 2, ... per group by ``order`` (``order`` must break every tie)."""
     spark = df.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     # Checkpointed so that the counts and the numbered rows below read the very same numbering.
@@ -54,8 +51,24 @@ def rank_within(
     ranked = ranged.join(offsets, ["_pid", *group]).withColumn(
         name, F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)
     )
-    ranked = ranked.drop("_mid", "_pid", "_first", "_offset")
-    if ties:
-        firsts = ranked.groupBy(*group, *ties).agg(F.min(name).alias("_tie_rank"))
-        ranked = ranked.join(firsts, [*group, *ties]).withColumn(name, F.col("_tie_rank")).drop("_tie_rank")
-    return ranked
+    return ranked.drop("_mid", "_pid", "_first", "_offset")
+
+
+def value_places(df: DataFrame, group: list[str], value: str, descending: bool = False) -> DataFrame:
+    """Per group and distinct ``value``: ``n`` rows have it, ``before`` rows come before it.
+
+    Equal values are counted before they are sorted, so a value that most rows share is one row
+    here, where a sort of all rows would put them in one task.
+    """
+    n_parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    order = F.desc(value) if descending else F.asc(value)
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranged = materialize(
+        counts.repartitionByRange(n_parts, *[F.col(g) for g in group], order).withColumn("_pid", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_pid", *group).agg(F.sum("n").alias("_n"))
+    offsets = totals.select("_pid", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(offsets, ["_pid", *group])
+    return placed.select(*group, value, "n", (F.col("_offset") + F.col("_inside")).alias("before"))

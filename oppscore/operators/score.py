@@ -27,7 +27,7 @@ from oppscore.schemas import (
     SCORED_METRICS,
     SIL_METRICS,
 )
-from oppscore.operators.rank import rank_within
+from oppscore.operators.rank import value_places
 from oppscore.session import materialize
 
 # Map layout constants: bubble sizes range from MIN_SIZE to MAX_SIZE, growing with opportunity
@@ -51,17 +51,17 @@ def _with_stats(df: DataFrame, by: list[str], aggs: dict[str, Column], large_run
 def exact_medians(df: DataFrame, by: list[str], cols: dict[str, str]) -> DataFrame:
     """Per run, the exact median of each column (``cols`` maps output name to column).
 
-    The values of a run are ranked by a range-partitioned sort, so a large run spreads over many
-    tasks; the median is the mean of the values at positions floor((n+1)/2) and ceil((n+1)/2).
+    The distinct values of a run are placed by a range-partitioned sort, so a large run spreads over
+    many tasks; the median is the mean of the values at positions floor((n+1)/2) and ceil((n+1)/2).
     """
     out = None
     for name, c in cols.items():
         vals = df.select(*by, F.col(c).alias("_v")).where(F.col("_v").isNotNull())
-        ranked = rank_within(vals, by, [F.col("_v")], name="_pos")
-        n = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        middle = ranked.join(n, by).where(
-            (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.ceil((F.col("_n") + 1) / 2))
-        )
+        places = value_places(vals, by, "_v")
+        total = places.groupBy(*by).agg(F.sum("n").alias("_total"))
+        holds = lambda at: (F.col("before") < at) & (at <= F.col("before") + F.col("n"))
+        low, high = F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2)
+        middle = places.join(total, by).where(holds(low) | holds(high))
         med = middle.groupBy(*by).agg(F.avg("_v").alias(name))
         out = med if out is None else out.join(med, by, "full")
     return out
@@ -246,8 +246,8 @@ def opportunity_zones(quadrants: DataFrame, by: list[str], large_runs: bool = Fa
     """High-need, low-research rows with zone_rank by rg descending (equal rg share a rank)."""
     zones = quadrants.where(F.col("quadrant") == HIGH_NEED_LOW_RESEARCH)
     if large_runs:
-        ranked = rank_within(zones, by, [F.desc("rg")], name="zone_rank", ties=["rg"])
-        return ranked.withColumn("zone_rank", F.col("zone_rank").cast("bigint"))
+        places = value_places(zones, by, "rg", descending=True)
+        return zones.join(places.select(*by, "rg", (F.col("before") + 1).cast("bigint").alias("zone_rank")), [*by, "rg"])
     w = Window.partitionBy(*by).orderBy(F.desc("rg"))
     return zones.withColumn("zone_rank", F.rank().over(w).cast("bigint"))
 

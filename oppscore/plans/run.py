@@ -4,7 +4,8 @@ Steps, each written to its own ``run_id=<id>`` folder below ``root`` and skipped
 its folder is complete (committed) and every earlier step was skipped too:
 
 1. targets: valid ones go on; invalid ones are quarantined with their violations.
-2. processed: the metric table (nulls kept) for the valid targets.
+2. processed: the metric table (nulls kept) for the valid targets. A fact table that fails leaves
+   its metrics missing and its error in ``source_errors``; the run goes on.
 3. scored: zero-filled metrics scored as one run, with map layout and quadrant.
 4. manifest: counts of targets, violations and rows.
 
@@ -38,10 +39,10 @@ STEPS = ("quarantine", "processed", "scored", "manifest")
 @dataclass
 class FactTables:
     subfields: DataFrame
-    papers: DataFrame
-    patents: DataFrame
-    questions: DataFrame
-    repositories: DataFrame
+    papers: DataFrame | None
+    patents: DataFrame | None
+    questions: DataFrame | None
+    repositories: DataFrame | None
 
 
 def _score_one_run(processed: DataFrame, run_id: str) -> DataFrame:
@@ -69,7 +70,7 @@ def opportunity_map_run(
 ) -> DataFrame:
     """Run (or resume) the whole job for ``run_id``; returns the scored rows of that run.
 
-    ``strict`` fails the run when any target is invalid. ``on_step(name)`` is called before a
+    ``strict`` fails the run when any target is invalid or any fact table fails. ``on_step(name)`` is called before a
     step does its work (for progress reporting). Without ``resume`` every step is redone.
     """
     folders = {step: files.run_folder(f"{root}/{step}", run_id) for step in STEPS}
@@ -90,10 +91,13 @@ def opportunity_map_run(
         files.write_run(invalid, f"{root}/quarantine", run_id)
     if needed("processed"):
         targets = target_source.valid_targets(facts.subfields)
-        merged = merge.metric_merge(
+        merged, errors = merge.metric_merge_of_working_sources(
             targets, facts.papers, facts.patents, facts.questions, facts.repositories, as_of
         )
-        files.write_run(merged, f"{root}/processed", run_id)
+        if strict and errors:
+            raise ValueError(f"failed sources: {errors}")
+        told = "; ".join(f"{source}: {error}" for source, error in errors.items()) or None
+        files.write_run(merged.withColumn("source_errors", F.lit(told).cast("string")), f"{root}/processed", run_id)
     processed = spark.read.parquet(folders["processed"])
     if needed("scored"):
         files.write_run(_score_one_run(processed, run_id), f"{root}/scored", run_id)

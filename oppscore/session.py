@@ -27,12 +27,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and reliable checkpoints.
 
-    It is the folder named by ``spark.checkpoint.dir``; when the session names none, a folder
-    below the session's warehouse (the cluster's shared table location) is used and registered
-    as the checkpoint folder, so a lost executor never takes away data a later stage needs.
+    It is the folder named by ``spark.checkpoint.dir``, so a lost executor never takes away data a
+    later stage needs. A local session that names none works below its warehouse; on a cluster that
+    could be a disk of one machine, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_oppscore_work"
         spark.sparkContext.setCheckpointDir(path)

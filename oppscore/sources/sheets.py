@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oppscore.functions.numeric import clean_numeric, zero_fill
-from oppscore.schemas import METRICS
+from oppscore.schemas import METRICS, PUBLIC_NAMES
 
 
 def processed_load(sheets: DataFrame, absent: frozenset[str] | set[str] = frozenset()) -> DataFrame:
@@ -21,6 +21,16 @@ def processed_load(sheets: DataFrame, absent: frozenset[str] | set[str] = frozen
     )
 
 
+def read_public_sheet(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """A headed CSV file with the public column names as a sheet that can be scored.
+
+    All cells stay text. Columns the file lacks are left out, and others than the known are ignored.
+    """
+    sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    known = [F.col(f"`{public}`").alias(name) for name, public in PUBLIC_NAMES.items() if public in sheet.columns]
+    return sheet.select(F.lit(run_id).alias("run_id"), *known)
+
+
 def latest_run(sheets: DataFrame) -> DataFrame:
     """Rows of the newest run: run ids are yyyyMMdd_HHmmss texts, so the greatest text is newest.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oppscore.functions.text import norm_term, strip_ws
@@ -35,10 +35,21 @@ def load_targets(subfields: DataFrame) -> DataFrame:
 
 def valid_targets(subfields: DataFrame) -> DataFrame:
     """Valid targets only: subfield_id, name as stored, core and secondary search phrases."""
-    loaded = load_targets(subfields).where("valid")
-    return loaded.join(subfields.select("subfield_id", F.col("name").alias("stored_name")), "subfield_id").select(
-        "subfield_id", F.col("stored_name").alias("name"), "core", "secondary"
+    terms = subfields.select(
+        "subfield_id", "name", norm_term("core_term").alias("core"), norm_term("secondary_term").alias("secondary")
     )
+    return terms.where("core <> '' and secondary <> ''")
+
+
+def read_targets_document(spark: SparkSession, path: str) -> DataFrame:
+    """Targets of a JSON document ``{"subfields": [{name, core_term, secondary_term}, ...]}``.
+
+    They get their place in the list, from 1, as ``subfield_id``. Absent fields are null, which
+    ``validate_targets`` reports.
+    """
+    schema = "subfields array<struct<name:string,core_term:string,secondary_term:string>>"
+    listed = spark.read.schema(schema).json(path, multiLine=True).select(F.posexplode("subfields").alias("at", "target"))
+    return listed.select((F.col("at") + 1).cast("long").alias("subfield_id"), "target.*")
 
 
 TARGET_FIELDS = ["name", "core_term", "secondary_term"]
