@@ -5,7 +5,7 @@ its folder is complete (committed) and every earlier step was skipped too:
 
 1. targets: valid ones go on; invalid ones are quarantined with their violations.
 2. processed: the metric table (nulls kept) for the valid targets. A fact table that fails leaves
-   its metrics missing and its error in ``source_errors``; the run goes on.
+   its metrics missing and its error in the table ``source_errors``; the run goes on.
 3. scored: zero-filled metrics scored as one run, with map layout and quadrant.
 4. manifest: counts of targets, violations and rows.
 
@@ -96,8 +96,9 @@ def opportunity_map_run(
         )
         if strict and errors:
             raise ValueError(f"failed sources: {errors}")
-        told = "; ".join(f"{source}: {error}" for source, error in errors.items()) or None
-        files.write_run(merged.withColumn("source_errors", F.lit(told).cast("string")), f"{root}/processed", run_id)
+        told = spark.createDataFrame(list(errors.items()), "source string, error string")
+        files.write_run(told, f"{root}/source_errors", run_id)
+        files.write_run(merged, f"{root}/processed", run_id)
     processed = spark.read.parquet(folders["processed"])
     if needed("scored"):
         files.write_run(_score_one_run(processed, run_id), f"{root}/scored", run_id)

@@ -38,9 +38,10 @@ def test_run_goes_on_without_a_source(spark, data_dir, tmp_path):
     for name in ("subfields", "papers", "questions", "repositories"):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     assert catalog.opportunity_map_run(spark, str(tmp_path)).count() > 0
-    processed = spark.read.parquet(f"{catalog.job_root(spark, 'opportunity_map', str(tmp_path))}/processed")
+    root = catalog.job_root(spark, "opportunity_map", str(tmp_path))
+    processed = spark.read.parquet(f"{root}/processed")
     assert processed.where("patent_count is not null or npl_rate is not null or paper_count is null").count() == 0
-    assert {r.source_errors for r in processed.collect()} == {"patents: cannot be read"}
+    assert [(r.source, r.error) for r in spark.read.parquet(f"{root}/source_errors").collect()] == [("patents", "cannot be read")]
 
 
 def test_places_of_values_that_most_rows_share(spark):
