@@ -59,10 +59,12 @@ def fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
     )
 
 
-def readable_fact_tables(spark: SparkSession, base: str) -> run_plan.FactTables:
-    """The fact tables with None for each that cannot be opened; the targets must be there."""
+def readable_fact_tables(spark: SparkSession, base: str, lost: tuple[str, ...] = ()) -> run_plan.FactTables:
+    """The fact tables with None for each ``lost`` or not to be opened; the targets must be there."""
 
     def opened(name: str) -> DataFrame | None:
+        if name in lost:
+            return None
         try:
             return read_table(spark, base, name)
         except PySparkException:
@@ -198,13 +200,10 @@ def patent_signals(spark: SparkSession, base: str) -> DataFrame:
 
 def _patent_row_facts(patents: DataFrame) -> DataFrame:
     """Per-fetch narrow facts about applicants and cited works, before picking current versions."""
-    first = text.first_applicant("applicants")
     return patents.select(
         "patent_id",
         "ingested_at",
-        F.coalesce(first, F.lit("Unknown")).alias("first_applicant"),
-        text.classify_applicant(first).alias("applicant_class"),
-        F.coalesce(F.array_size("cited_works") > 0, F.lit(False)).alias("has_cited_works"),
+        *[value.alias(name) for name, value in metrics.applicant_profile().items()],
         F.coalesce(F.array_size("cited_works"), F.lit(0)).cast("bigint").alias("n_cited"),
         text.count_academic("cited_works").alias("n_academic"),
     )
@@ -308,6 +307,25 @@ def union_failures(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_
     )
 
 
+def subfield_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.subfield_overlap(_t(spark, base, "papers"), _targets(spark, base))
+
+
+def jurisdiction_share(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.jurisdiction_share(_t(spark, base, "patents"), _targets(spark, base))
+
+
+def top_assignees(
+    spark: SparkSession, base: str, limit: int = metrics.TOP_K, date_from: str = "2023-01-01", date_to: str = "2025-12-31"
+) -> DataFrame:
+    return metrics.top_assignees(_t(spark, base, "patents"), _targets(spark, base), limit, date_from, date_to)
+
+
+def term_reach(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF) -> DataFrame:
+    f = fact_tables(spark, base)
+    return metrics.term_reach(f.papers, f.patents, f.questions, f.repositories, _targets(spark, base), as_of)
+
+
 def venue_concentration(spark: SparkSession, base: str) -> DataFrame:
     return metrics.venue_concentration(_t(spark, base, "papers"), _targets(spark, base))
 
@@ -492,6 +510,16 @@ def opportunity_zones(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def quadrant_stability(spark: SparkSession, base: str) -> DataFrame:
+    loaded = processed_load(spark, base)
+    placed = score.quadrant_stability(loaded, RUN, large_runs=_big(loaded))
+    return placed.select("run_id", "subfield", "quadrant", "n_same", "changed_by")
+
+
+def latest_known_map(spark: SparkSession, base: str) -> DataFrame:
+    return scoring_plan.latest_known_map(_t(spark, base, "raw_signals"))
+
+
 def paper_count_approx(spark: SparkSession, base: str) -> DataFrame:
     return metrics.approx_paper_counts(_t(spark, base, "papers"), _targets(spark, base)).select(
         "subfield_id", "paper_count"
@@ -509,6 +537,34 @@ def opportunity_map_run(
     return run_plan.opportunity_map_run(spark, readable_fact_tables(spark, base), run_id, root, as_of, resume=False)
 
 
+def canonical_run(
+    spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of: str = metrics.DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole run over entities: a target listed again under a new id weighs once in the scores."""
+    facts = readable_fact_tables(spark, base)
+    root = job_root(spark, "canonical_run", base)
+    targets = target_source.entity_targets(facts.subfields)
+    return run_plan.opportunity_map_run(spark, facts, run_id, root, as_of, resume=False, targets=targets)
+
+
+def run_without_source(
+    spark: SparkSession, base: str, lost: tuple[str, ...] = ("patents",), as_of: str = metrics.DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole run while the ``lost`` fact tables cannot be read: metrics as written, and scores."""
+    facts = readable_fact_tables(spark, base, lost)
+    if "patents" in lost:
+        facts.result_pages = _t(spark, base, "result_pages")
+    root = new_root(spark, "run_without_source", base)
+    scored = run_plan.opportunity_map_run(spark, facts, DEFAULT_RUN_ID, root, as_of, resume=False)
+    scores = scored.select("subfield_id", "mds_z", "ri_z", "sil_z", "rg", "tg", "quadrant")
+    processed = spark.read.parquet(files.run_folder(f"{root}/processed", DEFAULT_RUN_ID))
+    return processed.select("subfield_id", "name", *METRICS).join(scores, "subfield_id")
+
+
+def opportunity_history(spark: SparkSession, base: str, years: tuple[int, ...] = (2023, 2024, 2025)) -> DataFrame:
+    return run_plan.opportunity_history(fact_tables(spark, base), list(years))
+
+
 def collect_signals(
     spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of: str = metrics.DEFAULT_AS_OF
 ) -> DataFrame:

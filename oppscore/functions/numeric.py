@@ -106,7 +106,7 @@ def format_thousands(c: Column | str) -> Column:
 
 
 def plain_text(c: Column | str) -> Column:
-    """Text of a metric without thousands commas: whole counts as digits, others shortest; null 'N/A'."""
+    """Text of a metric without thousands commas: its shortest round-trip decimal text; null 'N/A'."""
     x = _col(c).cast("double")
     return F.when(x.isNull(), F.lit("N/A")).otherwise(_shortest_text(x))
 

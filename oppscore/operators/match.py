@@ -55,14 +55,17 @@ def _predicate(mode: str, max_words: int = 0) -> Column:
     to ``max_words`` positions (the longest term of the target list), which keeps it in generated
     code instead of evaluating a lambda per word.
     """
-    text, core, secondary = F.col("_text"), F.col("core"), F.col("secondary")
-    if mode == "and":
-        return mentions(text, core) & mentions(text, secondary)
-    if mode == "or":
-        return mentions(text, core) | mentions(text, secondary)
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    core, secondary = _has_term(mode, "core", max_words), _has_term(mode, "secondary", max_words)
+    return core & secondary if mode == "and" else core | secondary
+
+
+def _has_term(mode: str, term: str, max_words: int) -> Column:
+    """The text has this one term ('core' or 'secondary'): as a phrase, or all of its words."""
     if mode == "or_words":
-        return _has_all(text, F.col("core_words"), max_words) | _has_all(text, F.col("secondary_words"), max_words)
-    raise ValueError(f"mode must be one of {MODES}")
+        return _has_all(F.col("_text"), F.col(f"{term}_words"), max_words)
+    return mentions(F.col("_text"), F.col(term))
 
 
 def _has_all(text: Column, words: Column, max_words: int) -> Column:
@@ -215,18 +218,21 @@ def match_pairs(
     mode: str,
     keep: list[str],
     relevance: bool = False,
+    terms: bool = False,
 ) -> DataFrame:
     """Every (target, fact row) whose text satisfies the mode; rows are not de-duplicated.
 
     ``targets`` holds subfield_id, core and secondary (trimmed, lower-cased, non-empty).
     ``keep`` are fact columns carried to the output. With ``relevance`` the number of
-    non-overlapping occurrences of both phrases is added.
+    non-overlapping occurrences of both phrases is added, with ``terms`` whether the text has each
+    term by itself (has_core, has_secondary).
     """
     narrow = facts.select(*keep, text.alias("_text"))
     # The target list is derived deterministically from a small table, so it is counted and
     # joined as it is; only the larger key table of the index plan is checkpointed.
     targets = _with_words(targets.select("subfield_id", "core", "secondary"), mode)
-    exact = _predicate(mode, _longest_term(targets, mode))
+    longest = _longest_term(targets, mode)
+    exact = _predicate(mode, longest)
     if targets.count() <= NESTED_LOOP_MAX_TARGETS:
         joined = _nested_loop(narrow, targets, exact)
     else:
@@ -241,6 +247,8 @@ def match_pairs(
                 "relevance"
             )
         )
+    if terms:
+        cols += [_has_term(mode, term, longest).alias(f"has_{term}") for term in ("core", "secondary")]
     return joined.select(*cols)
 
 
@@ -255,6 +263,7 @@ def match_current(
     keep: list[str],
     where: Column | None = None,
     relevance: bool = False,
+    terms: bool = False,
 ) -> DataFrame:
     """Matches of each fact's current version (greatest ``version``), one row per (target, key).
 
@@ -265,7 +274,7 @@ def match_current(
     latest = current_keys(facts, key, version)
     source = facts if where is None else facts.where(where)
     cols = list(dict.fromkeys([key, version, *keep]))
-    pairs = match_pairs(source, targets, text=text, mode=mode, keep=cols, relevance=relevance)
+    pairs = match_pairs(source, targets, text=text, mode=mode, keep=cols, relevance=relevance, terms=terms)
     # Join on the key alone (version as a residual test): the result stays hash-partitioned by
     # key, which already clusters (subfield_id, key) for the de-duplication of equal copies.
     current = pairs.join(

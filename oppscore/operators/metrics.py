@@ -4,21 +4,28 @@ Each area is computed in as few passes as it allows: the counts of several windo
 ``count_if`` columns of one aggregate, and the top-10 patents feed both patent shares. Every
 metric table has one row per valid target; a target without matches gets the "no rows" value of
 its metric (zero, or null where a share has no candidates), never a silently dropped row.
+
+``year`` is the last of the three calendar years a metric looks at; growth compares it with the
+year before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oppscore.functions.numeric import growth, round_half_up
 from oppscore.functions.text import cites_academic, classify_applicant, first_applicant, strip_ws
-from oppscore.functions.time import days_before, in_range, in_years, year_start
+from oppscore.functions.time import days_before, in_range, in_years, ts_literal
 from oppscore.operators import match
 from oppscore.operators.current import repository_stars
 from oppscore.operators.rank import top_k
 from oppscore.session import materialize
 
+LAST_YEAR = 2025
+WINDOW_YEARS = 3
 TOP_K = 10
 SHARE_SCALE = 10.0  # shares count hits among the top ten, times ten (3 of 3 gives 30)
 
@@ -35,12 +42,10 @@ def _bigint0() -> Column:
 
 # ---------------------------------------------------------------- research area (papers)
 
-RESEARCH_WINDOW = (2023, 2025)
-
 
-def research_window() -> Column:
-    """Published 2023-01-01 <= t < 2026-01-01: every paper the research metrics look at."""
-    return in_years("published", *RESEARCH_WINDOW)
+def research_window(year: int = LAST_YEAR) -> Column:
+    """Published in the three calendar years up to ``year``: every paper the research metrics look at."""
+    return in_years("published", year - WINDOW_YEARS + 1, year)
 
 
 def matched_research_papers(papers: DataFrame, targets: DataFrame) -> DataFrame:
@@ -48,24 +53,25 @@ def matched_research_papers(papers: DataFrame, targets: DataFrame) -> DataFrame:
     return match.match_papers(papers, targets, where=research_window(), relevance=True)
 
 
-def paper_counts(matched: DataFrame, targets: DataFrame) -> DataFrame:
-    """paper_count (2023-2025), count_2024, count_2025 and paper_growth in one aggregate."""
+def paper_counts(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
+    """paper_count of three years, count_<year> of the last two and paper_growth in one aggregate."""
+    before, last = f"count_{year - 1}", f"count_{year}"
     counts = matched.groupBy("subfield_id").agg(
-        F.count_if(in_years("published", 2023, 2025)).alias("paper_count"),
-        F.count_if(in_years("published", 2024, 2024)).alias("count_2024"),
-        F.count_if(in_years("published", 2025, 2025)).alias("count_2025"),
+        F.count_if(research_window(year)).alias("paper_count"),
+        F.count_if(in_years("published", year - 1, year - 1)).alias(before),
+        F.count_if(in_years("published", year, year)).alias(last),
     )
-    out = _per_target(targets, counts, {"paper_count": 0, "count_2024": 0, "count_2025": 0})
-    return out.withColumn("paper_growth", growth("count_2024", "count_2025"))
+    out = _per_target(targets, counts, {"paper_count": 0, before: 0, last: 0})
+    return out.withColumn("paper_growth", growth(before, last))
 
 
-def citation_intensity(matched: DataFrame, targets: DataFrame) -> DataFrame:
-    """Mean citations (null as 0) of each target's ten most relevant papers, 2023-2025.
+def citation_intensity(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
+    """Mean citations (null as 0) of each target's ten most relevant papers of the three years.
 
     Ties in relevance go to the lower paper_id. Divided by the number taken, rounded to two
     decimals; 0.0 and n_top 0 when there are no candidates.
     """
-    cands = matched.where(research_window())
+    cands = matched.where(research_window(year))
     top = top_k(cands, ["subfield_id"], [F.desc("relevance"), F.asc("paper_id")], TOP_K)
     agg = top.groupBy("subfield_id").agg(
         F.count(F.lit(1)).alias("n_top"),
@@ -79,21 +85,44 @@ def research_metrics(papers: DataFrame, targets: DataFrame) -> DataFrame:
     return research_metrics_from(materialize(matched_research_papers(papers, targets)), targets)
 
 
-def research_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
+def research_metrics_from(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """Research metrics from current-version paper matches carrying relevance."""
-    counts = paper_counts(matched, targets)
-    top = citation_intensity(matched, targets)
+    counts = paper_counts(matched, targets, year)
+    top = citation_intensity(matched, targets, year)
     return counts.join(top, "subfield_id").select(
         "subfield_id", "paper_count", "citation_intensity", "paper_growth"
     )
 
 
+def subfield_overlap(papers: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs of targets that share counted papers, with the shared part of all their papers.
+
+    Columns: subfield_a < subfield_b, n_common, n_either and overlap = n_common / n_either. Papers
+    found by the same set of targets are counted first, so pairs are made per distinct set, not per
+    paper.
+    """
+    matched = match.match_papers(papers, targets, where=research_window(), keep=["published"])
+    finders = matched.groupBy("paper_id").agg(F.sort_array(F.collect_set("subfield_id")).alias("finders"))
+    sets = materialize(finders.groupBy("finders").agg(F.count(F.lit(1)).alias("n")))
+    counts = sets.select(F.explode("finders").alias("id"), "n").groupBy("id").agg(F.sum("n").alias("n"))
+    first = sets.select("finders", "n", F.explode("finders").alias("subfield_a"))
+    pairs = first.select("subfield_a", F.explode("finders").alias("subfield_b"), "n").where("subfield_a < subfield_b")
+    common = pairs.groupBy("subfield_a", "subfield_b").agg(F.sum("n").alias("n_common"))
+    both = common.join(counts.select(F.col("id").alias("subfield_a"), F.col("n").alias("_a")), "subfield_a").join(
+        counts.select(F.col("id").alias("subfield_b"), F.col("n").alias("_b")), "subfield_b"
+    )
+    either = (F.col("_a") + F.col("_b") - F.col("n_common")).alias("n_either")
+    return both.select("subfield_a", "subfield_b", "n_common", either).withColumn(
+        "overlap", F.col("n_common") / F.col("n_either")
+    )
+
+
 # ---------------------------------------------------------------- patent area
 
 
-def patent_window() -> Column:
-    """Published 2023-01-01 .. 2025-12-31 inclusive, any time of day."""
-    return in_range("published", year_start(2023), year_start(2026))
+def patent_window(year: int = LAST_YEAR) -> Column:
+    """Published in the three calendar years up to ``year``, last day included at any time of day."""
+    return in_years("published", year - WINDOW_YEARS + 1, year)
 
 
 def patent_flags(patents: DataFrame) -> DataFrame:
@@ -142,9 +171,9 @@ def patent_metrics(patents: DataFrame, targets: DataFrame) -> DataFrame:
     return patent_metrics_from(materialize(matched_patents(patents, targets, where=patent_window())), targets)
 
 
-def patent_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
+def patent_metrics_from(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """patent_count, n_top, npl_rate, corp_share from current-version matches (any date)."""
-    matched = matched.where(patent_window())
+    matched = matched.where(patent_window(year))
     counts = matched.groupBy("subfield_id").agg(F.count(F.lit(1)).alias("patent_count"))
     top = top_k(matched, ["subfield_id"], [F.desc_nulls_last("cited_by"), F.asc("patent_id")], TOP_K)
     shares = top.groupBy("subfield_id").agg(
@@ -162,6 +191,60 @@ def patent_metrics_from(matched: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def applicant_profile() -> dict[str, Column]:
+    """Per patent: first applicant ('Unknown' if none), its class and whether any cited work is listed."""
+    first = first_applicant("applicants")
+    return {
+        "first_applicant": F.coalesce(first, F.lit("Unknown")),
+        "applicant_class": classify_applicant(first),
+        "has_cited_works": F.coalesce(F.array_size("cited_works") > 0, F.lit(False)),
+    }
+
+
+def top_assignees(
+    patents: DataFrame,
+    targets: DataFrame,
+    limit: int = TOP_K,
+    date_from: str = "2023-01-01",
+    date_to: str = "2025-12-31",
+) -> DataFrame:
+    """Leading patents of each target by citations, with who holds them.
+
+    Candidates are current versions with both phrases, published between the two days, both
+    included. ``rank`` orders them by cited_by (null lowest), ties by lower patent_id.
+    """
+    profile = applicant_profile()
+    matched = match.match_current(
+        patents.withColumns(profile),
+        targets,
+        key="patent_id",
+        version="ingested_at",
+        text=match.patent_text(),
+        mode="and",
+        keep=["cited_by", *profile],
+        where=in_range("published", ts_literal(date_from), ts_literal(date_to) + F.make_dt_interval(F.lit(1))),
+    )
+    order = [F.desc_nulls_last("cited_by"), F.asc("patent_id")]
+    return top_k(matched, ["subfield_id"], order, limit, rank="rank").select("subfield_id", "rank", "patent_id", *profile)
+
+
+def jurisdiction_share(patents: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per target and jurisdiction (as stored): counted patents and their percentage of all counted."""
+    matched = match.match_current(
+        patents,
+        targets,
+        key="patent_id",
+        version="ingested_at",
+        text=match.patent_text(),
+        mode="and",
+        keep=["jurisdiction"],
+        where=patent_window(),
+    )
+    counts = matched.groupBy("subfield_id", "jurisdiction").agg(F.count(F.lit(1)).alias("n_patents"))
+    total = F.sum("n_patents").over(Window.partitionBy("subfield_id"))
+    return counts.withColumn("share", F.col("n_patents") * F.lit(100.0) / total)
+
+
 # ---------------------------------------------------------------- market area
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -196,7 +279,9 @@ def matched_market_questions(questions: DataFrame, targets: DataFrame, as_of: st
     return match.match_questions(questions, targets, where=question_window(as_of))
 
 
-REPO_WINDOW = (2023, 2025)
+def repo_window(year: int = LAST_YEAR) -> Column:
+    """Created in the three calendar years up to ``year``."""
+    return in_years("created", year - WINDOW_YEARS + 1, year)
 
 
 def matched_repositories_with_stars(repos: DataFrame, targets: DataFrame, where: Column | None = None) -> DataFrame:
@@ -205,24 +290,23 @@ def matched_repositories_with_stars(repos: DataFrame, targets: DataFrame, where:
     return pairs.join(repository_stars(repos), "repo_id")
 
 
-def repo_metrics(matched: DataFrame, targets: DataFrame) -> DataFrame:
-    """repo_count (created 2023-2025) and star growth of the top ten by stars, 2025 vs 2024."""
-    counts = matched.groupBy("subfield_id").agg(
-        F.count_if(in_years("created", *REPO_WINDOW)).alias("repo_count")
-    )
-    yearly = matched.where(in_years("created", 2024, 2025)).withColumn("year", F.year("created"))
+def repo_metrics(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
+    """repo_count (created in three years) and star growth of the top ten by stars of the last two."""
+    before, last = f"mean_{year - 1}", f"mean_{year}"
+    counts = matched.groupBy("subfield_id").agg(F.count_if(repo_window(year)).alias("repo_count"))
+    yearly = matched.where(in_years("created", year - 1, year)).withColumn("year", F.year("created"))
     top = top_k(yearly, ["subfield_id", "year"], [F.desc("stars"), F.asc("repo_id")], TOP_K)
     means = top.groupBy("subfield_id").agg(
-        F.avg(F.when(F.col("year") == 2024, F.col("stars").cast("double"))).alias("mean_2024"),
-        F.avg(F.when(F.col("year") == 2025, F.col("stars").cast("double"))).alias("mean_2025"),
+        F.avg(F.when(F.col("year") == year - 1, F.col("stars").cast("double"))).alias(before),
+        F.avg(F.when(F.col("year") == year, F.col("stars").cast("double"))).alias(last),
     )
     out = _per_target(targets, counts.join(means, "subfield_id", "full"), {})
     return out.select(
         "subfield_id",
         F.coalesce("repo_count", _bigint0()).alias("repo_count"),
-        F.coalesce("mean_2024", F.lit(0.0)).alias("mean_2024"),
-        F.coalesce("mean_2025", F.lit(0.0)).alias("mean_2025"),
-    ).withColumn("star_growth", growth("mean_2024", "mean_2025"))
+        F.coalesce(before, F.lit(0.0)).alias(before),
+        F.coalesce(last, F.lit(0.0)).alias(last),
+    ).withColumn("star_growth", growth(before, last))
 
 
 def repository_metrics(repos: DataFrame, targets: DataFrame) -> DataFrame:
@@ -243,6 +327,61 @@ def market_metrics(
     return q.join(r, "subfield_id").select("subfield_id", "so_vol", "so_growth", "repo_count", "star_growth")
 
 
+# ---------------------------------------------------------------- reach of single terms
+
+
+def term_reach(
+    papers: DataFrame,
+    patents: DataFrame,
+    questions: DataFrame,
+    repos: DataFrame,
+    targets: DataFrame,
+    as_of: str | Column = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Facts that each term of a target finds alone and together, per source.
+
+    Columns: subfield_id, source, n_core, n_secondary, n_both and n_matched, the source's count in
+    the metric table: both terms for papers and patents, either for questions and repositories. Any
+    observation of a repository may mention a term. One match per source finds both terms.
+    """
+
+    def versions(facts: DataFrame, key: str, text: Column, window: Column) -> DataFrame:
+        return match.match_current(
+            facts, targets, key=key, version="ingested_at", text=text, mode="or", keep=[], where=window, terms=True
+        ).withColumnRenamed(key, "key")
+
+    asked = match.match_pairs(
+        questions.where(question_window(as_of)), targets, text=match.question_text(), mode="or_words",
+        keep=["question_id"], terms=True,
+    ).withColumnRenamed("question_id", "key")
+    seen = match.match_pairs(repos, targets, text=match.repository_text(), mode="or", keep=["repo_id"], terms=True)
+    created = repository_stars(repos).where(repo_window()).select("repo_id")
+    found = {
+        "papers": versions(papers, "paper_id", match.paper_text(), research_window()),
+        "patents": versions(patents, "patent_id", match.patent_text(), patent_window()),
+        "questions": asked,
+        "repositories": seen.join(created, "repo_id", "left_semi").withColumnRenamed("repo_id", "key"),
+    }
+    parts = [
+        df.select("subfield_id", F.lit(source).alias("source"), "key", "has_core", "has_secondary")
+        for source, df in found.items()
+    ]
+    facts = reduce(DataFrame.unionByName, parts).groupBy("subfield_id", "source", "key").agg(
+        F.max("has_core").alias("core"), F.max("has_secondary").alias("secondary")
+    )
+    counts = facts.groupBy("subfield_id", "source").agg(
+        F.count_if("core").alias("n_core"),
+        F.count_if("secondary").alias("n_secondary"),
+        F.count_if(F.col("core") & F.col("secondary")).alias("n_both"),
+        F.count(F.lit(1)).alias("_either"),
+    )
+    every = targets.select("subfield_id", F.explode(F.array(*[F.lit(s) for s in found])).alias("source"))
+    out = every.join(counts, ["subfield_id", "source"], "left").fillna(0)
+    needs_both = F.col("source").isin("papers", "patents")
+    matched = F.when(needs_both, F.col("n_both")).otherwise(F.col("_either"))
+    return out.select("subfield_id", "source", "n_core", "n_secondary", "n_both", matched.alias("n_matched"))
+
+
 # ---------------------------------------------------------------- tags
 
 

@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 from oppscore.session import materialize
 
 
-def top_k(df: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group by ``order`` (order must break every tie)."""
+def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (order must break every tie).
+
+    ``rank`` names a column for their places, from 1.
+    """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+    top = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+    return (top.withColumn(rank, F.col("_rn").cast("bigint")) if rank else top).drop("_rn")
 
 
 def rank_within(

@@ -14,6 +14,7 @@ All statistics are per run (``by``). Two plans compute them:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -30,11 +31,7 @@ from oppscore.schemas import (
 from oppscore.operators.rank import value_places
 from oppscore.session import materialize
 
-# Map layout constants: bubble sizes range from MIN_SIZE to MAX_SIZE, growing with opportunity
-# to the power SIZE_EXPONENT; opportunity is min-max scaled into OPP_FLOOR .. OPP_FLOOR + 1.
-MIN_SIZE = 250.0
-MAX_SIZE = 2200.0
-SIZE_EXPONENT = 1.7
+# Opportunity is min-max scaled into OPP_FLOOR .. OPP_FLOOR + 1.
 OPP_FLOOR = 0.1
 CONSTANT_OPPORTUNITY = 1.0
 
@@ -138,11 +135,27 @@ def minmax_opportunity(gaps: DataFrame, by: list[str], large_runs: bool = False)
     return out.withColumn("opportunity", opp).drop("_tg_min", "_tg_max")
 
 
-def map_layout(opp: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
+def research_axis(ri_z: Column) -> Column:
+    """Vertical map position: log10(100 * e^ri_z + 1)."""
+    return F.log10(F.exp(ri_z) * F.lit(100.0) + F.lit(1.0))
+
+
+@dataclass(frozen=True)
+class BubbleSizes:
+    """Bubbles grow from ``smallest`` to ``largest`` with opportunity to the power ``exponent``."""
+
+    smallest: float = 250.0
+    largest: float = 2200.0
+    exponent: float = 1.7
+
+
+def map_layout(
+    opp: DataFrame, by: list[str], large_runs: bool = False, sizes: BubbleSizes = BubbleSizes()
+) -> DataFrame:
     """Map coordinates, bubble size and colour position per row within its run.
 
     need = mds_z; research_intensity = 100 * e^ri_z; y_log = log10(research_intensity + 1);
-    bubble_size = 250 + (opportunity / run max)^1.7 * 1950; gap_color = min-max of rg (0.0 for
+    bubble_size = 250 + (opportunity / run max)^1.7 * 1950 by default; gap_color = min-max of rg (0.0 for
     all rows when rg is constant), so 1 marks the most underserved row.
     """
     out = _with_stats(
@@ -151,16 +164,16 @@ def map_layout(opp: DataFrame, by: list[str], large_runs: bool = False) -> DataF
         {"_opp_max": F.max("opportunity"), "_rg_min": F.min("rg"), "_rg_max": F.max("rg")},
         large_runs,
     )
-    research = F.exp(F.col("ri_z")) * F.lit(100.0)
     span = F.col("_rg_max") - F.col("_rg_min")
     return (
         out.withColumn("need", F.col("mds_z"))
-        .withColumn("research_intensity", research)
-        .withColumn("y_log", F.log10(F.col("research_intensity") + F.lit(1.0)))
+        .withColumn("research_intensity", F.exp(F.col("ri_z")) * F.lit(100.0))
+        .withColumn("y_log", research_axis(F.col("ri_z")))
         .withColumn(
             "bubble_size",
-            F.lit(MIN_SIZE)
-            + F.pow(F.col("opportunity") / F.col("_opp_max"), F.lit(SIZE_EXPONENT)) * F.lit(MAX_SIZE - MIN_SIZE),
+            F.lit(sizes.smallest)
+            + F.pow(F.col("opportunity") / F.col("_opp_max"), F.lit(sizes.exponent))
+            * F.lit(sizes.largest - sizes.smallest),
         )
         .withColumn(
             "gap_color",
@@ -226,6 +239,7 @@ def score(
     absent: frozenset[str] | set[str] = frozenset(),
     approximate: bool = False,
     large_runs: bool | None = False,
+    sizes: BubbleSizes = BubbleSizes(),
 ) -> DataFrame:
     """The whole scoring chain over zero-filled metrics: z, composites, gaps, layout, quadrant.
 
@@ -238,10 +252,46 @@ def score(
     comp = composites(zs, by, large_runs)
     gaps = gap_scores(comp)
     opp = minmax_opportunity(gaps, by, large_runs)
-    layout = map_layout(opp, by, large_runs)
+    layout = map_layout(opp, by, large_runs, sizes)
     return quadrant(layout, by, approximate=approximate, large_runs=large_runs)
 
 
+def quadrant_stability(loaded: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
+    """Each row's quadrant, and which single metrics would change it by their absence.
+
+    Adds quadrant, n_same (how many of the seven metrics behind need and research can be left out
+    without a change) and changed_by (the others, comma-joined). Standard scores of a metric don't
+    depend on the other metrics, so all eight placings come from one scoring: a metric left out
+    changes only the sum of its own area.
+    """
+    zs = zscore(loaded, by, large_runs=large_runs)
+    areas = {"mds": MDS_METRICS, "ri": RI_METRICS}
+    sums = {area: _sum(names) for area, names in areas.items()}
+    for area, names in areas.items():
+        sums |= {f"{area}_without_{m}": _sum([n for n in names if n != m]) for m in names}
+    out = standardise(zs.withColumns(sums), list(sums), by, suffix="_at", large_runs=large_runs, residue=RESIDUE)
+    research = [name for name in sums if name.startswith("ri")]
+    out = out.withColumns({f"{name}_at": research_axis(F.col(f"{name}_at")) for name in research})
+    medians = {f"{name}_med": f"{name}_at" for name in sums}
+    if large_runs:
+        out = materialize(out)
+        out = out.join(exact_medians(out, by, medians), by, "left")
+    else:
+        out = _with_stats(out, by, {med: F.median(at) for med, at in medians.items()})
+
+    def placed(need: str, research: str) -> Column:
+        return _label(F.col(f"{need}_at"), F.col(f"{need}_med"), F.col(f"{research}_at"), F.col(f"{research}_med"))
+
+    without = {m: placed("mds", f"ri_without_{m}") for m in RI_METRICS}
+    without |= {m: placed(f"mds_without_{m}", "ri") for m in MDS_METRICS}
+    changed = F.array_compact(F.array(*[F.when(q != F.col("quadrant"), F.lit(m)) for m, q in without.items()]))
+    return (
+        out.withColumn("quadrant", placed("mds", "ri"))
+        .withColumn("changed_by", F.array_join(changed, ","))
+        .withColumn("n_same", (F.lit(len(without)) - F.size(changed)).cast("bigint"))
+    )
+
+
 def opportunity_zones(quadrants: DataFrame, by: list[str], large_runs: bool = False) -> DataFrame:
     """High-need, low-research rows with zone_rank by rg descending (equal rg share a rank)."""
     zones = quadrants.where(F.col("quadrant") == HIGH_NEED_LOW_RESEARCH)

@@ -1,7 +1,7 @@
 """Collection job: raw signal records of one run, built from the fact tables.
 
-The records carry the metrics as text, the way a collector hands them over (counts as digits,
-other values as short decimals, 'N/A' for missing), with the search terms and the arrival time of
+The records carry the metrics as text, the way a collector hands them over (counts and shares as
+digits, other values as short decimals, 'N/A' for missing), with the search terms and the arrival time of
 the newest fact behind them; the run's document set is written with its metadata record.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oppscore.functions.numeric import count_text, format_thousands
+from oppscore.functions.numeric import count_text, plain_text
 from oppscore.functions.text import strip_ws
 from oppscore.operators import merge
 from oppscore.operators.metrics import DEFAULT_AS_OF
@@ -18,7 +18,8 @@ from oppscore.schemas import METRICS, RAW_METRIC_KEYS
 from oppscore.sinks import files
 from oppscore.sources import targets as target_source
 
-COUNT_METRICS = {"paper_count", "patent_count", "so_vol", "repo_count"}
+# Counts, and shares that are whole by construction: written as plain digits.
+WHOLE_METRICS = {"paper_count", "patent_count", "so_vol", "repo_count", "npl_rate", "corp_share"}
 
 
 def collect_signals(
@@ -39,7 +40,7 @@ def collect_signals(
         "subfield_id", strip_ws("core_term").alias("core"), strip_ws("secondary_term").alias("secondary")
     )
     texts = [
-        (count_text(m) if m in COUNT_METRICS else F.replace(format_thousands(m), F.lit(","), F.lit(""))).alias(k)
+        (count_text(m) if m in WHOLE_METRICS else plain_text(m)).alias(k)
         for m, k in zip(METRICS, RAW_METRIC_KEYS)
     ]
     signals = (

@@ -5,7 +5,8 @@ its folder is complete (committed) and every earlier step was skipped too:
 
 1. targets: valid ones go on; invalid ones are quarantined with their violations.
 2. processed: the metric table (nulls kept) for the valid targets. A fact table that fails leaves
-   its metrics missing and its error in the table ``source_errors``; the run goes on.
+   its metrics missing and its error in the table ``source_errors``; the run goes on. Lost patent
+   counts are taken from stored result pages, where these are given.
 3. scored: zero-filled metrics scored as one run, with map layout and quadrant.
 4. manifest: counts of targets, violations and rows.
 
@@ -19,13 +20,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oppscore.functions.numeric import zero_fill
 from oppscore.operators import merge, score
 from oppscore.operators.metrics import DEFAULT_AS_OF
 from oppscore.schemas import METRICS
+from oppscore.session import materialize
 from oppscore.sinks import files
 from oppscore.sources import targets as target_source
 
@@ -36,6 +38,9 @@ SCORED_COLUMNS = [
 STEPS = ("quarantine", "processed", "scored", "manifest")
 
 
+HISTORY_COLUMNS = ["year", "subfield_id", "name", "mds_z", "ri_z", "sil_z", "rg", "tg", "quadrant", "rg_change"]
+
+
 @dataclass
 class FactTables:
     subfields: DataFrame
@@ -43,21 +48,35 @@ class FactTables:
     patents: DataFrame | None
     questions: DataFrame | None
     repositories: DataFrame | None
+    result_pages: DataFrame | None = None
+
+
+def _filled(processed: DataFrame) -> DataFrame:
+    return processed.withColumns({m: zero_fill(m) for m in METRICS})
 
 
 def _score_one_run(processed: DataFrame, run_id: str) -> DataFrame:
-    filled = processed.select(
-        F.lit(run_id).alias("run_id"),
-        "subfield_id",
-        "name",
-        F.col("name").alias("subfield"),
-        *[zero_fill(m).alias(m) for m in METRICS],
-    )
+    filled = _filled(processed).withColumn("run_id", F.lit(run_id))
     # One run holds every valid target, so it grows with the data: its size is measured, and above
     # what one task should hold the statistics are per-run aggregates instead of windows.
     return score.score(filled, ["run_id"], large_runs=None).select(*SCORED_COLUMNS)
 
 
+def opportunity_history(facts: FactTables, years: list[int]) -> DataFrame:
+    """The map of each year, all windows moved to it, and how each research gap changed.
+
+    Every year is standardised by itself. ``rg_change`` compares with the next earlier year listed
+    and is null in the first.
+    """
+    targets = target_source.valid_targets(facts.subfields)
+    metrics = merge.metric_history(
+        targets, facts.papers, facts.patents, facts.questions, facts.repositories, sorted(set(years))
+    )
+    scored = score.score(_filled(materialize(metrics)), ["year"], large_runs=None)
+    earlier = F.lag("rg").over(Window.partitionBy("subfield_id").orderBy("year"))
+    return scored.withColumn("rg_change", F.col("rg") - earlier).select(*HISTORY_COLUMNS)
+
+
 def opportunity_map_run(
     spark: SparkSession,
     facts: FactTables,
@@ -67,11 +86,13 @@ def opportunity_map_run(
     strict: bool = False,
     on_step=None,
     resume: bool = True,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Run (or resume) the whole job for ``run_id``; returns the scored rows of that run.
 
     ``strict`` fails the run when any target is invalid or any fact table fails. ``on_step(name)`` is called before a
     step does its work (for progress reporting). Without ``resume`` every step is redone.
+    ``targets`` are the search definitions to score instead of every valid target.
     """
     folders = {step: files.run_folder(f"{root}/{step}", run_id) for step in STEPS}
     redo = not resume
@@ -90,9 +111,14 @@ def opportunity_map_run(
     if needed("quarantine"):
         files.write_run(invalid, f"{root}/quarantine", run_id)
     if needed("processed"):
-        targets = target_source.valid_targets(facts.subfields)
         merged, errors = merge.metric_merge_of_working_sources(
-            targets, facts.papers, facts.patents, facts.questions, facts.repositories, as_of
+            target_source.valid_targets(facts.subfields) if targets is None else targets,
+            facts.papers,
+            facts.patents,
+            facts.questions,
+            facts.repositories,
+            as_of,
+            facts.result_pages,
         )
         if strict and errors:
             raise ValueError(f"failed sources: {errors}")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oppscore.functions.numeric import zero_fill
 from oppscore.operators import score
+from oppscore.schemas import METRICS
 from oppscore.sinks import files
 from oppscore.sources.sheets import processed_load
+from oppscore.sources.signals import latest_known, signals_to_row
 
 RUN = ["run_id"]
 
@@ -34,6 +38,28 @@ def sheet_to_map(spark: SparkSession, sheets: DataFrame, root: str | None = None
     return written
 
 
+def saved_signals_to_map(
+    spark: SparkSession, documents: str, root: str, sizes: score.BubbleSizes = score.BubbleSizes()
+) -> DataFrame:
+    """Scores of saved raw-signal documents, without collecting again.
+
+    The documents below ``documents`` become one headed CSV sheet per run below ``root``, with the
+    public column names, and only these sheets are scored. One row per signal, failed ones included.
+    """
+    files.write_processed(signals_to_row(files.read_raw_signals(spark, documents)), root)
+    sheets = files.read_processed(spark, root).withColumns({m: zero_fill(m) for m in METRICS})
+    return score.score(sheets, RUN, large_runs=None, sizes=sizes).select(
+        *[c for c in MAP_COLUMNS if c != "need"]
+    )
+
+
+def latest_known_map(raw: DataFrame) -> DataFrame:
+    """Scores from the latest known value of every metric; the metric columns keep their nulls."""
+    known = latest_known(raw).select("subfield", F.struct(*METRICS).alias("known"), *[zero_fill(m).alias(m) for m in METRICS])
+    scored = score.score(known.withColumn("run_id", F.lit("latest")), RUN, large_runs=None)
+    return scored.select("subfield", "known.*", "mds_z", "ri_z", "sil_z", "rg", "tg", "quadrant")
+
+
 def score_summary(sheets: DataFrame, root: str | None = None) -> DataFrame:
     """Per-run summary of the scored sheets, appended to the score log when ``root`` is given."""
     loaded = processed_load(sheets)

@@ -41,6 +41,38 @@ def valid_targets(subfields: DataFrame) -> DataFrame:
     return terms.where("core <> '' and secondary <> ''")
 
 
+def entity_targets(subfields: DataFrame) -> DataFrame:
+    """One valid target per entity: listings whose names agree, trimmed and upper-cased, are one.
+
+    An entity has the smallest id of its listings and that listing's name, and the phrases of its
+    valid listing with the smallest id. Entities without a valid listing are left out.
+    """
+    phrases = F.struct("subfield_id", norm_term("core_term").alias("core"), norm_term("secondary_term").alias("secondary"))
+    keyed = subfields.select(
+        F.upper(strip_ws("name")).alias("entity"), F.struct("subfield_id", "name").alias("first"), phrases.alias("terms")
+    )
+    valid = F.when((F.col("terms.core") != "") & (F.col("terms.secondary") != ""), F.col("terms"))
+    entities = keyed.groupBy("entity").agg(F.min("first").alias("first"), F.min(valid).alias("terms"))
+    return entities.where("terms is not null").select("first.*", "terms.core", "terms.secondary")
+
+
+TARGET_FIELDS = ["name", "core_term", "secondary_term"]
+
+
+def missing_keys(listed: DataFrame, strict: bool = False) -> DataFrame:
+    """Targets of a document with the keys each lacks, comma-joined (empty text for none).
+
+    Blank texts are present. With ``strict`` a lacking key raises ``ValueError``.
+    """
+    absent = [F.when(F.col(c).isNull(), F.lit(c)) for c in TARGET_FIELDS]
+    out = listed.select(*TARGET_FIELDS, F.concat_ws(",", *absent).alias("missing_keys"))
+    if strict:
+        first = out.where("missing_keys <> ''").first()
+        if first is not None:
+            raise ValueError(f"target without {first.missing_keys}: {first.asDict()}")
+    return out
+
+
 def read_targets_document(spark: SparkSession, path: str) -> DataFrame:
     """Targets of a JSON document ``{"subfields": [{name, core_term, secondary_term}, ...]}``.
 
@@ -52,9 +84,6 @@ def read_targets_document(spark: SparkSession, path: str) -> DataFrame:
     return listed.select((F.col("at") + 1).cast("long").alias("subfield_id"), "target.*")
 
 
-TARGET_FIELDS = ["name", "core_term", "secondary_term"]
-
-
 def validate_targets(subfields: DataFrame) -> DataFrame:
     """One row per (subfield_id, field) whose value is null ('missing') or blank ('blank')."""
     checks = [

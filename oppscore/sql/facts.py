@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from oppscore.sql import (
+    WS,
     APPLICANT_CLASS,
     ACADEMIC,
     CURRENT_PAPERS,
@@ -310,13 +311,12 @@ FROM a"""
 
 
 def _collected_text(metric: str) -> str:
-    """A metric as the collector writes it: counts as digits, others as display text without commas."""
-    from oppscore.plans.collect import COUNT_METRICS
-    from oppscore.sql.sheets import _thousands
+    """A metric as the collector writes it: counts and shares as digits, others as their shortest text."""
+    from oppscore.plans.collect import WHOLE_METRICS
 
-    if metric in COUNT_METRICS:
+    if metric in WHOLE_METRICS:
         return f"CASE WHEN m.{metric} IS NULL THEN 'N/A' ELSE (m.{metric}::BIGINT)::VARCHAR END"
-    return f"replace({_thousands('m.' + metric)}, ',', '')"
+    return f"CASE WHEN m.{metric} IS NULL THEN 'N/A' ELSE m.{metric}::VARCHAR END"
 
 
 def _collect_signals_sql(run_id: str = "20260101_000000") -> str:
@@ -340,3 +340,70 @@ FROM merged m JOIN subfields s USING (subfield_id) JOIN prov USING (subfield_id)
 
 # Raw signal records of one collection run built from the fact tables.
 COLLECT_SIGNALS = _collect_signals_sql()
+
+
+_COUNTED_PATENTS = with_(VALID_TARGETS, CURRENT_PATENTS) + """,
+counted AS (
+  SELECT vt.subfield_id, c.* FROM cur_patents c, vt
+  WHERE contains(c.txt, vt.core) AND contains(c.txt, vt.secondary)
+    AND c.published >= TIMESTAMP '2023-01-01' AND c.published < TIMESTAMP '2026-01-01')"""
+
+# Counted patents of each subfield by jurisdiction.
+JURISDICTION_SHARE = _COUNTED_PATENTS + """,
+filed AS (
+  SELECT DISTINCT k.subfield_id, p.patent_id, p.jurisdiction
+  FROM counted k JOIN patents p ON p.patent_id = k.patent_id AND p.ingested_at = k.ingested_at)
+SELECT subfield_id, jurisdiction, count(*) AS n_patents,
+       100.0E0 * count(*) / sum(count(*)) OVER (PARTITION BY subfield_id) AS share
+FROM filed GROUP BY subfield_id, jurisdiction"""
+
+# The ten most cited patents of each subfield with their first applicant.
+TOP_ASSIGNEES = _COUNTED_PATENTS + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subfield_id ORDER BY cited_by DESC NULLS LAST, patent_id) AS rank FROM counted)
+SELECT r.subfield_id, r.rank, r.patent_id, p.first_applicant, p.applicant_class, p.has_cited_works
+FROM ranked r JOIN ({ASSIGNEE_PROFILE}) p USING (patent_id) WHERE r.rank <= 10"""
+
+_COUNTED_PAPERS = """,
+counted AS (SELECT subfield_id, paper_id FROM pm
+  WHERE published >= TIMESTAMP '2023-01-01' AND published < TIMESTAMP '2026-01-01')"""
+
+# Pairs of subfields with common papers.
+SUBFIELD_OVERLAP = with_(VALID_TARGETS, CURRENT_PAPERS, PAPER_MATCH) + _COUNTED_PAPERS + """,
+sizes AS (SELECT subfield_id, count(*) AS n FROM counted GROUP BY subfield_id),
+common AS (
+  SELECT a.subfield_id AS subfield_a, b.subfield_id AS subfield_b, count(*) AS n_common
+  FROM counted a JOIN counted b ON a.paper_id = b.paper_id AND a.subfield_id < b.subfield_id GROUP BY ALL)
+SELECT subfield_a, subfield_b, n_common, a.n + b.n - n_common AS n_either,
+       n_common::DOUBLE / (a.n + b.n - n_common) AS overlap
+FROM common JOIN sizes a ON a.subfield_id = subfield_a JOIN sizes b ON b.subfield_id = subfield_b"""
+
+
+def _term_reach_sql() -> str:
+    phrase = "contains(f.txt, vt.{term})"
+    words = "list_bool_and(list_transform(string_split_regex(vt.{term}, '" + WS + "+'), lambda w: contains(f.txt, w)))"
+    calendar = "{} >= TIMESTAMP '2023-01-01' AND {} < TIMESTAMP '2026-01-01'"
+    asked = f"asked >= {_AS_OF} - INTERVAL 365 DAY AND asked < {_AS_OF}"
+    question = f"(SELECT question_id AS id, lower(title || ' ' || coalesce(body, '')) AS txt FROM questions WHERE {asked})"
+    repo = f"""(SELECT repo_id AS id, lower(full_name || ' ' || coalesce(description, '')) AS txt FROM repositories
+      WHERE repo_id IN (SELECT repo_id FROM repo_now WHERE {calendar.format('created', 'created')}))"""
+    dated = "(SELECT {}_id AS id, txt FROM cur_{}s WHERE " + calendar.format("published", "published") + ")"
+    sources = {
+        "papers": (dated.format("paper", "paper"), phrase, "c AND s"),
+        "patents": (dated.format("patent", "patent"), phrase, "c AND s"),
+        "questions": (question, words, "c OR s"),
+        "repositories": (repo, phrase, "c OR s"),
+    }
+    parts = [
+        f"""SELECT subfield_id, '{name}' AS source, count(*) FILTER (c) AS n_core, count(*) FILTER (s) AS n_secondary,
+  count(*) FILTER (c AND s) AS n_both, count(*) FILTER ({counted}) AS n_matched
+FROM (SELECT vt.subfield_id, f.id, coalesce(bool_or({test.format(term='core')}), false) AS c,
+        coalesce(bool_or({test.format(term='secondary')}), false) AS s
+      FROM vt LEFT JOIN {facts} f ON true GROUP BY ALL) GROUP BY subfield_id"""
+        for name, (facts, test, counted) in sources.items()
+    ]
+    return with_(VALID_TARGETS, CURRENT_PAPERS, CURRENT_PATENTS, REPO_MATCH) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+# Facts that each term of a subfield finds alone and together.
+TERM_REACH = _term_reach_sql()

@@ -19,7 +19,7 @@ NAMES = [
     "venue_concentration", "applicant_concentration", "union_failures",
     "paper_current", "patent_current", "repo_current", "question_volume_calendar",
     "target_duplicates", "raw_signals_to_table", "source_fallback", "provenance_last",
-    "collect_signals",
+    "collect_signals", "jurisdiction_share", "top_assignees", "subfield_overlap", "term_reach",
 ]
 
 SQL_NAMES = {"metric_merge": "METRIC_MERGE_ROWS"}
