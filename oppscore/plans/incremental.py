@@ -133,7 +133,9 @@ class IncrementalMetrics:
             if pairs is None:
                 return None
             pairs = pairs.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
-            latest = self._read(keys_store).groupBy(key).agg(F.max("ingested_at").alias("_current"))
+            # Only facts that the changed targets found need their current version.
+            fetches = self._read(keys_store).join(pairs.select(key), key, "left_semi")
+            latest = fetches.groupBy(key).agg(F.max("ingested_at").alias("_current"))
             joined = pairs.join(
                 latest.withColumnRenamed(key, "_k"),
                 (F.col(key) == F.col("_k")) & (F.col("ingested_at") >= F.col("_current")),
@@ -148,15 +150,16 @@ class IncrementalMetrics:
             questions = questions.dropDuplicates(["subfield_id", "question_id"])
         repos = self._read("repo_pairs")
         if repos is not None:
-            obs = self._read("repo_obs").drop("batch")
+            repos = (
+                repos.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
+                .dropDuplicates(["subfield_id", "repo_id"])
+            )
+            obs = self._read("repo_obs").drop("batch").join(repos.select("repo_id"), "repo_id", "left_semi")
             stars = obs.groupBy("repo_id").agg(
                 F.max("created").alias("created"),
                 F.coalesce(F.max_by("stars", F.struct("snapshot_at", "stars")), F.lit(0).cast("bigint")).alias("stars"),
             )
-            repos = (
-                repos.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
-                .dropDuplicates(["subfield_id", "repo_id"]).join(stars, "repo_id")
-            )
+            repos = repos.join(stars, "repo_id")
         return papers, patents, questions, repos
 
     def _recompute(self, targets: DataFrame) -> DataFrame:
