@@ -22,10 +22,10 @@ def held_out() -> Column:
 
 
 def secret_samples(docs: DataFrame) -> DataFrame:
-    """Labelled samples for the secret scan: words of a share of the texts against strings as key
-    generators make them, about ``FIT_SAMPLES`` in all."""
+    """Labelled samples for the secret scan: identifiers of a share of the texts against strings as
+    key generators make them, about ``FIT_SAMPLES`` in all."""
     half = secrets.FIT_SAMPLES // 2
-    share = max(1, docs.count() // half)
+    share = max(1, docs.count() * secrets.TEXT_SAMPLES // half)
     ordinary = secrets.identifiers(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0))
     made = docs.sparkSession.createDataFrame([(s, 1) for s in secrets.random_strings(half)], "text string, label int")
     return ordinary.unionByName(made)

@@ -3,12 +3,16 @@
 Patterns know the usual shapes: an assignment to a telling name, an access key, long hexadecimal
 runs. Other secrets are found by how their characters follow one another. Two character Markov
 models, one of random strings and one of ordinary identifiers, are trained from labelled samples;
-a long token is a secret if the first explains it much better than the second.
+a long token is a secret if the first explains it much better than the second. Ordinary samples are
+long tokens of the corpus, and names, paths and dates put together from its words, so that forms
+which the sampled texts lack are known too.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +36,9 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 LEAST_RATIO = 0.2
 #: Most labelled samples that a fit reads.
 FIT_SAMPLES = 20_000
+#: Most ordinary samples of each kind, found and put together, that one text gives.
+TEXT_SAMPLES = 4
+WORD = re.compile(r"\b[A-Za-z]{2,}\b")
 
 SPANS = "array<struct<kind:string,start:int,end:int,ratio:double>>"
 
@@ -52,18 +59,28 @@ def random_strings(n: int, seed: int = 5) -> list[str]:
 
 
 def fit_ratio(samples: list[tuple[str, int]]) -> np.ndarray:
-    """Log-likelihood ratio of each pair of characters: random (label 1) to ordinary (label 0)."""
+    """Log-likelihood ratio of each pair of characters: random (label 1) to ordinary (label 0).
+
+    Secrets of the corpus can be among the ordinary samples: those that look random even to models
+    that learnt from them are left out of the final fit."""
+    first = _fit(samples)
+    return _fit([(text, label) for text, label in samples if label or first[_transitions(text)].mean() < LEAST_RATIO])
+
+
+def _fit(samples: list[tuple[str, int]]) -> np.ndarray:
     counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for text, label in samples:
         np.add.at(counts[label], _transitions(text), 1)
     # After a character with few samples, the next one follows the shares in all samples.
     shares = counts.sum(axis=1) + 0.5
     shares /= shares.sum(axis=1, keepdims=True)
-    logs = np.log((counts + 5 * shares[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5))
+    follows = (counts + 5 * shares[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5)
+    # One pair that words of the corpus lack, as in an abbreviation, doesn't decide a whole token.
+    logs = np.log(0.9 * follows + 0.1 * shares[:, None, :])
     return logs[1] - logs[0]
 
 
-def find_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int, float | None]]:
+def fixed_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     found = []
     for kind, (pattern, group, least) in PATTERNS.items():
         if kind == "assign" and "=" not in text and ":" not in text:
@@ -71,12 +88,18 @@ def find_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int, float
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((kind, m.start(), m.end(), None))
-    known = [(a, b) for _, a, b, _ in found]
-    for m in TOKEN.finditer(text):
-        score = float(ratio[_transitions(m.group())].mean())
-        if score >= LEAST_RATIO and not any(a < m.end() and m.start() < b for a, b in known):
-            found.append((RANDOM, m.start(), m.end(), score))
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
+    return found
+
+
+def open_tokens(text: str, found: list[tuple[str, int, int, float | None]]) -> Iterator[re.Match]:
+    """Long tokens that no span of ``found`` touches."""
+    return (m for m in TOKEN.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b, _ in found))
+
+
+def find_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int, float | None]]:
+    found = fixed_spans(text)
+    scored = [(RANDOM, m.start(), m.end(), float(ratio[_transitions(m.group())].mean())) for m in open_tokens(text, found)]
+    return sorted(found + [s for s in scored if s[3] >= LEAST_RATIO], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan(docs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -107,12 +130,49 @@ def scan(docs: DataFrame, samples: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, docs.withColumn("spans", F.lit(None).cast(SPANS)).schema)
 
 
-def identifiers(docs: DataFrame, least: int = 12) -> DataFrame:
-    """Ordinary identifiers of a corpus as label-0 samples: the longest word of letters of each
-    text, if it has ``least`` characters."""
-    words = F.regexp_extract_all("text", F.lit(rf"\b([A-Za-z_-]{{{least},}})\b"), 1)
-    longest = F.element_at(F.array_sort(words, lambda a, b: F.length(b) - F.length(a)), 1)
-    return docs.where(F.size(words) > 0).select(longest.alias("text"), F.lit(0).alias("label"))
+def made_name(words: list[str], rng: random.Random) -> str:
+    """A name, path, date or number as people write them, from some of ``words``."""
+
+    def number() -> str:
+        year, month, day = rng.randint(1970, 2039), rng.randint(1, 12), rng.randint(1, 28)
+        dated = [f"{year}-{month:02}-{day:02}", f"{year}/{month:02}/{day:02}", f"{year}{month:02}{day:02}", f"{year}"]
+        return rng.choice([*dated, str(rng.randrange(10 ** rng.randint(1, 10)))])
+
+    def part() -> str:
+        if not words or rng.random() < 0.15:
+            return rng.choice("-_/").join(number() for _ in range(rng.randint(1, 2)))
+        chosen = [rng.choice(words).lower() for _ in range(rng.randint(1, 4))]
+        style = rng.randrange(6)
+        if style == 0:
+            return "".join(w.title() for w in chosen)
+        if style == 1:
+            return chosen[0] + "".join(w.title() for w in chosen[1:])
+        if style in (2, 3):
+            return "_".join(chosen).upper()
+        return rng.choice("-_").join(chosen)
+
+    name, between = part(), rng.choice("///__--=+")
+    while len(name) < 20:
+        name += between + part()
+    return name
+
+
+def identifiers(docs: DataFrame) -> DataFrame:
+    """Ordinary identifiers of a corpus as label-0 samples: long tokens that no fixed pattern
+    touches, and names put together from words, up to ``TEXT_SAMPLES`` of each for a text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for value in batch.column("text"):
+                text = value.as_py() or ""
+                rng, words = random.Random(zlib.crc32(text.encode())), WORD.findall(text)
+                tokens = sorted({m.group() for m in open_tokens(text, fixed_spans(text))})
+                out += rng.sample(tokens, min(TEXT_SAMPLES, len(tokens)))
+                out += [made_name(words, rng) for _ in range(TEXT_SAMPLES)]
+            yield pa.record_batch([pa.array(out, pa.string()), pa.array([0] * len(out), pa.int32())], names=["text", "label"])
+
+    return docs.select("text").mapInArrow(run, "text string, label int")
 
 
 def joined(spans: Column) -> Column:

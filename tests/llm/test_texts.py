@@ -2,7 +2,11 @@
 
 import itertools
 import os
+import socket
+import ssl
+import unittest
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +67,19 @@ def test_secrets_by_pattern_and_by_randomness(spark, odd_docs, no_docs):
     assert secrets.scan(no_docs, samples).count() == 0 and secrets.scan(odd_docs, samples).count() == odd_docs.count()
 
 
+def test_ordinary_names_are_no_secrets(spark, sf001):
+    ratio = secrets.fit_ratio([(r.text, r.label) for r in catalog.secret_samples(spark.read.parquet(f"{sf001}/documents.parquet")).collect()])
+    told = lambda tokens: sum(bool(secrets.find_spans(t, ratio)) for t in tokens) / len(tokens)
+    assert told(["wp-content/uploads/2019/05/photo", "src/main/java/org/apache/spark/sql", "2024-01-15-2024-02-20", "getUserAccountSettingsById"]) == 0
+    # Names that the samples don't hold: modules and their members in the standard library.
+    root = Path(os.__file__).parent
+    paths = [str(p.relative_to(root).with_suffix("")) for d in ("asyncio", "concurrent", "email", "importlib", "unittest", "xml") for p in (root / d).rglob("*.py")]
+    members = [f"{m.__name__}/{n}" for m in (os, unittest.TestCase, zlib, itertools, socket, ssl) for n in dir(m)]
+    names = [n for n in paths + members if secrets.TOKEN.fullmatch(n)]
+    assert len(names) > 200 and told(names) < 0.02
+    assert told(secrets.random_strings(500, seed=78)) > 0.98
+
+
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>Big &amp; small</h1><p>First <b>bold</b>
  part.<br><p>Ok.<div class="comments"><p>Nice post, thank you for it!</p></div></article><aside>More</aside><footer>&copy; us</footer></body></html>"""
