@@ -4,6 +4,9 @@ A page is a row of text blocks. A classifier gives each block a cost for calling
 for calling it boilerplate; neighbours in the page and in the tree of elements pay for being called
 differently. The cheapest labelling is a minimum cut, which a maximum flow finds, so a short line
 amid an article stays with it and a long advert amid adverts goes with them.
+
+What elements are called adds to the costs. A name that speaks of boilerplate counts less the more
+of the page's prose its element holds: one around the whole page tells of the layout, not the text.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose start ends an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "menu", "dialog"}
 CONTENT_TAGS = {"article", "main"}
+#: Elements that a head can hold; any other ends it.
+HEAD_TAGS = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
 #: Words in class, id and role that tell what an element is for.
 BOILERPLATE_NAMES = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
@@ -39,28 +44,37 @@ BOILERPLATE_NAMES = re.compile(
 SPACES = re.compile(r"\s+")
 #: Price of a different label for neighbours in the page, and for those of the same parent besides.
 NEXT_COST, SIBLING_COST = 0.6, 1.2
+#: Price of a label against what the block's elements are called, and against the classifier.
+ROLE_COST, LOOK_COST = 3.0, 2.0
+#: Characters without links from which a block is prose, and prose that a boilerplate name outweighs by itself.
+PROSE, LITTLE_PROSE = 60, 100
 
 
 @dataclass
 class Block:
     path: tuple[int, ...]
-    role: int
+    claim: int
+    role: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks; ``role`` is 1 in content elements, -1 in boilerplate, else 0."""
+    """Splits a page into blocks. ``claims`` has the elements that say what they are for, each
+    with the claim around it; claim 0 is the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.claims: list[tuple[str, int]] = [("", 0)]
         self.made, self.hidden, self.links = 0, 0, 0
         self.blocks: list[Block] = []
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close(next((at for at, (name, _, _) in enumerate(self.open) if name == "head"), len(self.open)))
         if tag == "a":
             self.links += 1
         if tag in INLINE:
@@ -71,15 +85,17 @@ class _Blocks(HTMLParser):
         ended = CLOSES.get(tag, set()) | {"p"}
         if self.open[-1][0] in ended:
             self._close(len(self.open) - 1)
-        role = self.open[-1][2]
+        claim = self.open[-1][2]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         shown = not any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs)
-        if tag in BOILERPLATE_TAGS and not (tag == "header" and role > 0) or names and BOILERPLATE_NAMES.search(names):
-            role = -1
-        elif tag in CONTENT_TAGS and role == 0:
-            role = 1
+        if tag in CONTENT_TAGS:
+            claim = self._claimed(tag, claim)
+        if tag in BOILERPLATE_TAGS and not (tag == "header" and self.claims[claim][0] in CONTENT_TAGS):
+            claim = self._claimed("boilerplate", claim)
+        elif tag == "form" or names and BOILERPLATE_NAMES.search(names):
+            claim = self._claimed("named", claim)
         self.made += 1
-        self.open.append((tag if shown else "template", self.made, role))
+        self.open.append((tag if shown else "template", self.made, claim))
         self.hidden += self.open[-1][0] in INVISIBLE
 
     def handle_endtag(self, tag: str) -> None:
@@ -93,6 +109,10 @@ class _Blocks(HTMLParser):
                 self._close(at)
                 break
 
+    def _claimed(self, kind: str, around: int) -> int:
+        self.claims.append((kind, around))
+        return len(self.claims) - 1
+
     def _close(self, at: int) -> None:
         self.hidden -= sum(tag in INVISIBLE for tag, _, _ in self.open[at:])
         del self.open[at:]
@@ -107,13 +127,45 @@ class _Blocks(HTMLParser):
         self.blocks[-1].linked += len(data) if self.links else 0
 
 
+def claimed_roles(claims: list[tuple[str, int]], blocks: list[Block]) -> list[float]:
+    """What each claim makes of its blocks, from -1 for boilerplate to 1 for content."""
+    # Prose of each claim and, for boilerplate, of what lies around it but in no other boilerplate.
+    own = [0] * len(claims)
+    for block in blocks:
+        plain = len(block.text) - block.linked
+        own[block.claim] += plain if plain >= PROSE else 0
+    free, inside = own[:], own[:]
+    for at in range(len(claims) - 1, 0, -1):
+        kind, around = claims[at]
+        inside[around] += inside[at]
+        free[around] += free[at] if kind in CONTENT_TAGS else 0
+    outside, roles = [0] * len(claims), [0.0] * len(claims)
+    for at, (kind, around) in enumerate(claims[1:], 1):
+        if kind == "main":
+            roles[at] = 1.0
+        elif kind == "article":
+            roles[at] = 1.0 + min(0.0, roles[around])
+        outside[at] = outside[around] + (free[around] - free[at] if kind in CONTENT_TAGS else free[around])
+        if kind == "boilerplate":
+            roles[at] = -1.0
+        elif kind == "named":
+            # With a tenth of the prose elsewhere, the page has a main text without this element.
+            belief = min(1.0, max(LITTLE_PROSE / max(inside[at], 1), 10 * outside[at] / max(outside[at] + inside[at], 1)))
+            roles[at] = (1 - belief) * roles[around] - belief
+    return roles
+
+
 def page_blocks(html: str) -> list[Block]:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     for block in parser.blocks:
         block.text = SPACES.sub(" ", "".join(block.parts)).strip()
-    return [b for b in parser.blocks if b.text]
+    blocks = [b for b in parser.blocks if b.text]
+    roles = claimed_roles(parser.claims, blocks)
+    for block in blocks:
+        block.role = roles[block.claim]
+    return blocks
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -146,7 +198,7 @@ def learn(pages: DataFrame) -> np.ndarray:
         for batch in batches:
             for html in batch.column("html"):
                 blocks = page_blocks(html.as_py() or "")
-                x, y = block_features(blocks), np.array([b.role for b in blocks], float)
+                x, y = block_features(blocks), np.array([np.sign(b.role) * (abs(b.role) > 0.5) for b in blocks])
                 gram, target = gram + x[y != 0].T @ x[y != 0], target + x[y != 0].T @ y[y != 0]
         yield pa.record_batch([pa.array([np.append(gram.ravel(), target)], pa.list_(pa.float64()))], names=["sums"])
 
@@ -198,7 +250,7 @@ def main_text(html: str, weights: np.ndarray) -> str:
     blocks = page_blocks(html)
     if not blocks:
         return ""
-    gains = 2 * np.clip(block_features(blocks) @ weights, -1, 1) + np.array([6.0 * b.role for b in blocks])
+    gains = LOOK_COST * np.clip(block_features(blocks) @ weights, -1, 1) + np.array([ROLE_COST * b.role for b in blocks])
     if (gains > 0).all():
         return " ".join(b.text for b in blocks)
     edges: dict[tuple[int, int], float] = {}

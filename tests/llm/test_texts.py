@@ -91,6 +91,24 @@ def test_page_text_is_the_article(spark):
     assert got == [(0, "Big & small First bold part. Ok.")] * 2 + [(1, ""), (2, ""), (3, "")]
 
 
+def test_names_around_the_page_leave_its_text(spark, sf001):
+    weights = html.learn(spark.read.parquet(f"{sf001}/pages.parquet"))
+    prose = [f"Paragraph {i} tells at some length, and in whole sentences, what happened on the river that day." for i in range(6)]
+    text = "".join(f"<p>{p}</p>" for p in prose)
+    menu, comments = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul>', f'<div class="comments">{"<p>I was there too, and it was nothing like what is told here, believe me.</p>" * 9}</div>'
+    for body in (f"<div>{text}</div>", f"<article>{text}</article>", f"<main>{text}</main>", f"<div>{text}</div>{comments}", f"<article>{text}{comments}</article>"):
+        for page in (
+            f"<body class='right-sidebar'>{menu}{body}</body>",
+            f"<body><form id='aspnetForm'>{menu}{body}</form></body>",
+            f"<body><div id='nav-page'>{menu}{body}</div><footer>All rights reserved.</footer></body>",
+            f"<body class='has-banner'><form>{menu}<div class='with sidebar'>{body}</div></form></body>",
+            f"<html><head><title>River</title><body>{menu}{body}</body></html>",
+            f"<head><title>River</title>{menu}{body}",
+        ):
+            assert html.main_text(page, weights) == " ".join(prose), page
+    assert html.main_text("<body><div class='cookie-notice'>We use cookies.</div></body>", weights) == ""
+
+
 def test_cut_is_minimal():
     rng = np.random.default_rng(2)
     for _ in range(30):
