@@ -92,8 +92,10 @@ def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
 
 def file_licenses(files: DataFrame) -> DataFrame:
     """The licence of each file of a source tree (``path``, ``text``), its own or inherited."""
-    templates = files.sparkSession.createDataFrame(list(licenses.NOTICES.items()), "license_id string, text string")
-    return licenses.scan_licenses(files, templates)
+    short = [(f"{name}/header", text) for name, text in licenses.HEADERS.items() if name.startswith("CC-")]
+    templates = files.sparkSession.createDataFrame([*licenses.NOTICES.items(), *short], "license_id string, text string")
+    texts = files.sparkSession.createDataFrame(licenses.license_texts(), "license_id string, text string")
+    return licenses.scan_licenses(files, templates, texts)
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Tell which licence each file of a source tree is under.
 
-A file's own notice is compared with licence templates by the cosine of sparse TF-IDF vectors.
+Whole licence files and comments are compared with licence texts and standard headers by the cosine
+of sparse TF-IDF vectors; where none matches, single sentences are compared with short notices.
 Files without one inherit the licence of the nearest directory above them that holds a licence
 file. Built-in functions and joins do all of it.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,53 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} General Public License as published by the Free"
+    " Software Foundation, either version {1} of the License, or (at your option) any later version. This program is distributed in the hope that it will be"
+    " useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} General"
+    " Public License for more details. You should have received a copy of the GNU {0} General Public License along with this program. If not, see"
+    " <https://www.gnu.org/licenses/>."
+)
+#: Standard headers of source files.
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain'
+    " a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under"
+    ' the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific'
+    " language governing permissions and limitations under the License.",
+    "GPL-2.0": _GNU.format("", "2"),
+    "GPL-3.0": _GNU.format("", "3"),
+    "LGPL-2.1": _GNU.format("Lesser", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser", "3"),
+    "AGPL-3.0": _GNU.format("Affero", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You"
+    " can obtain one at https://mozilla.org/MPL/2.0/.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+}
+#: What the Affero licence has besides the words of GPL-3.0.
+_REMOTE = (
+    " Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this License, if you modify the Program, your"
+    " modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding"
+    " Source of your version by providing access to the Corresponding Source from a network server at no charge."
+)
 #: A line with one of these words can be part of a notice.
 TELLING = r"(?i)licen[cs]e|copyright|redistribut|permission is hereby"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 LEAST_COSINE = 0.6
+#: The same for whole texts, which share their common words with any legal text.
+LEAST_TEXT_COSINE = 0.8
+#: Who holds the rights since when is no part of a licence.
+HOLDER_LINE = r"(?im)^\W*copyright\s+(\(c\)|©|[0-9]{4}).*$"
+COMMENT_LINE = r"^\s*(#|//|--|;|%|dnl\b)"
+ENCLOSED_COMMENT = r"(?s)(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?'''|\(\*.*?\*\))"
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """Texts and standard headers, named by SPDX identifier, ``/`` and what they are."""
+    texts = {p.stem: p.read_text() for p in (Path(__file__).parent / "license_texts").glob("*.txt")}
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC").replace("the GNU General", "the GNU Affero General") + _REMOTE
+    return [(f"{name}/text", text) for name, text in sorted(texts.items())] + [(f"{name}/header", text) for name, text in HEADERS.items()]
 
 
 def _tokens(text: Column) -> Column:
@@ -35,42 +81,62 @@ def _tokens(text: Column) -> Column:
 
 
 def match_notices(notices: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """``notice``, ``license_id`` and ``similarity`` of each distinct text of ``notices`` that
-    matches a template (``license_id``, ``text``); ties go to the first id."""
+    """``digest``, ``license_id`` and ``similarity`` of each distinct text of ``notices``
+    (``digest``, ``notice``) that matches a template (``license_id``, ``text``); ties go to the
+    first id."""
     frequencies = lambda df, key, text: df.select(key, F.explode(_tokens(F.col(text))).alias("token")).groupBy(key, "token").agg(F.count("*").alias("tf"))
     known = frequencies(templates, "license_id", "text")
     total = templates.agg(F.countDistinct("license_id").alias("total"))
     idf = known.groupBy("token").agg(F.count("*").alias("df")).join(F.broadcast(total)).select("token", (F.log((1 + F.col("total")) / F.col("df")) + 0.1).alias("idf"))
     weigh = lambda df: df.join(idf, "token", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    ours, theirs = weigh(frequencies(notices.select("notice").distinct(), "notice", "notice")), weigh(known)
+    ours, theirs = weigh(frequencies(notices.select("digest", "notice").dropDuplicates(["digest"]), "digest", "notice")), weigh(known)
     length = lambda df, key, name: df.groupBy(key).agg(F.sqrt(F.sum(F.col("w") ** 2)).alias(name))
-    dot = ours.join(theirs.select("license_id", "token", F.col("w").alias("v")), "token").groupBy("notice", "license_id").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dot.join(length(ours, "notice", "a"), "notice").join(length(theirs, "license_id", "b"), "license_id")
+    dot = ours.join(theirs.select("license_id", "token", F.col("w").alias("v")), "token").groupBy("digest", "license_id").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    scored = dot.join(length(ours, "digest", "a"), "digest").join(length(theirs, "license_id", "b"), "license_id")
     scored = scored.withColumn("similarity", F.round(F.col("dot") / (F.col("a") * F.col("b")), 9)).where(F.col("similarity") >= least)
-    best = scored.groupBy("notice").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license_id")).alias("m"))
-    return best.select("notice", "m.license_id", (-F.col("m.s")).alias("similarity"))
+    best = scored.groupBy("digest").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license_id")).alias("m"))
+    return best.select("digest", "m.license_id", (-F.col("m.s")).alias("similarity"))
+
 
+def comments(text: Column) -> Column:
+    """Whole comments of a source file: enclosed ones, and runs of comment lines."""
+    enclosed = F.regexp_extract_all(text, F.lit(ENCLOSED_COMMENT), 1)
+    lines = F.transform(F.split(text, r"\r\n|\r|\n"), lambda line: F.when(line.rlike(COMMENT_LINE), F.regexp_replace(line, COMMENT_LINE, " ")).otherwise("\0"))
+    return F.concat(enclosed, F.split(F.array_join(lines, "\n"), "\0"))
 
-def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
+
+def scan_licenses(files: DataFrame, templates: DataFrame, texts: DataFrame) -> DataFrame:
     """The licence of each file: ``path``, ``license_id``, ``similarity``, ``origin``, ``from_path``.
 
     ``files`` has ``path``, with ``/`` between names, and ``text``; other columns are ignored.
-    Every line of the whole text that can be part of a notice is compared by itself, and the best
-    match counts. ``origin`` is ``own`` for a file's own notice, ``inherited`` for one from the
+    Licence files as a whole and every comment are compared with ``texts``. In files where none matches, every sentence that can be part of a
+    notice is compared with ``templates``. The best match counts. Several texts of one licence differ
+    in what follows a ``/`` in their ``license_id``. ``origin`` is ``own`` for a file's own notice, ``inherited`` for one from the
     nearest licence file above it, which ``from_path`` names, and null without either. Null and
     empty texts have no notice of their own; a null path inherits nothing. Repeated rows of one
     path count once, and no rows give no rows.
     """
+    digested = lambda df: df.withColumn("digest", F.sha2("notice", 256))
+    names = F.split("path", "/")
+    telling = files.where(F.col("text").rlike(TELLING))
+    is_license = F.coalesce(F.element_at(names, -1).rlike(LICENCE_FILE), F.lit(False))
+    wholes = F.when(is_license, F.array("text")).otherwise(F.filter(comments(F.col("text")), lambda c: c.rlike(TELLING)))
+    # Lines may break within a name such as Attribution-NonCommercial.
+    unbroken = F.regexp_replace(F.regexp_replace("notice", HOLDER_LINE, ""), r"(?<=\w)-[ \t]*\r?\n[\s*#/]*(?=\w)", "-")
+    blocks = digested(telling.select("path", F.explode(wholes).alias("notice")).withColumn("notice", unbroken))
+    by_text = blocks.select("path", "digest").join(match_notices(blocks, texts, LEAST_TEXT_COSINE), "digest")
+
     lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(TELLING))
-    told = files.where(F.col("text").rlike(TELLING)).select("path", F.explode(lines).alias("line"))
+    told = telling.select("path", F.explode(lines).alias("line"))
     # A notice may share its line with other text: its sentence is what counts.
     sentences = F.filter(F.split("line", r"(?<=[.;!?])\s+(?=[A-Z])"), lambda s: s.rlike(TELLING))
-    notices = told.select("path", F.explode(sentences).alias("notice"))
-    matched = notices.join(match_notices(notices, templates), "notice")
-    own = matched.groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license_id")).alias("m"))
+    notices = digested(told.select("path", F.explode(sentences).alias("notice")))
+    by_notice = notices.select("path", "digest").join(match_notices(notices, templates), "digest")
+    matched = by_text.withColumn("step", F.lit(0)).unionByName(by_notice.withColumn("step", F.lit(1)))
+    matched = matched.withColumn("license_id", F.substring_index("license_id", "/", 1))
+    own = matched.groupBy("path").agg(F.min(F.struct("step", (-F.col("similarity")).alias("s"), "license_id")).alias("m"))
     own = own.select("path", "m.license_id", (-F.col("m.s")).alias("similarity"))
 
-    names = F.split("path", "/")
     holders = own.where(F.element_at(names, -1).rlike(LICENCE_FILE)).select(
         F.array_join(F.slice(names, 1, F.size(names) - 1), "/").alias("folder"), F.col("path").alias("from_path"), "license_id", "similarity"
     )

@@ -4,6 +4,7 @@ import itertools
 import os
 import socket
 import ssl
+import textwrap
 import unittest
 import zlib
 from pathlib import Path
@@ -130,3 +131,24 @@ def test_licences_are_own_or_from_the_nearest_folder(spark):
     assert got["a/b/c/x.py"] == ("Apache-2.0", "inherited", "a/b/COPYING") and got["a/y.py"] == ("MIT", "inherited", "LICENSE")
     assert got["a/b/z.py"] == ("GPL-3.0", "own", "a/b/z.py") and got[None] == (None, None, None) and len(got) == 6
     assert set(licenses.NOTICES) >= {"MIT", "Apache-2.0"} and zlib.crc32(b"") == 0
+
+
+def test_whole_licence_texts_and_wrapped_headers(spark):
+    texts, files, expected = dict(licenses.license_texts()), [], {}
+    for name, text in texts.items():
+        spdx, kind = name.split("/")
+        if kind == "text":
+            files += [(f"{spdx}/LICENSE", f"Copyright (c) 2021 Some Authors\n\n{text}"), (f"{spdx}/src/a.py", "x = 1")]
+            expected |= {f"{spdx}/LICENSE": spdx, f"{spdx}/src/a.py": spdx}
+        for mark, (start, end) in {"#": ("", ""), " *": ("/*\n", "\n */")}.items():
+            if kind == "header" or spdx in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+                path = f"headers/{spdx}{len(mark)}.c"
+                wrapped = "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 70))
+                files.append((path, f"{start}{mark} Copyright 2021 Some Authors\n{mark}\n{wrapped}{end}\nint x;\n"))
+                expected[path] = spdx
+    files.append(("page.txt", "Some text.\nThis work is licensed under a Creative Commons Attribution 4.0 International License.\nMore."))
+    expected["page.txt"] = "CC-BY-4.0"
+    files.append(("other/LICENSE", "All rights reserved. No part of this program may be copied without the written permission of the copyright holder."))
+    expected["other/LICENSE"] = None
+    got = {r.path: r.license_id for r in catalog.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == expected
