@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oppscore.llm import exact_dedup, html, jaccard, licenses, neighbours, packing, pieces, quality, secrets, toxicity
+from oppscore.llm import best_fit, exact_dedup, html, jaccard, licenses, merkle, neighbours, packing, pieces, quality, secrets, toxicity
 from oppscore.sources.tables import read_table
 
 
@@ -58,6 +58,12 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def whole_document_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document lies in few sequences of 4096 tokens that cut only longer documents."""
+    pieces = best_fit.pack(read_table(spark, base, "documents"), tokenizer_definition(), length=4096, end_id=1)
+    return pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of each document, with the labelled examples that it resembles most."""
     docs = read_table(spark, base, "documents")
@@ -114,3 +120,18 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth vector."""
     vectors = read_table(spark, base, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Root digest of the documents, and whether each text as received (``received_text``) leads to it."""
+
+    def digest(text: str) -> Column:
+        return merkle.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)))
+
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest("received_text").alias("received"))
+    proven = merkle.manifest(leaves, leaf="leaf", group="source", order="doc_id")
+    proven = proven.withColumn("folded_root", merkle.folded_root(F.col("received"), F.col("proof")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
