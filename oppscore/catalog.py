@@ -262,6 +262,12 @@ def topk_growth(spark: SparkSession, base: str) -> DataFrame:
     return _repo_metrics(spark, base).select("subfield_id", "mean_2024", "mean_2025", "star_growth")
 
 
+def star_growth_same_repos(
+    spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF, days: int = 180
+) -> DataFrame:
+    return metrics.same_repository_growth(_t(spark, base, "repositories"), _targets(spark, base), as_of, days)
+
+
 def market_signals(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF) -> DataFrame:
     return metrics.market_metrics(
         _t(spark, base, "questions"), _t(spark, base, "repositories"), _targets(spark, base), as_of

@@ -7,7 +7,7 @@ not one task holding all its fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,13 @@ def repository_stars(repos: DataFrame) -> DataFrame:
         ).alias("stars"),
         F.max("snapshot_at").alias("snapshot_at"),
     )
+
+
+def values_at(df: DataFrame, key: str, time: str, value: str, instants: dict[str, Column]) -> DataFrame:
+    """As-of values: per ``key`` its latest non-null ``value`` before each instant, named as given.
+
+    The largest value of those observed at the same time; null where there is none yet. All instants
+    come from one aggregate, so no observation is joined with the instants.
+    """
+    seen = {name: F.when((F.col(time) < at) & F.col(value).isNotNull(), F.struct(time, value)) for name, at in instants.items()}
+    return df.groupBy(key).agg(*[F.max(latest)[value].alias(name) for name, latest in seen.items()])

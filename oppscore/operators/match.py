@@ -10,13 +10,14 @@ Two plans compute the same pairs:
 * **Gram index** (long target lists): a substring of the text contains every ``GRAM``-character
   piece of the phrase, so each target is given one key, the rarest such piece among its phrases,
   and each fact row is exploded into the distinct pieces of its text and equi-joined to the keys.
+  A phrase (or, for word matching, a word) of fewer characters is a piece by itself; texts are
+  exploded into pieces of one to three characters only where some key has that length.
   Only rows holding a target's key become candidates, and every candidate is then tested with the
   exact predicate, so the result equals the nested loop's while the work grows with the text, not
   with facts x targets. Piece frequencies come from a bounded sample of the facts and only choose
   the keys; every row is still probed. The key table is broadcast while its row count is within
   ``MAX_BROADCAST_KEYS``; beyond that, candidates are found by a shuffle join on the piece and the
-  rows are joined back by a hash of their columns. Targets with a phrase (or, for word matching, a
-  term) shorter than ``GRAM`` characters have no key and go through the nested loop. A stream has
+  rows are joined back by a hash of their columns. A stream has
   no fact sample, so there each target takes the piece shared by the fewest targets; the exact
   test keeps the result the same whatever keys are chosen.
 
@@ -100,9 +101,24 @@ def grams(c: Column, q: int = GRAM) -> Column:
     return F.array_distinct(F.regexp_extract_all(c, F.lit(f"(?s)(?=(.{{{q}}}))"), 1))
 
 
-def _word_grams(term: Column) -> Column:
-    """Pieces of every word of ``term`` (words shorter than a piece contribute none)."""
-    return F.array_distinct(F.flatten(F.transform(F.split(term, WS_RUN), lambda w: grams(w))))
+def _pieces(term: Column) -> Column:
+    """What any text with ``term`` in it can be found by: its pieces, or the whole of a shorter term."""
+    return F.when(F.char_length(term) < GRAM, F.array(term)).otherwise(grams(term))
+
+
+def _word_pieces(term: Column) -> Column:
+    """Pieces of every word of ``term``."""
+    return F.array_distinct(F.flatten(F.transform(F.split(term, WS_RUN), _pieces)))
+
+
+def _text_pieces(text: Column, lengths: list[int]) -> Column:
+    """Distinct pieces of ``text`` of each of the lengths that keys have."""
+    return F.concat(*[grams(text, q) for q in lengths]) if lengths else F.array().cast("array<string>")
+
+
+def _lengths(pieces: DataFrame) -> list[int]:
+    """The lengths of the pieces in column ``gram``, ``GRAM`` at most."""
+    return sorted(row[0] for row in pieces.select(F.char_length("gram")).distinct().collect())
 
 
 def _units(targets: DataFrame, mode: str) -> DataFrame:
@@ -113,11 +129,11 @@ def _units(targets: DataFrame, mode: str) -> DataFrame:
     """
     core, secondary = F.col("core"), F.col("secondary")
     if mode == "and":
-        alts = [F.array_union(grams(core), grams(secondary))]
+        alts = [F.array_union(_pieces(core), _pieces(secondary))]
     elif mode == "or":
-        alts = [grams(core), grams(secondary)]
+        alts = [_pieces(core), _pieces(secondary)]
     elif mode == "or_words":
-        alts = [_word_grams(core), _word_grams(secondary)]
+        alts = [_word_pieces(core), _word_pieces(secondary)]
     else:
         raise ValueError(f"mode must be one of {MODES}")
     units = F.array(*[F.struct(F.lit(i).alias("unit"), g.alias("grams")) for i, g in enumerate(alts)])
@@ -131,29 +147,22 @@ def _stats_sample(facts: DataFrame) -> DataFrame:
     return facts if fraction >= 1.0 else facts.sample(fraction=fraction, seed=11)
 
 
-def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
-    """(keys, unkeyed): one key piece per unit of every keyed target, and the targets without keys.
+def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> DataFrame:
+    """One key piece per unit of every target, the rarest in the facts.
 
-    keys: gram, subfield_id, core, secondary, prior (the key of the target's first unit when this
+    Columns: gram, subfield_id, core, secondary, prior (the key of the target's first unit when this
     row is for the second unit under another key; a row holding ``prior`` was already paired).
     """
-    units = materialize(_units(targets, mode))
-    keyed_ids = units.groupBy("subfield_id").agg(F.min(F.size("grams")).alias("_m")).where("_m > 0")
-    unkeyed = targets.join(keyed_ids, "subfield_id", "left_anti")
-    cand = units.join(keyed_ids.select("subfield_id"), "subfield_id").select(
-        "subfield_id", "unit", F.explode("grams").alias("gram")
-    )
+    cand = materialize(_units(targets, mode).select("subfield_id", "unit", F.explode("grams").alias("gram")))
     if facts.isStreaming:
         freq = cand.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     else:
         needed = cand.select("gram").distinct()
-        seen = _stats_sample(facts).select(F.explode(grams(text)).alias("gram"))
+        seen = _stats_sample(facts).select(F.explode(_text_pieces(text, _lengths(cand))).alias("gram"))
         freq = seen.join(needed, "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
-    chosen = (
-        cand.join(freq, "gram", "left")
-        .groupBy("subfield_id", "unit")
-        .agg(F.min_by("gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("gram"))).alias("gram"))
-    )
+    # Of equally rare pieces the longer one is the safer guess for facts outside the sample.
+    order = F.struct(F.coalesce("_n", F.lit(0)), -F.char_length("gram"), F.col("gram"))
+    chosen = cand.join(freq, "gram", "left").groupBy("subfield_id", "unit").agg(F.min_by("gram", order).alias("gram"))
     first = chosen.where("unit = 0").select("subfield_id", F.col("gram").alias("_g0"))
     keys = (
         chosen.join(first, "subfield_id", "left")
@@ -161,7 +170,7 @@ def _keys(facts: DataFrame, text: Column, targets: DataFrame, mode: str) -> tupl
         .select("gram", "subfield_id", F.when(F.col("unit") > 0, F.col("_g0")).alias("prior"))
         .join(targets, "subfield_id")
     )
-    return materialize(keys), unkeyed
+    return materialize(keys)
 
 
 def _nested_loop(narrow: DataFrame, targets: DataFrame, exact: Column) -> DataFrame:
@@ -187,16 +196,16 @@ def _target_chunks(targets: DataFrame) -> list[DataFrame]:
 
 def _gram_index(narrow: DataFrame, keys: DataFrame, exact: Column, keep: list[str]) -> DataFrame:
     """Pairs through the key pieces: candidates by equi-join, then the exact predicate."""
-    small = keys.count() <= MAX_BROADCAST_KEYS
+    small, pieces = keys.count() <= MAX_BROADCAST_KEYS, _text_pieces(F.col("_text"), _lengths(keys))
     if small or narrow.isStreaming:
         # Each row meets a target once: a second-unit key is skipped when the row holds the first.
-        probe = narrow.select("*", F.explode(grams(F.col("_text"))).alias("gram"))
+        probe = narrow.select("*", F.explode(pieces).alias("gram"))
         once = F.col("prior").isNull() | ~F.contains(F.col("_text"), F.col("prior"))
         side = F.broadcast(keys) if small else keys
         return probe.join(side, "gram").where(exact & once).drop("gram", "prior")
     rows = narrow.withColumn("_row", F.xxhash64(*[F.col(c) for c in keep], F.col("_text")))
     cands = (
-        rows.select("_row", F.explode(grams(F.col("_text"))).alias("gram"))
+        rows.select("_row", F.explode(pieces).alias("gram"))
         .join(keys.select("gram", "subfield_id"), "gram")
         .select("_row", "subfield_id")
         .distinct()
@@ -236,10 +245,7 @@ def match_pairs(
     if targets.count() <= NESTED_LOOP_MAX_TARGETS:
         joined = _nested_loop(narrow, targets, exact)
     else:
-        keys, unkeyed = _keys(facts, text, targets, mode)
-        joined = _gram_index(narrow, keys, exact, keep)
-        if not unkeyed.isEmpty():
-            joined = joined.unionByName(_nested_loop(narrow, unkeyed, exact))
+        joined = _gram_index(narrow, _keys(facts, text, targets, mode), exact, keep)
     cols = [F.col("subfield_id"), *[F.col(k) for k in keep]]
     if relevance:
         cols.append(

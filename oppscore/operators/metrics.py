@@ -20,7 +20,7 @@ from oppscore.functions.numeric import growth, round_half_up
 from oppscore.functions.text import cites_academic, classify_applicant, first_applicant, strip_ws
 from oppscore.functions.time import days_before, in_range, in_years, ts_literal
 from oppscore.operators import match
-from oppscore.operators.current import repository_stars
+from oppscore.operators.current import repository_stars, values_at
 from oppscore.operators.rank import top_k
 from oppscore.session import materialize
 
@@ -296,17 +296,37 @@ def repo_metrics(matched: DataFrame, targets: DataFrame, year: int = LAST_YEAR)
     counts = matched.groupBy("subfield_id").agg(F.count_if(repo_window(year)).alias("repo_count"))
     yearly = matched.where(in_years("created", year - 1, year)).withColumn("year", F.year("created"))
     top = top_k(yearly, ["subfield_id", "year"], [F.desc("stars"), F.asc("repo_id")], TOP_K)
-    means = top.groupBy("subfield_id").agg(
-        F.avg(F.when(F.col("year") == year - 1, F.col("stars").cast("double"))).alias(before),
-        F.avg(F.when(F.col("year") == year, F.col("stars").cast("double"))).alias(last),
+    of = {before: F.when(F.col("year") == year - 1, F.col("stars")), last: F.when(F.col("year") == year, F.col("stars"))}
+    sums = top.groupBy("subfield_id").agg(
+        *[F.sum(stars).alias(f"_sum_{name}") for name, stars in of.items()],
+        *[F.count(stars).alias(f"_n_{name}") for name, stars in of.items()],
     )
-    out = _per_target(targets, counts.join(means, "subfield_id", "full"), {})
-    return out.select(
-        "subfield_id",
-        F.coalesce("repo_count", _bigint0()).alias("repo_count"),
-        F.coalesce(before, F.lit(0.0)).alias(before),
-        F.coalesce(last, F.lit(0.0)).alias(last),
-    ).withColumn("star_growth", growth(before, last))
+    out = _per_target(targets, counts.join(sums, "subfield_id", "full"), {})
+    out = out.fillna(0, [c for c in out.columns if c != "subfield_id"])
+    n = {name: F.greatest(F.col(f"_n_{name}"), F.lit(1)) for name in of}
+    # Both means times both numbers are whole, so growth is rounded from one exact division.
+    star_growth = growth(F.col(f"_sum_{before}") * n[last], F.col(f"_sum_{last}") * n[before])
+    means = [(F.col(f"_sum_{name}") / n[name]).alias(name) for name in of]
+    return out.select("subfield_id", "repo_count", *means, star_growth.alias("star_growth"))
+
+
+def same_repository_growth(
+    repos: DataFrame, targets: DataFrame, as_of: str | Column = DEFAULT_AS_OF, days: int = 180
+) -> DataFrame:
+    """Star growth of the repositories that had stars both ``days`` before ``as_of`` and then.
+
+    New repositories thus don't pass for rising interest. Columns: subfield_id, n_repos, their
+    stars_before and stars_now in all, and star_growth between the two sums; zeros when no matched
+    repository had stars at both times.
+    """
+    now = _as_of(as_of)
+    stars = values_at(repos, "repo_id", "snapshot_at", "stars", {"before": days_before(now, days), "now": now})
+    known = stars.where(F.col("before").isNotNull() & F.col("now").isNotNull())
+    sums = match.match_repositories(repos, targets).join(known, "repo_id").groupBy("subfield_id").agg(
+        F.count(F.lit(1)).alias("n_repos"), F.sum("before").alias("stars_before"), F.sum("now").alias("stars_now")
+    )
+    out = _per_target(targets, sums, {"n_repos": 0, "stars_before": 0, "stars_now": 0})
+    return out.withColumn("star_growth", growth("stars_before", "stars_now"))
 
 
 def repository_metrics(repos: DataFrame, targets: DataFrame) -> DataFrame:

@@ -18,9 +18,12 @@ from oppscore.schemas import METRICS, PUBLIC_NAMES
 from oppscore.sources.signals import RAW_SIGNAL_SCHEMA
 
 # CSV options that keep text exactly: no trimming on write, quoted empty strings, multi-line
-# values allowed on read.
+# values allowed on read. Sheets hold no nulls, so none is read: an empty name stays one.
 CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READ = {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {
+    "header": "true", "multiLine": "true", "nullValue": "\0",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -150,4 +153,5 @@ def write_per_entity(rows: DataFrame, root: str) -> None:
 
 def read_per_entity(spark: SparkSession, root: str) -> DataFrame:
     sheet = spark.read.schema(_text_schema(["subfield", *METRICS], ["run_id", "slug"])).options(**CSV_READ).csv(root)
-    return sheet.select("run_id", "slug", "subfield", *[clean_numeric(m).alias(m) for m in METRICS])
+    # A folder can't be named by an empty slug; it is read as null, which no slug is.
+    return sheet.select("run_id", F.coalesce("slug", F.lit("")).alias("slug"), "subfield", *[clean_numeric(m).alias(m) for m in METRICS])

@@ -156,6 +156,19 @@ REPO_COUNT_3YR = _REPOS + "\nSELECT subfield_id, repo_count::BIGINT AS repo_coun
 TOPK_GROWTH = _REPOS + f"""
 SELECT subfield_id, mean_2024::DOUBLE AS mean_2024, mean_2025::DOUBLE AS mean_2025, {growth('mean_2024', 'mean_2025')} AS star_growth FROM rc"""
 
+STAR_GROWTH_SAME_REPOS = with_(VALID_TARGETS, REPO_MATCH) + f""",
+seen AS (
+  SELECT repo_id,
+         arg_max(stars, (snapshot_at, stars)) FILTER (WHERE snapshot_at < {_AS_OF} - INTERVAL 180 DAY) AS s0,
+         arg_max(stars, (snapshot_at, stars)) FILTER (WHERE snapshot_at < {_AS_OF}) AS s1
+  FROM repositories WHERE stars IS NOT NULL GROUP BY repo_id),
+sums AS (
+  SELECT vt.subfield_id, count(seen.repo_id) AS n_repos, coalesce(sum(s0), 0)::BIGINT AS stars_before,
+         coalesce(sum(s1), 0)::BIGINT AS stars_now
+  FROM vt LEFT JOIN rm USING (subfield_id) LEFT JOIN seen ON seen.repo_id = rm.repo_id AND s0 IS NOT NULL AND s1 IS NOT NULL
+  GROUP BY vt.subfield_id)
+SELECT *, {growth('stars_before', 'stars_now')} AS star_growth FROM sums"""
+
 GROWTH_GUARD = f"""
 WITH tq AS (
   SELECT DISTINCT lower({strip('t')}) AS tag, question_id, asked

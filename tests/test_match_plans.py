@@ -5,10 +5,10 @@ with short phrases (no key piece), non-ASCII text, hyphens, doubled and non-brea
 repeated rows and a phrase that appears twice in one row.
 """
 
+import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from oppscore.operators import match
 from oppscore.sources import targets as target_source
@@ -83,10 +83,26 @@ def test_tables_same_pairs(spark, monkeypatch, data_dir, tables, table, mode, co
     assert sum(expected.values()) > 0
 
 
-def test_index_plan_has_no_nested_loop(spark, monkeypatch, built):
+@pytest.mark.parametrize("mode", match.MODES)
+def test_index_plan_has_no_nested_loop(spark, monkeypatch, built, mode):
+    """Terms of two letters are among the targets, and not even they meet every row."""
     monkeypatch.setattr(match, "NESTED_LOOP_MAX_TARGETS", 0)
     facts, targets = built
-    keyed = targets.where(F.length("core") >= match.GRAM).where(F.length("secondary") >= match.GRAM)
-    df = match.match_pairs(facts, keyed, text=match.fact_text("title", "body"), mode="and", keep=["id"])
+    df = match.match_pairs(facts, targets, text=match.fact_text("title", "body"), mode=mode, keep=["id"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("mode", match.MODES)
+@pytest.mark.parametrize("plan", ["index", "shuffle"])
+def test_short_terms_same_pairs(spark, monkeypatch, mode, plan):
+    """Terms of one to five characters, alone and as words, with letters beyond one byte or unit."""
+    rng = random.Random(8)
+    letters = "abé😀 "
+    text = lambda n: "".join(rng.choices(letters, k=n))
+    facts = spark.createDataFrame([(i, text(i % 12), text(i % 7)) for i in range(120)], "id bigint, title string, body string")
+    terms = [(i, "n", text(1 + i % 5), text(1 + i // 5 % 5)) for i in range(75)]
+    subfields = spark.createDataFrame(terms, "subfield_id bigint, name string, core_term string, secondary_term string")
+    targets = target_source.valid_targets(subfields)
+    expected = _pairs(spark, monkeypatch, facts, targets, mode, ["id"], "loop")
+    assert _pairs(spark, monkeypatch, facts, targets, mode, ["id"], plan) == expected and expected
