@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oppscore.functions import numeric, text
 from oppscore.functions.time import parse_utc_text, run_id_of
-from oppscore.operators import current, match, merge, metrics, quality, score
+from oppscore.operators import current, match, merge, metrics, quality, relevance, score
 from oppscore.operators.rank import rank_within
 from oppscore.plans import collect as collect_plan
 from oppscore.plans import current_tables
@@ -144,6 +144,10 @@ def relevance_rank(spark: SparkSession, base: str) -> DataFrame:
     return ranked.select("subfield_id", "paper_id", "relevance", "rank")
 
 
+def bm25_rank(spark: SparkSession, base: str) -> DataFrame:
+    return relevance.bm25_rank(_t(spark, base, "papers"), _targets(spark, base))
+
+
 # ------------------------------------------------------------------ research area
 
 
@@ -250,6 +254,10 @@ def growth_half_year(spark: SparkSession, base: str, as_of: str = metrics.DEFAUL
     return _market_questions(spark, base, as_of).select("subfield_id", "previous", "recent", "so_growth")
 
 
+def need_trend(spark: SparkSession, base: str, first: str = "2024-01-01", last: str = "2026-01-01") -> DataFrame:
+    return metrics.need_trend(_t(spark, base, "questions"), _targets(spark, base), first, last)
+
+
 def _repo_metrics(spark: SparkSession, base: str) -> DataFrame:
     return metrics.repository_metrics(_t(spark, base, "repositories"), _targets(spark, base))
 

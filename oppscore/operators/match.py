@@ -228,13 +228,14 @@ def match_pairs(
     keep: list[str],
     relevance: bool = False,
     terms: bool = False,
+    counts: bool = False,
 ) -> DataFrame:
     """Every (target, fact row) whose text satisfies the mode; rows are not de-duplicated.
 
     ``targets`` holds subfield_id, core and secondary (trimmed, lower-cased, non-empty).
     ``keep`` are fact columns carried to the output. With ``relevance`` the number of
     non-overlapping occurrences of both phrases is added, with ``terms`` whether the text has each
-    term by itself (has_core, has_secondary).
+    term by itself (has_core, has_secondary), with ``counts`` how often (n_core, n_secondary).
     """
     narrow = facts.select(*keep, text.alias("_text"))
     # The target list is derived deterministically from a small table, so it is counted and
@@ -253,6 +254,8 @@ def match_pairs(
                 "relevance"
             )
         )
+    if counts:
+        cols += [occurrences(F.col("_text"), F.col(term)).alias(f"n_{term}") for term in ("core", "secondary")]
     if terms:
         cols += [_has_term(mode, term, longest).alias(f"has_{term}") for term in ("core", "secondary")]
     return joined.select(*cols)
@@ -270,6 +273,7 @@ def match_current(
     where: Column | None = None,
     relevance: bool = False,
     terms: bool = False,
+    counts: bool = False,
 ) -> DataFrame:
     """Matches of each fact's current version (greatest ``version``), one row per (target, key).
 
@@ -280,7 +284,7 @@ def match_current(
     latest = current_keys(facts, key, version)
     source = facts if where is None else facts.where(where)
     cols = list(dict.fromkeys([key, version, *keep]))
-    pairs = match_pairs(source, targets, text=text, mode=mode, keep=cols, relevance=relevance, terms=terms)
+    pairs = match_pairs(source, targets, text=text, mode=mode, keep=cols, relevance=relevance, terms=terms, counts=counts)
     # Join on the key alone (version as a residual test): the result stays hash-partitioned by
     # key, which already clusters (subfield_id, key) for the de-duplication of equal copies.
     current = pairs.join(

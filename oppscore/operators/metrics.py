@@ -269,6 +269,28 @@ def question_counts(matched: DataFrame, targets: DataFrame, as_of: str | Column
     return out.withColumn("so_growth", growth("previous", "recent"))
 
 
+def need_trend(questions: DataFrame, targets: DataFrame, first: str, last: str) -> DataFrame:
+    """so_vol and so_growth of each target at the start of every month from ``first`` to ``last``.
+
+    Questions are matched and counted by day once; the windows of all months are sums over ranges of
+    these days. Columns: subfield_id, as_of, so_vol, so_growth, as ``question_counts`` gives them.
+    """
+    day = lambda t: F.datediff(F.col(t).cast("date"), F.lit("1970-01-01").cast("date"))
+    instants = targets.select(
+        "subfield_id", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 day"))).alias("as_of")
+    ).where(F.dayofmonth("as_of") == 1)
+    window = in_range("asked", days_before(ts_literal(first), 365), ts_literal(last))
+    matched = match.match_questions(questions, targets, where=window)
+    asked = matched.groupBy("subfield_id", day("asked").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = asked.unionByName(instants.select("subfield_id", day("as_of").alias("day"), "as_of"), allowMissingColumns=True)
+    by_day = Window.partitionBy("subfield_id").orderBy("day")
+    before = lambda most, least: F.coalesce(F.sum("n").over(by_day.rangeBetween(-most, -least)), _bigint0())
+    sums = days.withColumns({"so_vol": before(365, 1), "_previous": before(360, 181), "_recent": before(180, 1)})
+    return sums.where("as_of is not null").select(
+        "subfield_id", F.col("as_of").cast("timestamp_ntz").alias("as_of"), "so_vol", growth("_previous", "_recent").alias("so_growth")
+    )
+
+
 def question_window(as_of: str | Column = DEFAULT_AS_OF) -> Column:
     """Asked in the 365 days before as_of: every question the market metrics look at."""
     t = _as_of(as_of)

@@ -18,15 +18,7 @@ from oppscore.sinks import files
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, path = files._fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    return sorted(map(int, files.partitions(spark, folder, "version"))) if files.exists(spark, folder) else []
 
 
 def latest_version(spark: SparkSession, folder: str) -> int | None:

@@ -1,13 +1,18 @@
 """Keeping the processed metric table current as fact rows arrive in batches.
 
-Each fact row is matched against the targets once, when its batch arrives. What the metrics need
-is kept in narrow stores, one folder per batch: the (target, fact) pairs with the few columns the
-metrics read, and every fact's (key, version) so the current version of each fact is known even
-when a newer fetch no longer matches. A batch then recomputes the metrics of the targets it
-touched only, from the stores, and commits the next version of the metric table in which the other
-targets' rows are carried over unchanged.
-
-Re-applying a batch rewrites its own store folders with the same rows and yields the same table;
+Each fact row is matched against the targets once, when its batch arrives. What the metrics need is
+kept in narrow stores, each cut into ``buckets`` folders by a hash:
+
+* by fact: every fetch or observation of a fact, and the targets it was ever matched with. For the
+  facts of a batch, late ones included, these buckets tell how each of them stands now.
+* by target: how each fact stands that a target ever found, as each batch left it. The latest of
+  these rows counts, whatever order batches came in.
+
+So a batch reads the buckets of its own facts, then those of the targets these facts concern, and
+recomputes the metrics of these targets only. The metric table is cut by target as well: a batch
+writes a new version of the buckets it changed.
+
+Re-applying a batch replaces its own store folders with the same rows and yields the same table;
 a batch recorded as applied is skipped. The record is written after the table version commits, so
 a stop in between repeats the (idempotent) batch instead of losing it.
 """
@@ -16,41 +21,83 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oppscore.operators import match, metrics
+from oppscore.operators.current import repository_stars
 from oppscore.plans.current_tables import _versions
 from oppscore.schemas import METRICS
+from oppscore.session import materialize
 from oppscore.sinks import files
 from oppscore.sources import targets as target_source
 
+_PAPER = "published timestamp_ntz, citation_count bigint, relevance bigint"
+_PATENT = "published timestamp_ntz, cited_by bigint, is_company boolean, cites_academic boolean"
+_STARS = "created timestamp_ntz, snapshot_at timestamp_ntz, stars bigint"
+
+#: Columns of each store. Those named by_fact are cut by the fact's id, the others by target.
+STORES = {
+    "paper_fetches_by_fact": "paper_id bigint, ingested_at timestamp_ntz",
+    "paper_pairs_by_fact": f"subfield_id bigint, paper_id bigint, ingested_at timestamp_ntz, {_PAPER}",
+    "papers": f"subfield_id bigint, paper_id bigint, latest timestamp_ntz, counts boolean, {_PAPER}",
+    "patent_fetches_by_fact": "patent_id bigint, ingested_at timestamp_ntz",
+    "patent_pairs_by_fact": f"subfield_id bigint, patent_id bigint, ingested_at timestamp_ntz, {_PATENT}",
+    "patents": f"subfield_id bigint, patent_id bigint, latest timestamp_ntz, counts boolean, {_PATENT}",
+    "questions": "subfield_id bigint, question_id bigint, asked timestamp_ntz",
+    "repo_observations_by_fact": f"repo_id bigint, {_STARS}",
+    "repo_pairs_by_fact": "subfield_id bigint, repo_id bigint",
+    "repos": f"subfield_id bigint, repo_id bigint, {_STARS}",
+}
+
 
-def _union(frames: list[DataFrame]) -> DataFrame | None:
-    frames = [f for f in frames if f is not None]
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
+def _columns(ddl: str) -> list[str]:
+    return [column.split()[0] for column in ddl.split(", ")]
 
 
 class IncrementalMetrics:
-    """The processed metric table (as ``metric_merge``) maintained batch by batch under ``root``."""
+    """The processed metric table (as ``metric_merge``) maintained batch by batch under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, subfields: DataFrame, as_of: str = metrics.DEFAULT_AS_OF):
+    ``buckets`` is fixed for a table. More of them make a small batch cheaper, but mean more files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, subfields: DataFrame, as_of: str = metrics.DEFAULT_AS_OF, buckets: int = 16
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
+        self.buckets = buckets
         self.targets = target_source.valid_targets(subfields)
 
     # -------------------------------------------------------------- stores
 
-    def _store(self, name: str) -> str:
-        return f"{self.root}/stores/{name}"
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(self.buckets)).cast("int")
+
+    def _key(self, store: str) -> str:
+        """The column whose hash cuts this store."""
+        names = _columns(STORES[store])
+        return next(c for c in names if c != "subfield_id") if store.endswith("by_fact") else "subfield_id"
 
-    def _write(self, name: str, batch_id: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self._store(name)}/batch={batch_id}")
+    def _write(self, store: str, batch_id: str, df: DataFrame) -> None:
+        rows = df.select(*_columns(STORES[store])).withColumn("bucket", self._bucket(self._key(store)))
+        # The hash of the row splits a bucket that holds much of the batch over several tasks.
+        spread = rows.repartition("bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(16)))
+        spread.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/stores/{store}/batch={batch_id}")
 
-    def _read(self, name: str) -> DataFrame | None:
-        path = self._store(name)
-        return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
+    def _keys(self, rows: DataFrame, key: str) -> tuple[DataFrame, list[int]]:
+        """The distinct keys of ``rows``, and the buckets that hold them: as many numbers as there are buckets, at most."""
+        keys = rows.select(key).distinct()
+        return keys, [row[0] for row in keys.select(self._bucket(key)).distinct().collect()]
+
+    def _read(self, store: str, keys: tuple[DataFrame, list[int]]) -> DataFrame:
+        """Stored rows with these ``_keys``, from the buckets that can hold them only."""
+        path = f"{self.root}/stores/{store}"
+        if not files.exists(self.spark, path):
+            return self.spark.createDataFrame([], STORES[store])
+        rows = self.spark.read.schema(f"{STORES[store]}, bucket int").parquet(path).where(F.col("bucket").isin(keys[1]))
+        return rows.select(*_columns(STORES[store])).join(keys[0], self._key(store), "left_semi")
 
     def is_applied(self, batch_id: str) -> bool:
         path = f"{self.root}/applied"
@@ -60,13 +107,23 @@ class IncrementalMetrics:
 
     # -------------------------------------------------------------- the table
 
+    def _newest(self) -> dict[int, str]:
+        """The folder of the newest committed version of each bucket that was ever changed."""
+        newest = {}
+        for version in _versions(self.spark, f"{self.root}/metrics"):
+            folder = f"{self.root}/metrics/version={version}"
+            if files.is_complete(self.spark, folder):
+                newest |= {bucket: f"{folder}/bucket={bucket}" for bucket in files.partitions(self.spark, folder, "bucket")}
+        return newest
+
     def table(self) -> DataFrame:
-        """The newest committed version of the metric table (all valid targets)."""
-        versions = [v for v in _versions(self.spark, f"{self.root}/metrics")
-                    if files.is_complete(self.spark, f"{self.root}/metrics/version={v}")]
-        if not versions:
-            return self._empty_table()
-        return self.spark.read.parquet(f"{self.root}/metrics/version={versions[-1]}")
+        """The metric table as the last committed batch left it (all valid targets)."""
+        folders, empty = self._newest(), self._empty_table()
+        if not folders:
+            return empty
+        # A changed bucket holds all of its targets; those of the others have no matches yet.
+        rows = self.spark.read.schema(empty.schema).parquet(*folders.values())
+        return rows.unionByName(empty.join(rows, "subfield_id", "left_anti"))
 
     def _empty_table(self) -> DataFrame:
         zeros = {m: F.lit(0.0) for m in METRICS}
@@ -86,105 +143,99 @@ class IncrementalMetrics:
         """Apply one batch of fact rows; False when the batch was applied before."""
         if self.is_applied(batch_id):
             return False
-        touched = []
+        changed = []
         if papers is not None:
             pairs = match.match_pairs(
                 papers, self.targets, text=match.paper_text(), mode="and",
                 keep=["paper_id", "ingested_at", "published", "citation_count"], relevance=True,
             )
-            self._write("paper_pairs", batch_id, pairs)
-            self._write("paper_keys", batch_id, papers.select("paper_id", "ingested_at"))
-            touched.append(self._touched("paper_pairs", "paper_id", papers))
+            changed.append(self._apply_fetches("paper", batch_id, papers, pairs))
         if patents is not None:
             pairs = match.match_pairs(
                 metrics.patent_flags(patents), self.targets, text=match.patent_text(), mode="and",
                 keep=["patent_id", "ingested_at", "published", "cited_by", "is_company", "cites_academic"],
             )
-            self._write("patent_pairs", batch_id, pairs)
-            self._write("patent_keys", batch_id, patents.select("patent_id", "ingested_at"))
-            touched.append(self._touched("patent_pairs", "patent_id", patents))
+            changed.append(self._apply_fetches("patent", batch_id, patents, pairs))
         if questions is not None:
-            pairs = match.match_pairs(
-                questions, self.targets, text=match.question_text(), mode="or_words",
-                keep=["question_id", "asked", "ingested_at"],
-            )
-            self._write("question_pairs", batch_id, pairs)
-            touched.append(self._touched("question_pairs", "question_id", questions))
+            # Copies of a question are equal, so nothing about a question ever changes.
+            self._write("questions", batch_id, match.match_questions(questions, self.targets))
+            changed.append(self._written("questions", batch_id))
         if repos is not None:
-            pairs = match.match_pairs(repos, self.targets, text=match.repository_text(), mode="or", keep=["repo_id"])
-            self._write("repo_pairs", batch_id, pairs)
-            self._write("repo_obs", batch_id, repos.select("repo_id", "created", "snapshot_at", "stars"))
-            touched.append(self._touched("repo_pairs", "repo_id", repos))
-        changed = _union(touched)
-        if changed is not None:
-            self._commit(changed.distinct())
+            changed.append(self._apply_observations(batch_id, repos))
+        if changed:
+            self._commit(reduce(DataFrame.unionByName, changed).distinct())
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
             f"{self.root}/applied"
         )
         return True
 
-    def _touched(self, store: str, key: str, rows: DataFrame) -> DataFrame:
-        """Targets with any stored pair of a fact present in the batch (new pairs included)."""
-        return self._read(store).join(rows.select(key).distinct(), key, "left_semi").select("subfield_id")
-
-    def _matched(self, targets: DataFrame):
-        def current(pairs_store: str, keys_store: str, key: str) -> DataFrame | None:
-            pairs = self._read(pairs_store)
-            if pairs is None:
-                return None
-            pairs = pairs.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
-            # Only facts that the changed targets found need their current version.
-            fetches = self._read(keys_store).join(pairs.select(key), key, "left_semi")
-            latest = fetches.groupBy(key).agg(F.max("ingested_at").alias("_current"))
-            joined = pairs.join(
-                latest.withColumnRenamed(key, "_k"),
-                (F.col(key) == F.col("_k")) & (F.col("ingested_at") >= F.col("_current")),
-            ).drop("_k", "_current")
-            return joined.dropDuplicates(["subfield_id", key])
-
-        papers = current("paper_pairs", "paper_keys", "paper_id")
-        patents = current("patent_pairs", "patent_keys", "patent_id")
-        questions = self._read("question_pairs")
-        if questions is not None:
-            questions = questions.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
-            questions = questions.dropDuplicates(["subfield_id", "question_id"])
-        repos = self._read("repo_pairs")
-        if repos is not None:
-            repos = (
-                repos.drop("batch").join(targets.select("subfield_id"), "subfield_id", "left_semi")
-                .dropDuplicates(["subfield_id", "repo_id"])
-            )
-            obs = self._read("repo_obs").drop("batch").join(repos.select("repo_id"), "repo_id", "left_semi")
-            stars = obs.groupBy("repo_id").agg(
-                F.max("created").alias("created"),
-                F.coalesce(F.max_by("stars", F.struct("snapshot_at", "stars")), F.lit(0).cast("bigint")).alias("stars"),
-            )
-            repos = repos.join(stars, "repo_id")
-        return papers, patents, questions, repos
+    def _written(self, store: str, batch_id: str) -> DataFrame:
+        """The targets that a batch concerns, from what it wrote to this store."""
+        path = f"{self.root}/stores/{store}/batch={batch_id}"
+        return self.spark.read.schema(STORES[store]).parquet(path).select("subfield_id").distinct()
+
+    def _apply_fetches(self, kind: str, batch_id: str, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Store how the papers or patents of a batch stand now, for every target that ever found them.
+
+        A fact counts for a target if the latest fetch of all matches it, be it in this batch or not.
+        """
+        key, fetches, found = f"{kind}_id", f"{kind}_fetches_by_fact", f"{kind}_pairs_by_fact"
+        self._write(fetches, batch_id, rows)
+        self._write(found, batch_id, pairs)
+        facts = self._keys(rows, key)
+        latest = self._read(fetches, facts).groupBy(key).agg(F.max("ingested_at").alias("latest"))
+        known = self._read(found, facts)
+        values = [c for c in known.columns if c not in ("subfield_id", key)]
+        last = known.groupBy("subfield_id", key).agg(F.max_by(F.struct(*values), "ingested_at").alias("last"))
+        stands = last.join(latest, key).select("subfield_id", key, "last.*", "latest").withColumn("counts", F.col("ingested_at") == F.col("latest"))
+        self._write(f"{kind}s", batch_id, stands)
+        return self._written(f"{kind}s", batch_id)
+
+    def _apply_observations(self, batch_id: str, repos: DataFrame) -> DataFrame:
+        """Store created time and latest stars of a batch's repositories, for every target that ever found them."""
+        self._write("repo_observations_by_fact", batch_id, repos)
+        pairs = match.match_repositories(repos, self.targets)
+        self._write("repo_pairs_by_fact", batch_id, pairs)
+        facts = self._keys(repos, "repo_id")
+        stands = repository_stars(self._read("repo_observations_by_fact", facts))
+        self._write("repos", batch_id, self._read("repo_pairs_by_fact", facts).distinct().join(stands, "repo_id"))
+        return self._written("repos", batch_id)
+
+    def _matched(self, targets: tuple[DataFrame, list[int]]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """The facts that count for these targets, as the metrics take them."""
+
+        def current(store: str, key: str) -> DataFrame:
+            rows = self._read(store, targets)
+            values = [c for c in rows.columns if c not in ("subfield_id", key)]
+            last = rows.groupBy("subfield_id", key).agg(F.max_by(F.struct(*values), "latest").alias("last"))
+            return last.select("subfield_id", key, "last.*").where("counts")
+
+        repos = self._read("repos", targets).groupBy("subfield_id", "repo_id").agg(
+            F.max("created").alias("created"), F.max_by("stars", F.struct("snapshot_at", "stars")).alias("stars")
+        )
+        questions = self._read("questions", targets).dropDuplicates(["subfield_id", "question_id"])
+        return current("papers", "paper_id"), current("patents", "patent_id"), questions, repos
 
-    def _recompute(self, targets: DataFrame) -> DataFrame:
-        papers, patents, questions, repos = self._matched(targets)
-        empty = self._empty_table().join(targets.select("subfield_id"), "subfield_id", "left_semi")
+    def _recompute(self, targets: DataFrame, keys: tuple[DataFrame, list[int]]) -> DataFrame:
+        papers, patents, questions, repos = self._matched(keys)
         out = targets.select("subfield_id", "name")
-        parts = {
-            "research": metrics.research_metrics_from(papers, targets) if papers is not None else None,
-            "patent": metrics.patent_metrics_from(patents, targets) if patents is not None else None,
-            "questions": metrics.question_counts(questions, targets, self.as_of) if questions is not None else None,
-            "repos": metrics.repo_metrics(repos, targets) if repos is not None else None,
-        }
-        for part in parts.values():
-            if part is not None:
-                out = out.join(part, "subfield_id", "left")
-        cols = []
-        for m in METRICS:
-            cols.append(F.col(m).cast("double").alias(m) if m in out.columns else F.col(f"_e_{m}").alias(m))
-        defaults = empty.select("subfield_id", *[F.col(m).alias(f"_e_{m}") for m in METRICS])
-        return out.join(defaults, "subfield_id").select("subfield_id", "name", *cols)
+        for area in (
+            metrics.research_metrics_from(materialize(papers), targets),
+            metrics.patent_metrics_from(materialize(patents), targets),
+            metrics.question_counts(questions, targets, self.as_of),
+            metrics.repo_metrics(materialize(repos), targets),
+        ):
+            out = out.join(area, "subfield_id", "left")
+        return out.select("subfield_id", "name", *[F.col(m).cast("double").alias(m) for m in METRICS])
 
     def _commit(self, changed: DataFrame) -> None:
-        targets = self.targets.join(changed, "subfield_id", "left_semi")
-        fresh = self._recompute(targets)
-        kept = self.table().join(changed, "subfield_id", "left_anti")
+        """Write the next version of the buckets that hold changed targets."""
+        targets = materialize(self.targets.join(changed, "subfield_id", "left_semi"))
+        keys = self._keys(targets, "subfield_id")
+        if not keys[1]:
+            return
+        same = self.table().where(self._bucket("subfield_id").isin(keys[1])).join(targets, "subfield_id", "left_anti")
         folder = f"{self.root}/metrics"
         version = max(_versions(self.spark, folder), default=0) + 1
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{folder}/version={version}")
+        rows = same.unionByName(self._recompute(targets, keys)).withColumn("bucket", self._bucket("subfield_id"))
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/version={version}")

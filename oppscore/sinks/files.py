@@ -42,6 +42,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of ``column`` that a table at ``folder``, cut by it, has folders for."""
+    fs, p = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 

@@ -169,6 +169,33 @@ sums AS (
   GROUP BY vt.subfield_id)
 SELECT *, {growth('stars_before', 'stars_now')} AS star_growth FROM sums"""
 
+BM25_RANK = with_(VALID_TARGETS, CURRENT_PAPERS) + """,
+corpus AS (
+  SELECT paper_id, txt, len(list_filter(regexp_split_to_array(txt, '[\\x09-\\x0D\\x20]+'), lambda w: w <> '')) AS words FROM cur_papers),
+whole AS (SELECT count(*) AS n, avg(words) AS mean FROM corpus),
+phrases AS (
+  SELECT subfield_id, 'core' AS term, core AS phrase FROM vt UNION ALL SELECT subfield_id, 'secondary', secondary FROM vt),
+held AS (
+  SELECT p.subfield_id, p.term, c.paper_id, c.words, (length(c.txt) - length(replace(c.txt, p.phrase, ''))) // length(p.phrase) AS f,
+         count(*) OVER (PARTITION BY p.subfield_id, p.term) AS n
+  FROM phrases p JOIN corpus c ON contains(c.txt, p.phrase)),
+scored AS (
+  SELECT subfield_id, paper_id,
+         round(sum(ln(1 + (w.n - h.n + 0.5) / (h.n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * words / w.mean))), 6) AS score
+  FROM held h, whole w GROUP BY subfield_id, paper_id HAVING count(*) = 2)
+SELECT *, row_number() OVER (PARTITION BY subfield_id ORDER BY score DESC, paper_id)::BIGINT AS rank FROM scored"""
+
+NEED_TREND = with_(VALID_TARGETS, QUESTION_MATCH) + f""",
+months AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)) AS as_of),
+found AS (SELECT DISTINCT subfield_id, question_id, asked FROM qm),
+volumes AS (
+  SELECT vt.subfield_id, m.as_of,
+         count(*) FILTER (WHERE asked >= m.as_of - INTERVAL 365 DAY AND asked < m.as_of)::BIGINT AS so_vol,
+         count(*) FILTER (WHERE asked >= m.as_of - INTERVAL 360 DAY AND asked < m.as_of - INTERVAL 180 DAY) AS previous,
+         count(*) FILTER (WHERE asked >= m.as_of - INTERVAL 180 DAY AND asked < m.as_of) AS recent
+  FROM vt CROSS JOIN months m LEFT JOIN found USING (subfield_id) GROUP BY vt.subfield_id, m.as_of)
+SELECT subfield_id, as_of, so_vol, {growth('previous', 'recent')} AS so_growth FROM volumes"""
+
 GROWTH_GUARD = f"""
 WITH tq AS (
   SELECT DISTINCT lower({strip('t')}) AS tag, question_id, asked

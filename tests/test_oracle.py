@@ -20,7 +20,7 @@ NAMES = [
     "paper_current", "patent_current", "repo_current", "question_volume_calendar",
     "target_duplicates", "raw_signals_to_table", "source_fallback", "provenance_last",
     "collect_signals", "jurisdiction_share", "top_assignees", "subfield_overlap", "term_reach",
-    "star_growth_same_repos",
+    "star_growth_same_repos", "bm25_rank", "need_trend",
 ]
 
 SQL_NAMES = {"metric_merge": "METRIC_MERGE_ROWS"}
