@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oppscore.functions import numeric, text
 from oppscore.functions.time import parse_utc_text, run_id_of
-from oppscore.operators import current, match, merge, metrics, quality, relevance, score
+from oppscore.operators import current, match, merge, metrics, quality, reach, relevance, score, sketches
 from oppscore.operators.rank import rank_within
 from oppscore.plans import collect as collect_plan
 from oppscore.plans import current_tables
@@ -340,6 +340,14 @@ def term_reach(spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_O
     return metrics.term_reach(f.papers, f.patents, f.questions, f.repositories, _targets(spark, base), as_of)
 
 
+def area_reach_approx(spark: SparkSession, base: str, first: int = 2019, last: int = 2025) -> DataFrame:
+    """Facts of whole areas in any span of years, from a stored summary per area and year."""
+    f, targets = fact_tables(spark, base), _targets(spark, base)
+    path = new_root(spark, "area_reach", base)
+    reach.yearly_summary(f.papers, f.patents, f.repositories, targets, first, last).write.parquet(path)
+    return reach.spans(spark.read.parquet(path), targets, first, last)
+
+
 def venue_concentration(spark: SparkSession, base: str) -> DataFrame:
     return metrics.venue_concentration(_t(spark, base, "papers"), _targets(spark, base))
 
@@ -516,6 +524,14 @@ def quadrant_approx(spark: SparkSession, base: str) -> DataFrame:
     return score.quadrant(layout, RUN, approximate=True, large_runs=big).select(*QUADRANT_COLUMNS)
 
 
+def guides_to_date(spark: SparkSession, base: str) -> DataFrame:
+    """Quadrant guides of all runs up to each month, from a stored summary per run."""
+    path = new_root(spark, "run_guides", base)
+    sketches.median_summary(map_layout(spark, base), ["run_id"], ["need", "y_log"]).write.parquet(path)
+    months = spark.read.parquet(path).withColumn("month", F.left("run_id", F.lit(6)))
+    return sketches.medians_to_date(months, "month", {"med_need": "need", "med_y": "y_log"})
+
+
 def opportunity_zones(spark: SparkSession, base: str) -> DataFrame:
     layout, big = _layout(spark, base)
     quads = score.quadrant(layout, RUN, large_runs=big)

@@ -22,6 +22,7 @@ from oppscore.functions.time import days_before, in_range, in_years, ts_literal
 from oppscore.operators import match
 from oppscore.operators.current import repository_stars, values_at
 from oppscore.operators.rank import top_k
+from oppscore.operators.sketches import distinct_count, distinct_summary
 from oppscore.session import materialize
 
 LAST_YEAR = 2025
@@ -445,14 +446,11 @@ def tag_growth(questions: DataFrame, first: int = 2024, second: int = 2025) -> D
 # ---------------------------------------------------------------- approximate counts
 
 
-def approx_paper_counts(papers: DataFrame, targets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """paper_count (2023-2025) per target from HyperLogLog++ sketches of matched paper ids.
+def approx_paper_counts(papers: DataFrame, targets: DataFrame) -> DataFrame:
+    """paper_count (2023-2025) per target from distinct-count sketches of matched paper ids.
 
-    The sketches merge map-side, so no (target, paper) pair is shuffled for de-duplication;
-    repeated fetches of a paper hash to the same value and never inflate a count. Relative
-    standard error ``rsd`` (1% by default keeps nearly all counts within 2%; small counts are
-    estimated by linear counting, which is closer still), and a target with no match has no
-    sketch and gets exactly 0.
+    Repeated fetches of a paper never inflate a count, so no pair is shuffled to drop copies. Small
+    counts are exact, and a target without a match gets 0.
     """
     latest = match.current_keys(papers, "paper_id", "ingested_at")
     pairs = match.match_pairs(
@@ -463,10 +461,8 @@ def approx_paper_counts(papers: DataFrame, targets: DataFrame, rsd: float = 0.01
         latest.withColumnRenamed("paper_id", "_k"),
         (F.col("paper_id") == F.col("_k")) & (F.col("ingested_at") >= F.col("_current")),
     )
-    agg = current_pairs.groupBy("subfield_id").agg(
-        F.approx_count_distinct("paper_id", rsd).alias("paper_count")
-    )
-    return _per_target(targets, agg, {"paper_count": 0})
+    counts = distinct_summary(current_pairs, ["subfield_id"], "paper_id").groupBy("subfield_id").agg(distinct_count().alias("paper_count"))
+    return _per_target(targets, counts, {"paper_count": 0})
 
 
 # ---------------------------------------------------------------- concentration

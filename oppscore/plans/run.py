@@ -95,7 +95,7 @@ def opportunity_map_run(
     ``targets`` are the search definitions to score instead of every valid target.
     """
     folders = {step: files.run_folder(f"{root}/{step}", run_id) for step in STEPS}
-    redo = not resume
+    redo, written = not resume, {}
 
     def needed(step: str) -> bool:
         nonlocal redo
@@ -109,7 +109,7 @@ def opportunity_map_run(
     if strict:
         target_source.require_no_violations(target_source.validate_targets(facts.subfields))
     if needed("quarantine"):
-        files.write_run(invalid, f"{root}/quarantine", run_id)
+        written["quarantine"] = files.write_run(invalid, f"{root}/quarantine", run_id)
     if needed("processed"):
         merged, errors = merge.metric_merge_of_working_sources(
             target_source.valid_targets(facts.subfields) if targets is None else targets,
@@ -127,15 +127,19 @@ def opportunity_map_run(
         files.write_run(merged, f"{root}/processed", run_id)
     processed = spark.read.parquet(folders["processed"])
     if needed("scored"):
-        files.write_run(_score_one_run(processed, run_id), f"{root}/scored", run_id)
+        written["scored"] = files.write_run(_score_one_run(processed, run_id), f"{root}/scored", run_id)
     scored = spark.read.parquet(folders["scored"])
     if needed("manifest"):
-        # Four counts, each a one-row aggregate; only the four numbers reach the driver.
+
+        def rows_of(step: str) -> int:
+            """Counted while the step wrote them, or read if an earlier run of this job did."""
+            return written[step] if step in written else spark.read.parquet(folders[step]).count()
+
         counts = {
             "n_targets": facts.subfields.count(),
-            "n_invalid": spark.read.parquet(folders["quarantine"]).count(),
+            "n_invalid": rows_of("quarantine"),
             "n_violations": target_source.validate_targets(facts.subfields).count(),
-            "n_rows": scored.count(),
+            "n_rows": rows_of("scored"),
         }
         manifest = spark.createDataFrame(
             [(counts["n_targets"], counts["n_invalid"], counts["n_violations"], counts["n_rows"], as_of)],

@@ -10,7 +10,7 @@ from oppscore.operators import score
 from oppscore.schemas import METRICS
 from oppscore.sinks import files
 from oppscore.sources.sheets import processed_load
-from oppscore.sources.signals import latest_known, signals_to_row
+from oppscore.sources.signals import latest_known, read_signal_lines, signals_to_row
 
 RUN = ["run_id"]
 
@@ -20,6 +20,9 @@ MAP_COLUMNS = [
 ]
 
 
+DAMAGED_COLUMNS = ["subfield", "mds_z", "ri_z", "sil_z", "rg", "tg", "quadrant"]
+
+
 def sheet_to_map(spark: SparkSession, sheets: DataFrame, root: str | None = None) -> DataFrame:
     """Scored rows of every sheet row, each within its run.
 
@@ -46,13 +49,38 @@ def saved_signals_to_map(
     The documents below ``documents`` become one headed CSV sheet per run below ``root``, with the
     public column names, and only these sheets are scored. One row per signal, failed ones included.
     """
-    files.write_processed(signals_to_row(files.read_raw_signals(spark, documents)), root)
+    return _score_signals(spark, files.read_raw_signals(spark, documents), root, sizes)
+
+
+def _score_signals(spark: SparkSession, raw: DataFrame, root: str, sizes: score.BubbleSizes = score.BubbleSizes()) -> DataFrame:
+    """Scores of raw signals by way of the sheets that a run leaves below ``root``."""
+    files.write_processed(signals_to_row(raw), root)
     sheets = files.read_processed(spark, root).withColumns({m: zero_fill(m) for m in METRICS})
     return score.score(sheets, RUN, large_runs=None, sizes=sizes).select(
         *[c for c in MAP_COLUMNS if c != "need"]
     )
 
 
+def damaged_signals_to_map(spark: SparkSession, saved: str, root: str) -> DataFrame:
+    """Scores of saved signal lines (``read_signal_lines``), some of which may be damaged.
+
+    One row per record. A broken one has ``broken`` set and no further values, and changes no score of
+    its run. What is left of it stays in the table ``broken`` below ``root``, with its run and file.
+    """
+    read_signal_lines(spark, saved).write.parquet(f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
+    broken = records.where("broken is not null")
+    broken.select("run_id", "file", F.col("broken").alias("text")).write.parquet(f"{root}/broken")
+    whole = records.where("broken is null")
+    out = spark.read.parquet(f"{root}/broken").select("run_id", F.lit(True).alias("broken"))
+    if not whole.isEmpty():
+        scored = _score_signals(spark, whole, f"{root}/sheets").withColumn("broken", F.lit(False))
+        out = out.unionByName(scored, allowMissingColumns=True)
+    else:
+        out = out.withColumns({c: F.lit(None).cast("string" if c in ("subfield", "quadrant") else "double") for c in DAMAGED_COLUMNS})
+    return out.select("run_id", "broken", *DAMAGED_COLUMNS)
+
+
 def latest_known_map(raw: DataFrame) -> DataFrame:
     """Scores from the latest known value of every metric; the metric columns keep their nulls."""
     known = latest_known(raw).select("subfield", F.struct(*METRICS).alias("known"), *[zero_fill(m).alias(m) for m in METRICS])

@@ -8,7 +8,7 @@ that Spark writes after a successful job is present.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,11 +53,15 @@ def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 
 
-def write_run(df: DataFrame, root: str, run_id: str, fmt: str = "parquet", **options: str) -> str:
-    """Replace the folder of one run with ``df`` (rows without the run_id column)."""
-    folder = run_folder(root, run_id)
-    df.drop("run_id").write.mode("overwrite").options(**options).format(fmt).save(folder)
-    return folder
+def write_run(df: DataFrame, root: str, run_id: str, fmt: str = "parquet", **options: str) -> int:
+    """Replace the folder of one run with ``df`` (rows without the run_id column).
+
+    Returns how many rows it wrote, counted while they were written.
+    """
+    written = Observation()
+    rows = df.drop("run_id").observe(written, F.count(F.lit(1)).alias("n"))
+    rows.write.mode("overwrite").options(**options).format(fmt).save(run_folder(root, run_id))
+    return written.get.get("n", 0)
 
 
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet", extra: list[str] | None = None, **options: str) -> None:

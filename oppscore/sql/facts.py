@@ -169,6 +169,20 @@ sums AS (
   GROUP BY vt.subfield_id)
 SELECT *, {growth('stars_before', 'stars_now')} AS star_growth FROM sums"""
 
+#: Exact counts for the approximate ones of whole areas.
+AREA_REACH = with_(VALID_TARGETS, CURRENT_PAPERS, PAPER_MATCH, CURRENT_PATENTS, PATENT_MATCH, REPO_MATCH) + """,
+years AS (SELECT unnest(range(2019, 2026))::INT AS y),
+found AS (
+  SELECT subfield_id, 'papers' AS source, paper_id AS id, year(published) AS y FROM pm UNION ALL
+  SELECT subfield_id, 'patents', patent_id, year(published) FROM ptm UNION ALL
+  SELECT subfield_id, 'repositories', repo_id, year(created) FROM rm JOIN repo_now USING (repo_id))
+SELECT vt.secondary, a.y AS first_year, b.y AS last_year,
+       count(DISTINCT id) FILTER (WHERE source = 'papers'), count(DISTINCT id) FILTER (WHERE source = 'patents'),
+       count(DISTINCT id) FILTER (WHERE source = 'repositories')
+FROM vt CROSS JOIN years a JOIN years b ON a.y <= b.y
+LEFT JOIN found f ON f.subfield_id = vt.subfield_id AND f.y BETWEEN a.y AND b.y
+GROUP BY ALL"""
+
 BM25_RANK = with_(VALID_TARGETS, CURRENT_PAPERS) + """,
 corpus AS (
   SELECT paper_id, txt, len(list_filter(regexp_split_to_array(txt, '[\\x09-\\x0D\\x20]+'), lambda w: w <> '')) AS words FROM cur_papers),
