@@ -30,8 +30,12 @@ from oppscore.session import work_dir
 
 #: Groups that shingles are hashed into, the dimensions of a point.
 GROUPS = 64
-#: Groups for a closer look at pairs before their shingles are fetched, which long texts need.
+#: Groups for a closer look at pairs, which long texts need: by few groups they all look alike.
 FINE_GROUPS = 1_024
+#: Groups by which texts of so many shingles or more are compared within their cells already.
+CLOSER = {250: 256, 1_000: FINE_GROUPS}
+#: Pairs whose fine points are compared at once, at about 12 kB each.
+PAIRS_AT_ONCE = 1_000
 #: Points below a leaf of the tree.
 LEAF = 32
 #: Points of a cell that one task compares at once; larger cells are compared in parts, all with all.
@@ -67,6 +71,12 @@ def packed_point(shingle_set: np.ndarray, groups: int) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def closer_point(shingle_set: np.ndarray) -> bytes | None:
+    """The point of a long text with more groups the longer it is, and none for short texts."""
+    groups = [groups for size, groups in CLOSER.items() if len(shingle_set) >= size]
+    return packed_point(shingle_set, groups[-1]) if groups else None
+
+
 def unpacked_points(column: pa.ChunkedArray | pa.Array, groups: int) -> np.ndarray:
     """Points that never bound a pair too low: full counts become larger than any document."""
     points = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, groups).astype(np.int32)
@@ -103,9 +113,10 @@ def _prefixes(rule: Rule, frequent: np.ndarray):
                     few = len(s) - int(rule.least_overlap(np.int64(len(s)))) + 1 if len(s) else 0
                     firsts.append(s[np.argsort(rank[a:b][at], kind="stable")[:few]].view(np.int64))
                 points = pa.array([packed_point(s, GROUPS) for s in sets], pa.binary())
+                fine = pa.array([closer_point(s) for s in sets], pa.binary())
                 sizes = np.array([len(s) for s in sets], np.int64)
                 whole_set = np.array([int((s * (s | np.uint64(1))).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-                yield pa.record_batch([batch.column("doc_id"), sizes, whole_set, pa.array(firsts, pa.list_(pa.int64())), points], names=["doc_id", "n_shingles", "whole_set", "cells", "point"])
+                yield pa.record_batch([batch.column("doc_id"), sizes, whole_set, pa.array(firsts, pa.list_(pa.int64())), points, fine], names=["doc_id", "n_shingles", "whole_set", "cells", "point", "fine"])
 
     return run
 
@@ -125,11 +136,13 @@ def _near_enough(rule: Rule, groups: int):
     """Pairs whose points allow a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (unpacked_points(batch.column(c), groups) for c in ("point_a", "point_b"))
-            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            good = rule.enough(np.minimum(x, y).sum(axis=1, dtype=np.int64), sizes)
-            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good))
+        for whole in batches:
+            for at in range(0, whole.num_rows, PAIRS_AT_ONCE):
+                batch = whole.slice(at, PAIRS_AT_ONCE)
+                x, y = (unpacked_points(batch.column(c), groups) for c in ("point_a", "point_b"))
+                sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+                good = rule.enough(np.minimum(x, y).sum(axis=1, dtype=np.int64), sizes)
+                yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good))
 
     return run
 
@@ -183,11 +196,31 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, second: np.ndarray, group:
     return np.concatenate(out)
 
 
+def closer_pairs(pairs: np.ndarray, sizes: np.ndarray, fine: pa.ChunkedArray, rule: Rule) -> np.ndarray:
+    """``pairs`` without those of two long texts whose ``closer_point`` rules out a link."""
+    if not len(pairs):
+        return pairs
+    points = fine.to_pylist()
+    common = np.array([len(point or b"") for point in points])[pairs].min(axis=1)
+    good = common == 0
+    for groups in np.unique(common[~good]).tolist():
+        some = np.flatnonzero(common == groups)
+        rows, place = np.unique(pairs[some], return_inverse=True)
+        # The groups of a coarser point are sums of those of a finer one.
+        coarse = np.stack([unpacked_points(pa.array([points[row]]), len(points[row])).reshape(-1, groups).sum(axis=0) for row in rows.tolist()])
+        for at in range(0, len(some), PAIRS_AT_ONCE):
+            x, y = place.reshape(-1, 2)[at : at + PAIRS_AT_ONCE].T
+            few = some[at : at + PAIRS_AT_ONCE]
+            good[few] = rule.enough(np.minimum(coarse[x], coarse[y]).sum(axis=1, dtype=np.int64), sizes[pairs[few]].sum(axis=1))
+    return pairs[good]
+
+
 def _cell_pairs(rule: Rule):
     """Candidate pairs of rows sorted by (cell, part_a, part_b); a cell may span batches."""
 
     def pairs_of(rows: pa.Table) -> pa.RecordBatch:
         found = tree_pairs(unpacked_points(rows["point"], GROUPS), rows["n"].to_numpy(), rows["second"].to_numpy(), rows["group"].to_numpy(), rule)
+        found = closer_pairs(found, rows["n"].to_numpy(), rows["fine"], rule)
         docs = rows["doc"].to_numpy()[found]
         return pa.record_batch([docs.min(axis=1, initial=1 << 62), docs.max(axis=1, initial=-(1 << 62))], names=["a", "b"])
 
@@ -243,13 +276,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     frequent = np.zeros(1 << COUNTER_BITS, bool)
     frequent[[r.counter for r in counters]] = True
 
-    sets = written(texts.mapInArrow(_prefixes(rule, frequent), "doc_id long, n_shingles long, whole_set long, cells array<long>, point binary"), "sets")
+    sets = written(texts.mapInArrow(_prefixes(rule, frequent), "doc_id long, n_shingles long, whole_set long, cells array<long>, point binary, fine binary"), "sets")
     # Documents with one and the same set are one from here on.
     classes = sets.where("n_shingles > 0").groupBy("n_shingles", "whole_set").agg(F.min("doc_id").alias("doc"))
     rows = sets.join(classes.select("doc"), sets.doc_id == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("cells").alias("cell"))
     shared = rows.groupBy("cell").agg(F.min(F.struct("doc", "n_shingles")).alias("leader"), F.max("doc").alias("last")).where("leader.doc < last")
     cells = written(rows.join(shared.select("cell", "leader"), "cell"), "cells")
-    points = sets.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "point")
+    points = sets.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "point", "fine")
 
     def bounded(pairs: DataFrame, points: DataFrame, groups: int) -> DataFrame:
         side = lambda c: points.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("point").alias(f"point_{c}"))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from oppscore.llm import exact_dedup, jaccard
 from oppscore.llm.components import components
 
@@ -65,6 +66,21 @@ def test_tree_finds_every_pair_within_the_bound():
         assert {tuple(sorted(p)) for p in found.tolist()} == expected and expected
 
 
+def test_closer_points_keep_every_link():
+    """Sets around the sizes at which points change, pairs of each degree of overlap."""
+    rng, rule, sets = np.random.default_rng(2), jaccard.Rule(4, 85), []
+    for size in (200, 260, 1_010, 1_100, 30_000):
+        base = rng.integers(0, 1 << 62, size, dtype=np.uint64)
+        for kept in (1.0, 0.97, 0.93, 0.9, 0.5):
+            other = rng.integers(0, 1 << 62, size - int(kept * size), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([base[: int(kept * size)], other])))
+    pairs = np.array([(i, j) for i in range(len(sets)) for j in range(i)])
+    sizes, fine = np.array(list(map(len, sets))), pa.chunked_array([[jaccard.closer_point(s) for s in sets]], pa.binary())
+    found = set(map(tuple, jaccard.closer_pairs(pairs, sizes, fine, rule).tolist()))
+    linked = {(i, j) for i, j in pairs.tolist() if rule.enough(len(np.intersect1d(sets[i], sets[j])), sizes[i] + sizes[j])}
+    assert linked and linked <= found and len(found) < len(pairs) / 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
