@@ -356,9 +356,12 @@ def repository_metrics(repos: DataFrame, targets: DataFrame) -> DataFrame:
     """``repo_metrics`` of the fact table.
 
     Observations of one repository may disagree on its created time, and any of them may mention a
-    phrase, so the window applies to the repository after matching, not to its observations before.
+    phrase. So the repositories created in the window are found first, from narrow columns, and all
+    observations of these are matched, but none of others.
     """
-    return repo_metrics(materialize(matched_repositories_with_stars(repos, targets)), targets)
+    created = materialize(repository_stars(repos).where(repo_window()))
+    pairs = match.match_repositories(repos.join(created.select("repo_id"), "repo_id", "left_semi"), targets)
+    return repo_metrics(materialize(pairs.join(created, "repo_id")), targets)
 
 
 def market_metrics(
