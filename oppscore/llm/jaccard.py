@@ -32,8 +32,9 @@ from oppscore.session import work_dir
 GROUPS = 64
 #: Groups for a closer look at pairs, which long texts need: by few groups they all look alike.
 FINE_GROUPS = 1_024
-#: Groups by which texts of so many shingles or more are compared within their cells already.
-CLOSER = {250: 256, 1_000: FINE_GROUPS}
+#: Groups by which texts of so many shingles or more are compared within their cells already, once
+#: the tree finds them close. A passage that many short texts share is no link between them.
+CLOSER = {0: 256, 1_000: FINE_GROUPS}
 #: Pairs whose fine points are compared at once, at about 12 kB each.
 PAIRS_AT_ONCE = 1_000
 #: Points below a leaf of the tree.
@@ -71,10 +72,9 @@ def packed_point(shingle_set: np.ndarray, groups: int) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def closer_point(shingle_set: np.ndarray) -> bytes | None:
-    """The point of a long text with more groups the longer it is, and none for short texts."""
-    groups = [groups for size, groups in CLOSER.items() if len(shingle_set) >= size]
-    return packed_point(shingle_set, groups[-1]) if groups else None
+def closer_point(shingle_set: np.ndarray) -> bytes:
+    """The point of a text by more groups than its place in the tree, and by most for a long text."""
+    return packed_point(shingle_set, max(groups for size, groups in CLOSER.items() if len(shingle_set) >= size))
 
 
 def unpacked_points(column: pa.ChunkedArray | pa.Array, groups: int) -> np.ndarray:
@@ -197,13 +197,13 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, second: np.ndarray, group:
 
 
 def closer_pairs(pairs: np.ndarray, sizes: np.ndarray, fine: pa.ChunkedArray, rule: Rule) -> np.ndarray:
-    """``pairs`` without those of two long texts whose ``closer_point`` rules out a link."""
+    """``pairs`` without those whose ``closer_point`` rules out a link."""
     if not len(pairs):
         return pairs
     points = fine.to_pylist()
-    common = np.array([len(point or b"") for point in points])[pairs].min(axis=1)
-    good = common == 0
-    for groups in np.unique(common[~good]).tolist():
+    common = np.array(list(map(len, points)))[pairs].min(axis=1)
+    good = np.zeros(len(pairs), bool)
+    for groups in np.unique(common).tolist():
         some = np.flatnonzero(common == groups)
         rows, place = np.unique(pairs[some], return_inverse=True)
         # The groups of a coarser point are sums of those of a finer one.
@@ -311,7 +311,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     parted = parted.select(
         "cell", "doc", "group", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), (F.col("part") > F.col("other")).alias("second")
     )
-    placed = parted.join(points, "doc").repartition("cell", "part_a", "part_b").sortWithinPartitions("cell", "part_a", "part_b")
+    # Points grow with the corpus, so they are never sent to every task.
+    placed = parted.join(points.hint("merge"), "doc").repartition("cell", "part_a", "part_b").sortWithinPartitions("cell", "part_a", "part_b")
     candidates = placed.mapInArrow(_cell_pairs(rule), "a long, b long")
     all_links = to_leader.unionByName(links(candidates, "others"))
 
