@@ -24,6 +24,8 @@ from oppscore.session import work_dir
 
 #: Words whose ids a worker remembers, at about 30 bytes each; beyond it the memory starts anew.
 REMEMBERED_WORDS = 4_000_000
+#: Ids of these words, which are long where texts have no white space, at 4 bytes each.
+REMEMBERED_IDS = 32_000_000
 
 
 class WordTokenizer:
@@ -61,7 +63,7 @@ class WordTokenizer:
         """All ids of the texts in a row, and the border of each text in them."""
         words = split_words(texts)
         distinct, first, of_word = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self.forget()
         place = np.searchsorted(self.words, distinct)
         known = place < len(self.words)
