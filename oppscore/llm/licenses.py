@@ -8,11 +8,14 @@ file. Built-in functions and joins do all of it.
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oppscore.session import work_dir
+
 #: Notices by SPDX identifier, as licences ask for them in file headers.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -65,6 +68,9 @@ LEAST_COSINE = 0.6
 LEAST_TEXT_COSINE = 0.8
 #: Who holds the rights since when is no part of a licence.
 HOLDER_LINE = r"(?im)^\W*copyright\s+(\(c\)|©|[0-9]{4}).*$"
+#: What is compared: whole licence files and comments first, else single sentences.
+WHOLE, SENTENCE = 0, 1
+ENTRIES = "array<struct<license_id:string,v:double>>"
 COMMENT_LINE = r"^\s*(#|//|--|;|%|dnl\b)"
 ENCLOSED_COMMENT = r"(?s)(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?'''|\(\*.*?\*\))"
 
@@ -80,22 +86,39 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+(?:-[a-z0-9]+)*|[0-9]+(?:\.[0-9]+)*)"), 1)
 
 
-def match_notices(notices: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """``digest``, ``license_id`` and ``similarity`` of each distinct text of ``notices``
-    (``digest``, ``notice``) that matches a template (``license_id``, ``text``); ties go to the
-    first id."""
-    frequencies = lambda df, key, text: df.select(key, F.explode(_tokens(F.col(text))).alias("token")).groupBy(key, "token").agg(F.count("*").alias("tf"))
-    known = frequencies(templates, "license_id", "text")
-    total = templates.agg(F.countDistinct("license_id").alias("total"))
-    idf = known.groupBy("token").agg(F.count("*").alias("df")).join(F.broadcast(total)).select("token", (F.log((1 + F.col("total")) / F.col("df")) + 0.1).alias("idf"))
-    weigh = lambda df: df.join(idf, "token", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    ours, theirs = weigh(frequencies(notices.select("digest", "notice").dropDuplicates(["digest"]), "digest", "notice")), weigh(known)
-    length = lambda df, key, name: df.groupBy(key).agg(F.sqrt(F.sum(F.col("w") ** 2)).alias(name))
-    dot = ours.join(theirs.select("license_id", "token", F.col("w").alias("v")), "token").groupBy("digest", "license_id").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dot.join(length(ours, "digest", "a"), "digest").join(length(theirs, "license_id", "b"), "license_id")
-    scored = scored.withColumn("similarity", F.round(F.col("dot") / (F.col("a") * F.col("b")), 9)).where(F.col("similarity") >= least)
-    best = scored.groupBy("digest").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license_id")).alias("m"))
-    return best.select("digest", "m.license_id", (-F.col("m.s")).alias("similarity"))
+def template_vectors(templates: DataFrame) -> DataFrame:
+    """TF-IDF vectors of ``templates`` (``step``, ``license_id``, ``text``) by token: ``idf``, and
+    each template's share of its unit vector. Every step has document frequencies of its own."""
+    known = templates.select("step", "license_id", F.explode(_tokens(F.col("text"))).alias("token")).groupBy("step", "license_id", "token").agg(F.count("*").alias("tf"))
+    total = templates.groupBy("step").agg(F.countDistinct("license_id").alias("total"))
+    idf = known.groupBy("step", "token").agg(F.count("*").alias("df")).join(total, "step")
+    idf = idf.select("step", "token", (F.log((1 + F.col("total")) / F.col("df")) + 0.1).alias("idf"))
+    weighed = known.join(idf, ["step", "token"]).withColumn("w", F.col("tf") * F.col("idf"))
+    lengths = weighed.groupBy("step", "license_id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
+    entry = F.struct("license_id", (F.col("w") / F.col("length")).alias("v"))
+    return weighed.join(lengths, ["step", "license_id"]).groupBy("step", "token").agg(F.first("idf").alias("idf"), F.collect_list(entry).alias("entries"))
+
+
+def match_notices(notices: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``step``, ``digest``, ``license_id`` and ``similarity`` of each distinct text of ``notices``
+    (``step``, ``digest``, ``notice``) that matches a template of its step; ties go to the first id.
+
+    Texts are sent to one task each when their copies are merged, and stay there."""
+    texts = notices.select("step", "digest", "notice").dropDuplicates(["step", "digest"])
+    terms = texts.select("step", "digest", F.explode(_tokens(F.col("notice"))).alias("token")).groupBy("step", "digest", "token").agg(F.count("*").alias("tf"))
+    weighed = terms.join(vectors, ["step", "token"], "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
+    # The entry without a licence sums up the squared length of the text itself.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("license_id"), F.col("w").alias("v")))
+    products = weighed.select("step", "digest", "w", F.inline(F.concat(itself, F.coalesce("entries", F.array().cast(ENTRIES)))))
+    dots = products.groupBy("step", "digest", "license_id").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    # No text has more rows here than there are templates.
+    met = dots.groupBy("step", "digest").agg(
+        F.sqrt(F.max(F.when(F.col("license_id").isNull(), F.col("dot")))).alias("length"),
+        F.collect_list(F.when(F.col("license_id").isNotNull(), F.struct("license_id", "dot"))).alias("dots"),
+    )
+    best = F.array_min(F.transform("dots", lambda d: F.struct((-F.round(d.dot / F.col("length"), 9)).alias("s"), d.license_id.alias("license_id"))))
+    least = F.when(F.col("step") == WHOLE, LEAST_TEXT_COSINE).otherwise(LEAST_COSINE)
+    return met.withColumn("m", best).where(-F.col("m.s") >= least).select("step", "digest", "m.license_id", (-F.col("m.s")).alias("similarity"))
 
 
 def comments(text: Column) -> Column:
@@ -114,28 +137,35 @@ def scan_licenses(files: DataFrame, templates: DataFrame, texts: DataFrame) -> D
     in what follows a ``/`` in their ``license_id``. ``origin`` is ``own`` for a file's own notice, ``inherited`` for one from the
     nearest licence file above it, which ``from_path`` names, and null without either. Null and
     empty texts have no notice of their own; a null path inherits nothing. Repeated rows of one
-    path count once, and no rows give no rows.
+    path count once, and no rows give no rows. Notices, template vectors and the files' own licences
+    are written below the work folder, where they stay until its owner removes them.
     """
-    digested = lambda df: df.withColumn("digest", F.sha2("notice", 256))
+    spark = files.sparkSession
+    root = f"{work_dir(spark)}/licences-{uuid.uuid4().hex}"
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     names = F.split("path", "/")
-    telling = files.where(F.col("text").rlike(TELLING))
     is_license = F.coalesce(F.element_at(names, -1).rlike(LICENCE_FILE), F.lit(False))
     wholes = F.when(is_license, F.array("text")).otherwise(F.filter(comments(F.col("text")), lambda c: c.rlike(TELLING)))
     # Lines may break within a name such as Attribution-NonCommercial.
-    unbroken = F.regexp_replace(F.regexp_replace("notice", HOLDER_LINE, ""), r"(?<=\w)-[ \t]*\r?\n[\s*#/]*(?=\w)", "-")
-    blocks = digested(telling.select("path", F.explode(wholes).alias("notice")).withColumn("notice", unbroken))
-    by_text = blocks.select("path", "digest").join(match_notices(blocks, texts, LEAST_TEXT_COSINE), "digest")
-
+    unbroken = lambda text: F.regexp_replace(F.regexp_replace(text, HOLDER_LINE, ""), r"(?<=\w)-[ \t]*\r?\n[\s*#/]*(?=\w)", "-")
     lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(TELLING))
-    told = telling.select("path", F.explode(lines).alias("line"))
     # A notice may share its line with other text: its sentence is what counts.
-    sentences = F.filter(F.split("line", r"(?<=[.;!?])\s+(?=[A-Z])"), lambda s: s.rlike(TELLING))
-    notices = digested(told.select("path", F.explode(sentences).alias("notice")))
-    by_notice = notices.select("path", "digest").join(match_notices(notices, templates), "digest")
-    matched = by_text.withColumn("step", F.lit(0)).unionByName(by_notice.withColumn("step", F.lit(1)))
-    matched = matched.withColumn("license_id", F.substring_index("license_id", "/", 1))
+    sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.;!?])\s+(?=[A-Z])"))), lambda s: s.rlike(TELLING))
+    told = F.concat(
+        F.transform(wholes, lambda c: F.struct(F.lit(WHOLE).alias("step"), unbroken(c).alias("notice"))),
+        F.transform(sentences, lambda s: F.struct(F.lit(SENTENCE).alias("step"), s.alias("notice"))),
+    )
+    notices = files.where(F.col("text").rlike(TELLING)).select("path", F.inline(told))
+    notices = written(notices.select("path", "step", F.sha2("notice", 256).alias("digest"), "notice"), "notices")
+    known = texts.select(F.lit(WHOLE).alias("step"), "license_id", "text").unionByName(templates.select(F.lit(SENTENCE).alias("step"), "license_id", "text"))
+    matches = match_notices(notices, written(template_vectors(known), "templates"))
+    matched = notices.select("path", "step", "digest").join(matches, ["step", "digest"]).withColumn("license_id", F.substring_index("license_id", "/", 1))
     own = matched.groupBy("path").agg(F.min(F.struct("step", (-F.col("similarity")).alias("s"), "license_id")).alias("m"))
-    own = own.select("path", "m.license_id", (-F.col("m.s")).alias("similarity"))
+    own = written(own.select("path", "m.license_id", (-F.col("m.s")).alias("similarity")), "own")
 
     holders = own.where(F.element_at(names, -1).rlike(LICENCE_FILE)).select(
         F.array_join(F.slice(names, 1, F.size(names) - 1), "/").alias("folder"), F.col("path").alias("from_path"), "license_id", "similarity"
