@@ -1,12 +1,15 @@
 """Exact and near copies against brute force."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from oppscore.llm import exact_dedup, jaccard
 from oppscore.llm.components import components
+from pyspark.sql import functions as F
 
 
 def test_equal_texts_share_a_keeper_even_when_keys_collide(spark, odd_docs, no_docs):
@@ -21,6 +24,28 @@ def test_equal_texts_share_a_keeper_even_when_keys_collide(spark, odd_docs, no_d
     assert exact_dedup.drop_copies(odd_docs).columns == odd_docs.columns
 
 
+def test_buckets_split_and_chains_hold_each_text_once(spark):
+    texts = [f"text {i % 300}" for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    buckets, cells, doublings = exact_dedup.build_index(docs, capacity=20)
+    rows = buckets.collect()
+    assert sorted(h for r in rows for h in r.chain) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in set(texts))
+    sizes = Counter((r.depth, r.bucket) for r in rows)
+    assert max(sizes.values()) <= 20 and len({depth for depth, _ in sizes}) > 1
+    # Each cell of the directory leads to the bucket that its keys lie in.
+    home = {r.cell: (r.depth, r.bucket) for r in cells.collect()}
+    assert all(home[(r.key % 2**64) >> (64 - doublings)] == (r.depth, r.bucket) for r in rows)
+    shared, _, _ = exact_dedup.build_index(docs, capacity=20, key_bits=3)
+    assert sum(len(r.chain) for r in shared.collect()) == 300 and shared.count() == 8
+
+
+def test_only_copies_are_dropped(spark):
+    rows = [(1, "same"), (5, "same"), (5, "only here"), (7, "only  here"), (None, "same"), (None, "alone"), (9, None), (10, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit(1))
+    left = {(r.doc_id, r.text) for r in exact_dedup.drop_copies(docs).collect()}
+    assert left == {(1, "same"), (5, "only here"), (None, "alone"), (9, None)}
+
+
 def brute_groups(texts: dict[int, str | None], words: int, percent: int) -> dict[int, tuple[int, int]]:
     sets, group = {}, {i: i for i in texts}
     for i, text in texts.items():
