@@ -2,12 +2,14 @@
 
 NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour too. Each turn joins
 every vector with its neighbours in both directions, compares those with one another, and keeps
-the best of each. Queries then walk the graph greedily from a few entry points towards larger
-inner products.
+the best of each. Queries then walk the graph greedily towards larger inner products. Tight groups
+have links among themselves only, so a walk starts at the best of many landmarks spread over the
+shard, and at the query's own place if it has one.
 
 Vectors get one more coordinate that brings all to the same length, so near in the graph means a
-large inner product; queries have 0 there. Large sets are dealt into shards of a bounded size, each
-with a graph of its own, and a query's answers from all shards are merged.
+large inner product; queries have 0 there. Vectors of very different lengths would all look alike
+then: those between two powers of two form a band. Bands are dealt into shards of a bounded size,
+each with a graph of its own, and a query's answers from all shards are merged.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ NEIGHBOURS, COMPARED = 24, 12
 TURNS = 7
 #: Best vectors a search remembers, those it walks on from at once, and its entry points.
 BEAM, STEP, ENTRIES = 768, 16, 256
-QUERY_BLOCK = 256
+#: One in so many vectors of a shard is a landmark, which every query is compared with.
+LANDMARK_SHARE = 8
+#: Queries that walk at once, and the most that one task answers.
+QUERY_BLOCK, TASK_QUERIES = 256, 16_384
 
 
 def usable(vector: Column) -> Column:
@@ -42,6 +47,13 @@ def _as_vectors(column: pa.Array, kind: type = np.float32) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` brought to length 1, whatever their scale."""
+    scaled = vectors.astype(np.float64)
+    scaled /= np.maximum(np.abs(scaled).max(axis=1, keepdims=True, initial=0), np.finfo(float).tiny)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares the vectors that met at one neighbour; gives each its better ones."""
     for whole in batches:
@@ -73,7 +85,7 @@ def build_graph(vectors: DataFrame, root: str, turns: int = TURNS) -> DataFrame:
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            halved = _as_vectors(b.column("vector"), np.float16)
+            halved = _unit(_as_vectors(b.column("vector"), np.float64)).astype(np.float16)
             yield pa.record_batch([b.column("shard"), b.column("id"), pa.array([v.tobytes() for v in halved], pa.binary())], names=["shard", "id", "vector"])
 
     vectors.select("shard", "id", "vector").mapInArrow(halves, "shard int, id long, vector binary").write.parquet(f"{root}/vectors")
@@ -106,9 +118,10 @@ def build_graph(vectors: DataFrame, root: str, turns: int = TURNS) -> DataFrame:
         edges = merged.withColumn("r", rank).where(F.col("r") <= NEIGHBOURS).drop("r")
 
 
-def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
     """Rows of ``vectors`` with large inner products for each query, walking ``graph``, which has
-    the neighbours' rows of each row and fills up with ``len(vectors)``."""
+    the neighbours' rows of each row and fills up with ``len(vectors)``. ``own`` is the row of each
+    query itself, or ``len(vectors)``."""
     n, q = len(vectors), len(queries)
     beam = min(max(BEAM, 2 * k), n)
     vectors = np.vstack([vectors, np.zeros((1, vectors.shape[1]), vectors.dtype)])
@@ -116,7 +129,10 @@ def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, k
     rows = np.arange(q)[:, None]
     seen = np.zeros((q, n + 1), bool)
     ids, scores, done = np.full((q, beam), n), np.full((q, beam), -np.inf, np.float32), np.ones((q, beam), bool)
-    next_ids = np.tile(np.unique(np.linspace(0, n - 1, ENTRIES).astype(np.int64)), (q, 1))
+    landmarks = np.unique(np.linspace(0, n - 1, max(min(n, ENTRIES), n // LANDMARK_SHARE)).astype(np.int64))
+    entries = min(ENTRIES, len(landmarks))
+    next_ids = landmarks[np.argpartition(-(queries @ vectors[landmarks].T), entries - 1, axis=1)[:, :entries]]
+    next_ids = np.hstack([next_ids, own[:, None]])
     while True:
         next_ids = np.sort(next_ids, axis=1)
         new = ~seen[rows, next_ids] & (next_ids < n)
@@ -142,20 +158,25 @@ def _answers(k: int):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=names)
         shard = shard.sort_by("id").combine_chunks()
         ids, near = shard["id"].to_numpy(), shard["near"].combine_chunks()
-        vectors, queries = _as_vectors(shard["vector"].combine_chunks()), _as_vectors(asked["vector"].combine_chunks())
+        # Long vectors and long queries would overflow: only directions matter on the walk.
+        exact, asked_exact = (_as_vectors(t["vector"].combine_chunks(), np.float64) for t in (shard, asked))
+        vectors, queries, asked_ids = _unit(exact), _unit(asked_exact), asked["query_id"].to_numpy()
+        own = np.searchsorted(ids, asked_ids)
+        own[ids[np.minimum(own, len(ids) - 1)] != asked_ids] = len(ids)
         sizes = np.diff(near.offsets.to_numpy())
         graph = np.full((len(ids), max(1, sizes.max())), len(ids))
         row = np.repeat(np.arange(len(ids)), sizes)
         graph[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.searchsorted(ids, near.flatten().to_numpy())
         out = []
         members = shard["members"].to_pylist()
-        exact = _as_vectors(asked["vector"].combine_chunks(), np.float64)
-        for i, found in enumerate(greedy_search(vectors, graph, queries, k)):
-            found = found[found < len(ids)]
-            scores = (vectors[found].astype(np.float64) * exact[i]).sum(axis=1)
-            query = asked["query_id"][i].as_py()
-            hits = [(-s, m, query) for at, s in zip(found.tolist(), scores.tolist(), strict=True) for m in members[at] if m != query]
-            out += sorted(hits)[:k]
+        for at in range(0, len(queries), QUERY_BLOCK):
+            block = slice(at, at + QUERY_BLOCK)
+            for i, found in enumerate(greedy_search(vectors, graph, queries[block], own[block], k), at):
+                found = found[found < len(ids)]
+                scores = (exact[found] * asked_exact[i]).sum(axis=1)
+                query = int(asked_ids[i])
+                hits = [(-s, m, query) for row, s in zip(found.tolist(), scores.tolist(), strict=True) for m in members[row] if m != query]
+                out += sorted(hits)[:k]
         return pa.table([pa.array([h[2] for h in out], pa.int64()), pa.array([h[1] for h in out], pa.int64()), pa.array([-h[0] for h in out], pa.float64())], names=names)
 
     return run
@@ -180,11 +201,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, turns: int = TU
     classes = classes.withColumn("square", F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    n, longest = classes.agg(F.count("*"), F.max("square")).first()
-    shards = max(1, -(-n // SHARD_VECTORS))
-    extra = F.sqrt(F.greatest(F.lit(longest or 0.0) - F.col("square"), F.lit(0.0)))
-    placed = classes.select(
-        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "members", F.concat("embedding", F.array(extra.cast("float"))).alias("vector")
+    classes = classes.withColumn("band", F.floor(F.log2("square") / 2).cast("int"))
+    # A row for each power of two between the shortest and the longest vector.
+    sizes = classes.groupBy("band").agg(F.count("*").alias("n"), F.max("square").alias("longest")).orderBy("band").collect()
+    shards, bands = 0, []
+    for band, n, longest in sizes:
+        bands.append((band, shards, -(-n // SHARD_VECTORS), longest))
+        shards += bands[-1][2]
+    bands = F.broadcast(spark.createDataFrame(bands, "band int, first int, parts int, longest double"))
+    extra = F.sqrt(F.greatest(F.col("longest") - F.col("square"), F.lit(0.0)))
+    placed = classes.join(bands, "band").select(
+        (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int").alias("shard"), "id", "members", F.concat("embedding", F.array(extra.cast("float"))).alias("vector")
     )
     edges = build_graph(placed, f"{root}/graph", turns).select("id", "near")
     back = edges.withColumn("r", F.row_number().over(Window.partitionBy("near").orderBy(F.xxhash64("id", "near")))).where(F.col("r") <= NEIGHBOURS)
@@ -192,9 +219,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, turns: int = TU
     nodes = placed.join(linked, "id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
 
     asked = clean(queries)
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    # Each block of queries gets a copy of every shard: enough blocks to keep all cores busy, and
+    # beyond that as few as a task can answer.
+    n_asked, wanted = asked.count(), -(-2 * spark.sparkContext.defaultParallelism // max(1, shards))
+    blocks = max(1, -(-n_asked // TASK_QUERIES), min(-(-n_asked // QUERY_BLOCK), wanted))
     asked = asked.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(max(0, shards - 1)))).alias("shard"),
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
         F.col("id").alias("query_id"),
         F.concat("embedding", F.array(F.lit(0.0).cast("float"))).alias("vector"),

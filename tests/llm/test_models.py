@@ -56,3 +56,25 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
         hits += len({v for _, v, _ in found} & set(expected))
     assert hits >= 0.9 * 300 and len(got) == 300
     assert neighbours.nearest(vectors.where("false"), vectors.where("false"), turns=1).count() == 0
+
+
+def recall(spark, x: np.ndarray, k: int = 20) -> float:
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=k).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    hits, asked = 0, range(0, len(x), 20)
+    for q in asked:
+        scores = x.astype(float) @ x[q].astype(float)
+        scores[q] = -np.inf
+        hits += sum((q, i) in found for i in np.argsort(-scores)[:k].tolist())
+    return hits / (k * len(asked))
+
+
+def test_neighbours_in_tight_groups_and_beside_a_very_long_vector(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    groups = unit(np.repeat(rng.normal(size=(400, 32)), 50, axis=0) + 0.05 * rng.normal(size=(20_000, 32)))
+    assert recall(spark, groups[rng.permutation(len(groups))]) >= 0.9
+    plain = unit(rng.normal(size=(4_000, 32)))
+    plain[17] *= 100_000
+    assert recall(spark, plain) >= 0.9
