@@ -209,41 +209,43 @@ def learn(pages: DataFrame) -> np.ndarray:
 def minimum_cut(gains: np.ndarray, edges: dict[tuple[int, int], float]) -> np.ndarray:
     """Labels (true: source side) that minimise the terminal capacities and edges cut.
 
-    ``gains`` is the capacity from the source less that to the sink. Flow is pushed along shortest
-    paths until none is left; what the source still reaches is on its side.
+    ``gains`` is the capacity from the source less that to the sink. From one block after the other,
+    flow is pushed along shortest paths until none is left. Blocks from which no sink can be reached
+    any more are on the source's side for good, and no later path leads through them: searches stay
+    near their start, so long pages take time in proportion to their length.
     """
     n = len(gains)
     rest: list[dict[int, float]] = [{} for _ in range(n)]
     for (a, b), cost in edges.items():
         rest[a][b] = rest[a].get(b, 0.0) + cost
         rest[b][a] = rest[b].get(a, 0.0) + cost
-    gains = gains.copy()
-    while True:
-        before = {i: i for i in np.flatnonzero(gains > 1e-9).tolist()}
-        queue, end = deque(before), -1
-        while queue and end < 0:
-            at = queue.popleft()
-            for to, left in rest[at].items():
-                if left > 1e-9 and to not in before:
-                    before[to] = at
-                    if gains[to] < -1e-9:
-                        end = to
-                        break
-                    queue.append(to)
-        if end < 0:
-            out = np.zeros(n, bool)
-            out[list(before)] = True
-            return out
-        path = [end]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path[:-1], strict=True))
-        flow = min(-gains[end], gains[path[-1]], *(rest[a][b] for a, b in steps))
-        for a, b in steps:
-            rest[a][b] -= flow
-            rest[b][a] += flow
-        gains[end] += flow
-        gains[path[-1]] -= flow
+    gains, closed = gains.tolist(), np.zeros(n, bool)
+    for start in range(n):
+        while gains[start] > 1e-9 and not closed[start]:
+            before, queue, end = {start: start}, deque([start]), -1
+            while queue and end < 0:
+                at = queue.popleft()
+                for to, left in rest[at].items():
+                    if left > 1e-9 and to not in before and not closed[to]:
+                        before[to] = at
+                        if gains[to] < -1e-9:
+                            end = to
+                            break
+                        queue.append(to)
+            if end < 0:
+                closed[list(before)] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(before[path[-1]])
+            steps = list(zip(path[1:], path[:-1], strict=True))
+            flow = min(-gains[end], gains[start], *(rest[a][b] for a, b in steps))
+            for a, b in steps:
+                rest[a][b] -= flow
+                rest[b][a] += flow
+            gains[end] += flow
+            gains[start] -= flow
+    return closed
 
 
 def main_text(html: str, weights: np.ndarray) -> str:
