@@ -92,8 +92,15 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, float | None]]:
 
 
 def open_tokens(text: str, found: list[tuple[str, int, int, float | None]]) -> Iterator[re.Match]:
-    """Long tokens that no span of ``found`` touches."""
-    return (m for m in TOKEN.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b, _ in found))
+    """Long tokens that no span of ``found`` touches. Both come in order, so one pass compares them."""
+    spans = sorted((a, b) for _, a, b, _ in found)
+    at, reach = 0, 0
+    for m in TOKEN.finditer(text):
+        # Of the spans that start before the token ends, the one that reaches furthest decides.
+        while at < len(spans) and spans[at][0] < m.end():
+            reach, at = max(reach, spans[at][1]), at + 1
+        if reach <= m.start():
+            yield m
 
 
 def find_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int, float | None]]:
@@ -102,6 +109,14 @@ def find_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int, float
     return sorted(found + [s for s in scored if s[3] >= LEAST_RATIO], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def learn(samples: DataFrame) -> np.ndarray:
+    """The ratio of :func:`fit_ratio` from ``samples`` (``text``, ``label``), at most
+    ``FIT_SAMPLES`` of them, smallest hashes first."""
+    usable = samples.where(F.col("text").rlike(f"^[{ALPHABET}]{{2,}}$") & F.col("label").isin(0, 1))
+    chosen = usable.select("text", "label").orderBy(F.xxhash64("text"), "text", "label").limit(FIT_SAMPLES)
+    return fit_ratio([(r.text, r.label) for r in chosen.collect()])
+
+
 def scan(docs: DataFrame, samples: DataFrame) -> DataFrame:
     """The columns of ``docs`` with ``spans``, the secrets of each whole ``text``.
 
@@ -112,9 +127,7 @@ def scan(docs: DataFrame, samples: DataFrame) -> DataFrame:
     null or empty text has an empty list, repeated rows have equal lists, and no rows give no
     rows. A column of ``docs`` named ``spans`` is replaced.
     """
-    usable = samples.where(F.col("text").rlike(f"^[{ALPHABET}]{{2,}}$") & F.col("label").isin(0, 1))
-    chosen = usable.select("text", "label").orderBy(F.xxhash64("text"), "text", "label").limit(FIT_SAMPLES)
-    ratio = fit_ratio([(r.text, r.label) for r in chosen.collect()])
+    ratio = learn(samples)
     docs = docs.drop("spans")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("ratio", pa.float64())]))
 
@@ -180,23 +193,35 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def masked(text: str, spans: list[tuple[str, int, int, float | None]], mask: str) -> str:
+    """``text`` with each span replaced; of spans that overlap, the first leaves the mask."""
+    parts, at = [], 0
+    for _, start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame, samples: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; texts without one stay as
-    they are, null included. ``n_chars``, if there, follows the new length."""
-    columns = docs.columns
-    cut = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda acc, s: F.struct(
-            F.when(s.start >= acc["at"], F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, s.start - acc["at"]), F.lit(mask)))
-            .otherwise(acc["out"])
-            .alias("out"),
-            F.greatest(acc["at"], s.end).alias("at"),
-        ),
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))),
-    )
-    changed = F.size("spans") > 0
-    out = scan(docs, samples).withColumn("text", F.when(changed, cut).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*columns)
+    they are, null included. ``n_chars``, if there, follows the new length. Repeated rows change
+    alike, and no rows give no rows."""
+    ratio = learn(samples)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            texts, lengths = columns["text"].to_pylist(), columns["n_chars"].to_pylist() if "n_chars" in columns else []
+            for i, text in enumerate(texts):
+                spans = find_spans(text or "", ratio)
+                if spans:
+                    texts[i] = masked(text, spans, mask)
+                    if lengths:
+                        lengths[i] = len(texts[i])
+            columns["text"] = pa.array(texts, columns["text"].type)
+            if lengths:
+                columns["n_chars"] = pa.array(lengths, columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.mapInArrow(run, docs.schema)
