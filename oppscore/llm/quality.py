@@ -130,7 +130,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400) -> Quali
 
 def learn(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Fit on at most ``FIT_ROWS`` texts whose ``doc_id`` is in ``trusted``, smallest hashes first,
-    and on an even share of about as many of all ``docs``."""
+    and on an even share of about as many of all ``docs``. Without trusted texts or without any,
+    every text scores 0.5."""
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
     share = max(1, docs.count() // FIT_ROWS)
     # At most FIT_ROWS ids.
@@ -145,12 +146,11 @@ def learn(docs: DataFrame, trusted: DataFrame) -> QualityModel:
                 yield pa.record_batch([batch.column("good"), batch.column("even"), rows], names=["good", "even", "x"])
 
     rows = picked.mapInArrow(run, "good boolean, even boolean, x array<double>").toArrow()
-    if rows.num_rows == 0:
-        raise ValueError("no texts to learn from")
-    x = np.array(rows["x"].to_pylist())
-    good, alike = rows["good"].to_numpy(), rows["even"].to_numpy()
+    good, alike = (np.array(rows[name].to_pylist(), bool) for name in ("good", "even"))
     if not good.any() or not alike.any():
-        raise ValueError("learning needs trusted texts and unlabelled ones")
+        n_features = features(pa.array([""])).shape[1]
+        return QualityModel(np.zeros((n_features, 0)), np.zeros(n_features), 0.5)
+    x = np.array(rows["x"].to_pylist())
     return fit(x[good], x[alike])
 
 

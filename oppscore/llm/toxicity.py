@@ -142,7 +142,8 @@ def _calibrate(model: ToxicityModel, votes: np.ndarray, labels: np.ndarray) -> N
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on at most ``FIT_ROWS`` rows of ``labels`` (``doc_id``, ``toxic``), smallest hashes
     first. Document frequencies are counted over all ``docs``; near copies of an example don't
-    count as evidence of their own when terms are chosen."""
+    count as evidence of their own when terms are chosen. Without examples of both labels, every
+    text scores about the share of toxic ones: 1 if all are, 0 if none is or there are none."""
     chosen = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_ROWS).dropDuplicates(["doc_id"])
     # At most FIT_ROWS rows.
@@ -176,9 +177,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = counts.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     sizes = {r.toxic: r.n for r in texts.join(F.broadcast(distinct), "doc_id").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad_all, good_all = sizes.get(1, 0), sizes.get(0, 0)
+    base = bad_all / max(1, bad_all + good_all)
+    nothing = ExampleIndex(0, 0, *(np.zeros(0, np.int64),) * 3)
     if not bad_all or not good_all:
-        raise ValueError("learning needs texts of both labels")
-    base = bad_all / (bad_all + good_all)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), nothing, np.zeros(0), np.zeros(0), base, 0.0, math.log((base + 1e-6) / (1 - base + 1e-6)))
     n = F.col("bad") + F.col("good")
     gain = 2 * (F.col("bad") * F.log(F.col("bad") / (n * base)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (n * (1 - base)))).otherwise(0))
     # A gain of 25 comes about by chance once in about two million terms.
@@ -199,7 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     found = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     frequency = {r.term: r.n for r in found}
     idf = np.log((1 + frequency.get(-1, 0)) / (1 + np.array([frequency.get(i, 0) for i in range(len(vocabulary))]))) + 1
-    model = ToxicityModel(vocabulary, idf, ExampleIndex(0, 0, *(np.zeros(0, np.int64),) * 3), np.zeros(0), np.zeros(0), base)
+    model = ToxicityModel(vocabulary, idf, nothing, np.zeros(0), np.zeros(0), base)
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

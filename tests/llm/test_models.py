@@ -40,6 +40,16 @@ def test_quality_on_held_out_labels(spark, data_dir, odd_docs):
     assert quality.score(odd_docs, quality.learn(docs, labels.where("quality = 1"))).where("score between 0 and 1").count() == odd_docs.count()
 
 
+def test_models_without_examples(odd_docs, no_docs):
+    labels = odd_docs.select("doc_id", F.lit(0).alias("toxic"), F.lit(1).alias("quality"))
+    scores = lambda model, kind: {round(r.score, 3) for r in kind.score(odd_docs, model).collect()}
+    assert scores(toxicity.learn(odd_docs, labels), toxicity) == {0.0}
+    assert scores(toxicity.learn(odd_docs, labels.withColumn("toxic", F.lit(1))), toxicity) == {1.0}
+    assert scores(quality.learn(odd_docs, labels.where("false")), quality) == {0.5}
+    assert toxicity.score(no_docs, toxicity.learn(no_docs, labels.where("false"))).count() == 0
+    assert quality.score(no_docs, quality.learn(no_docs, labels)).count() == 0
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(600, 16)).astype(np.float32)

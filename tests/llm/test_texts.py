@@ -68,6 +68,17 @@ def test_secrets_by_pattern_and_by_randomness(spark, odd_docs, no_docs):
     assert secrets.scan(no_docs, samples).count() == 0 and secrets.scan(odd_docs, samples).count() == odd_docs.count()
 
 
+def test_tokens_beside_fixed_spans_and_masks():
+    # Random strings made up for the test.
+    keys = secrets.random_strings(60, seed=9)
+    text = " ".join(f"{'token=' * (i % 3 == 0)}{key}{'/' * (i % 5 == 0)}" for i, key in enumerate(keys))
+    found = secrets.fixed_spans(text)
+    free = [m for m in secrets.TOKEN.finditer(text) if all(m.end() <= a or b <= m.start() for _, a, b, _ in found)]
+    assert [m.span() for m in secrets.open_tokens(text, found)] == [m.span() for m in free] and found and free
+    spans = [("assign", 2, 6, None), ("hex", 4, 8, None), ("random", 9, 11, None)]
+    assert secrets.masked("0123456789abc", spans, "*") == "01*8*bc"
+
+
 def test_ordinary_names_are_no_secrets(spark, sf001):
     ratio = secrets.fit_ratio([(r.text, r.label) for r in catalog.secret_samples(spark.read.parquet(f"{sf001}/documents.parquet")).collect()])
     told = lambda tokens: sum(bool(secrets.find_spans(t, ratio)) for t in tokens) / len(tokens)
