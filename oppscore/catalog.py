@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from oppscore.functions import numeric, text
 from oppscore.functions.time import parse_utc_text, run_id_of
-from oppscore.operators import current, match, merge, metrics, quality, reach, relevance, score, sketches
+from oppscore.operators import current, match, merge, metrics, proposals, quality, reach, relevance, score, sketches
 from oppscore.operators.rank import rank_within
 from oppscore.plans import collect as collect_plan
 from oppscore.plans import current_tables
 from oppscore.plans import processing as processing_plan
+from oppscore.plans import review
 from oppscore.plans import run as run_plan
 from oppscore.plans import scoring as scoring_plan
 from oppscore.session import output_root
@@ -595,6 +596,32 @@ def opportunity_history(spark: SparkSession, base: str, years: tuple[int, ...] =
     return run_plan.opportunity_history(fact_tables(spark, base), list(years))
 
 
+def opportunity_backtest(spark: SparkSession, base: str, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
+    return review.opportunity_backtest(fact_tables(spark, base), list(years))
+
+
+def map_as_known(
+    spark: SparkSession, base: str, known_at: str = "2025-10-01 00:00:00", as_of: str = metrics.DEFAULT_AS_OF
+) -> DataFrame:
+    return review.map_as_known(spark, fact_tables(spark, base), new_root(spark, "map_as_known", base), known_at, as_of)
+
+
+def opportunity_dossier(
+    spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF, limit: int = metrics.TOP_K
+) -> DataFrame:
+    """The leading facts behind each underserved subfield of a new run."""
+    facts = fact_tables(spark, base)
+    scored = run_plan.opportunity_map_run(spark, facts, DEFAULT_RUN_ID, new_root(spark, "dossier", base), as_of, resume=False)
+    return review.opportunity_dossier(facts, scored, as_of, limit)
+
+
+def new_targets(
+    spark: SparkSession, base: str, as_of: str = metrics.DEFAULT_AS_OF, min_questions: int = 3
+) -> DataFrame:
+    questions, papers = _t(spark, base, "questions"), _t(spark, base, "papers")
+    return proposals.new_targets(_targets(spark, base), questions, papers, as_of, min_questions)
+
+
 def collect_signals(
     spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of: str = metrics.DEFAULT_AS_OF
 ) -> DataFrame:
