@@ -1,18 +1,20 @@
 """Streaming count of matched questions per subfield and month asked.
 
-Questions arrive as a file stream. Each micro-batch is matched against the broadcast target list
-(a stream-static join), repeated deliveries are dropped with streaming de-duplication on
-(target, question), and the counts per (target, month asked) are kept as streaming aggregation
-state. Pairs already seen are remembered for good: files may be delivered in any order and any
-time late, so no row may expire. The state holds two numbers for each matched pair. A question that
+Questions arrive as a file stream. Each micro-batch is matched against the distinct searches of the
+targets (a stream-static join): single terms, and the two terms of a target together. Repeated
+deliveries are dropped with streaming de-duplication on (search, question), and the counts per
+(search, month asked) are kept as streaming aggregation state, so targets that share a term share its
+state, too. Pairs already seen are remembered for good: files may be delivered in any order and any
+time late, so no row may expire. The state holds one small row for each pair. A question that
 arrives months after it was asked still counts in its month, because months are grouping keys, not
 event-time windows closed by the watermark. Offsets and state live in the checkpoint folder, so a
 restarted query resumes where it stopped without losing or double counting rows.
 
-The result is a change log: in update mode each micro-batch emits only the (target, month) counts
+The result is a change log: in update mode each micro-batch emits only the (search, month) counts
 it changed, written to that micro-batch's own folder, so a micro-batch costs what it changed, not
 the size of the whole result. A replayed micro-batch rewrites its folder with the same rows. The
-current result keeps, per (target, month), the count of the newest micro-batch that emitted it.
+current result takes, per (search, month), the count of the newest micro-batch that emitted it, and
+adds up those of each target.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oppscore.operators import match
+from oppscore.operators import match, terms
 
 QUESTION_SCHEMA = T.StructType(
     [
@@ -38,33 +40,33 @@ QUESTION_SCHEMA = T.StructType(
 
 
 def monthly_counts(stream: DataFrame, targets: DataFrame) -> DataFrame:
-    """Streaming (subfield_id, month, n_questions) from a stream of question rows."""
+    """Streaming (core, secondary, month, n_questions) of each search, from a stream of question rows."""
+    named = terms.searches(targets).select(F.struct("core", "secondary").alias("subfield_id"), "core", "secondary")
     pairs = match.match_pairs(
         stream,
-        targets,
+        named,
         text=match.question_text(),
-        mode="or_words",
+        mode="and_words",
         keep=["question_id", "asked"],
     )
-    once = pairs.dropDuplicates(["subfield_id", "question_id"])
-    return once.groupBy("subfield_id", F.to_date(F.date_trunc("month", "asked")).alias("month")).agg(
+    once = pairs.select("subfield_id.*", "question_id", "asked").dropDuplicates(["core", "secondary", "question_id"])
+    return once.groupBy("core", "secondary", F.to_date(F.date_trunc("month", "asked")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_questions")
     )
 
 
-RESULT_SCHEMA = "subfield_id bigint, month date, n_questions bigint"
+LOG_SCHEMA = "core string, secondary string, month date, n_questions bigint, batch_id bigint"
 
 
-def current_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """Current counts from the change log: per (target, month), the newest micro-batch's count."""
+def current_result(spark: SparkSession, result_dir: str, targets: DataFrame) -> DataFrame:
+    """Current (subfield_id, month, n_questions) from the newest count of each search and month in the change log."""
     from oppscore.sinks import files
 
-    if not files.exists(spark, result_dir):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    log = spark.read.schema(f"{RESULT_SCHEMA}, batch_id bigint").parquet(result_dir)
-    return log.groupBy("subfield_id", "month").agg(
-        F.max_by("n_questions", "batch_id").alias("n_questions")
-    )
+    log = spark.createDataFrame([], LOG_SCHEMA)
+    if files.exists(spark, result_dir):
+        log = spark.read.schema(LOG_SCHEMA).parquet(result_dir)
+    counts = log.groupBy("core", "secondary", "month").agg(F.max_by("n_questions", "batch_id").alias("n_questions"))
+    return terms.in_either(counts, targets, ["n_questions"], by=["month"])
 
 
 def run_question_volume(
@@ -99,4 +101,4 @@ def run_question_volume(
         .start()
     )
     query.awaitTermination()
-    return current_result(spark, result_dir)
+    return current_result(spark, result_dir, targets)
