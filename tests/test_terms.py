@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from oppscore.operators import match, metrics, terms
 from oppscore.session import work_dir
 from oppscore.streaming.question_volume import run_question_volume
 
@@ -34,3 +35,19 @@ def test_stream_keeps_a_shared_term_once(spark):
     assert {r.subfield_id: r.n_questions for r in counts} == {i: N // 2 + i % 2 for i in range(N)}
     log = spark.read.parquet(f"{root}/out")
     assert log.where("core = 'water' and secondary = 'water'").count() == 1
+
+
+def test_shared_terms_do_not_multiply_questions(spark):
+    targets, questions = _targets(spark), _questions(spark)
+    # One row per core term, one per mention of the shared term, and one per question with both.
+    found = metrics.market_questions(questions, targets)
+    assert found.count() == N + N // 2 + N // 2 < match.match_questions(questions, targets).count()
+    volume = {r.subfield_id: r.so_vol for r in metrics.question_counts(found, targets).collect()}
+    assert volume == {i: N // 2 + i % 2 for i in range(N)}
+
+
+def test_repositories_with_terms_in_different_observations(spark):
+    rows = [(1, "<3>", None), (1, "water", None), (2, "water", "<3>")]
+    repos = spark.createDataFrame(rows, "repo_id bigint, full_name string, description string")
+    both = terms.repositories_found(repos, _targets(spark)).where("core = '<3>' and secondary = 'water'")
+    assert sorted(r.repo_id for r in both.collect()) == [1, 2]
