@@ -5,8 +5,10 @@ kept in narrow stores, each cut into ``buckets`` folders by a hash:
 
 * by fact: every fetch or observation of a fact, and the targets it was ever matched with. For the
   facts of a batch, late ones included, these buckets tell how each of them stands now.
-* by target: how each fact stands that a target ever found, as each batch left it. The latest of
-  these rows counts, whatever order batches came in.
+* by target: how each paper or patent stands that a target ever found, as each batch left it. The
+  latest of these rows counts, whatever order batches came in.
+* by term: the same for questions and repositories, which need only one of a target's terms. Targets
+  that share a term share its rows.
 
 So a batch reads the buckets of its own facts, then those of the targets these facts concern, and
 recomputes the metrics of these targets only. The metric table is cut by target as well: a batch
@@ -24,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oppscore.operators import match, metrics
+from oppscore.operators import match, metrics, terms
 from oppscore.operators.current import repository_stars
 from oppscore.plans.current_tables import _versions
 from oppscore.schemas import METRICS
@@ -36,7 +38,7 @@ _PAPER = "published timestamp_ntz, citation_count bigint, relevance bigint"
 _PATENT = "published timestamp_ntz, cited_by bigint, is_company boolean, cites_academic boolean"
 _STARS = "created timestamp_ntz, snapshot_at timestamp_ntz, stars bigint"
 
-#: Columns of each store. Those named by_fact are cut by the fact's id, the others by target.
+#: Columns of each store. Those named by_fact are cut by the fact's id, the others by target or term.
 STORES = {
     "paper_fetches_by_fact": "paper_id bigint, ingested_at timestamp_ntz",
     "paper_pairs_by_fact": f"subfield_id bigint, paper_id bigint, ingested_at timestamp_ntz, {_PAPER}",
@@ -44,10 +46,10 @@ STORES = {
     "patent_fetches_by_fact": "patent_id bigint, ingested_at timestamp_ntz",
     "patent_pairs_by_fact": f"subfield_id bigint, patent_id bigint, ingested_at timestamp_ntz, {_PATENT}",
     "patents": f"subfield_id bigint, patent_id bigint, latest timestamp_ntz, counts boolean, {_PATENT}",
-    "questions": "subfield_id bigint, question_id bigint, asked timestamp_ntz",
+    "questions": "term string, question_id bigint, asked timestamp_ntz",
     "repo_observations_by_fact": f"repo_id bigint, {_STARS}",
-    "repo_pairs_by_fact": "subfield_id bigint, repo_id bigint",
-    "repos": f"subfield_id bigint, repo_id bigint, {_STARS}",
+    "repo_terms_by_fact": "term string, repo_id bigint",
+    "repos": f"term string, repo_id bigint, {_STARS}",
 }
 
 
@@ -73,12 +75,13 @@ class IncrementalMetrics:
     # -------------------------------------------------------------- stores
 
     def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(self.buckets)).cast("int")
+        value = F.col(key) if key == "term" else F.col(key).cast("bigint")
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
 
     def _key(self, store: str) -> str:
         """The column whose hash cuts this store."""
         names = _columns(STORES[store])
-        return next(c for c in names if c != "subfield_id") if store.endswith("by_fact") else "subfield_id"
+        return next(c for c in names if c not in ("subfield_id", "term")) if store.endswith("by_fact") else names[0]
 
     def _write(self, store: str, batch_id: str, df: DataFrame) -> None:
         rows = df.select(*_columns(STORES[store])).withColumn("bucket", self._bucket(self._key(store)))
@@ -158,7 +161,10 @@ class IncrementalMetrics:
             changed.append(self._apply_fetches("patent", batch_id, patents, pairs))
         if questions is not None:
             # Copies of a question are equal, so nothing about a question ever changes.
-            self._write("questions", batch_id, match.match_questions(questions, self.targets))
+            found = terms.terms_found(
+                questions, self.targets, text=match.question_text(), mode="or_words", keep=["question_id", "asked"]
+            )
+            self._write("questions", batch_id, found.dropDuplicates(["term", "question_id"]))
             changed.append(self._written("questions", batch_id))
         if repos is not None:
             changed.append(self._apply_observations(batch_id, repos))
@@ -172,7 +178,12 @@ class IncrementalMetrics:
     def _written(self, store: str, batch_id: str) -> DataFrame:
         """The targets that a batch concerns, from what it wrote to this store."""
         path = f"{self.root}/stores/{store}/batch={batch_id}"
-        return self.spark.read.schema(STORES[store]).parquet(path).select("subfield_id").distinct()
+        written = self.spark.read.schema(STORES[store]).parquet(path).select(self._key(store)).distinct()
+        return self._terms(self.targets).join(written, "term").select("subfield_id").distinct() if "term" in written.columns else written
+
+    def _terms(self, targets: DataFrame) -> DataFrame:
+        """(subfield_id, term) for both terms of each target."""
+        return targets.select("subfield_id", F.explode(F.array("core", "secondary")).alias("term"))
 
     def _apply_fetches(self, kind: str, batch_id: str, rows: DataFrame, pairs: DataFrame) -> DataFrame:
         """Store how the papers or patents of a batch stand now, for every target that ever found them.
@@ -192,17 +203,17 @@ class IncrementalMetrics:
         return self._written(f"{kind}s", batch_id)
 
     def _apply_observations(self, batch_id: str, repos: DataFrame) -> DataFrame:
-        """Store created time and latest stars of a batch's repositories, for every target that ever found them."""
+        """Store created time and latest stars of a batch's repositories, for every term ever found in them."""
         self._write("repo_observations_by_fact", batch_id, repos)
-        pairs = match.match_repositories(repos, self.targets)
-        self._write("repo_pairs_by_fact", batch_id, pairs)
+        found = terms.terms_found(repos, self.targets, text=match.repository_text(), mode="or", keep=["repo_id"])
+        self._write("repo_terms_by_fact", batch_id, found.distinct())
         facts = self._keys(repos, "repo_id")
         stands = repository_stars(self._read("repo_observations_by_fact", facts))
-        self._write("repos", batch_id, self._read("repo_pairs_by_fact", facts).distinct().join(stands, "repo_id"))
+        self._write("repos", batch_id, self._read("repo_terms_by_fact", facts).distinct().join(stands, "repo_id"))
         return self._written("repos", batch_id)
 
-    def _matched(self, targets: tuple[DataFrame, list[int]]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        """The facts that count for these targets, as the metrics take them."""
+    def _matched(self, rows: DataFrame, targets: tuple[DataFrame, list[int]]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """The facts that count for these targets, as the metrics take them; ``targets`` are the keys of ``rows``."""
 
         def current(store: str, key: str) -> DataFrame:
             rows = self._read(store, targets)
@@ -210,14 +221,17 @@ class IncrementalMetrics:
             last = rows.groupBy("subfield_id", key).agg(F.max_by(F.struct(*values), "latest").alias("last"))
             return last.select("subfield_id", key, "last.*").where("counts")
 
-        repos = self._read("repos", targets).groupBy("subfield_id", "repo_id").agg(
+        searched = self._keys(self._terms(rows), "term")
+        stored = materialize(self._read("repos", searched))
+        stars = stored.groupBy("repo_id").agg(
             F.max("created").alias("created"), F.max_by("stars", F.struct("snapshot_at", "stars")).alias("stars")
         )
-        questions = self._read("questions", targets).dropDuplicates(["subfield_id", "question_id"])
+        repos = terms.by_search(stored.select("term", "repo_id"), rows, "repo_id").join(stars, "repo_id")
+        questions = terms.by_search(self._read("questions", searched), rows, "question_id")
         return current("papers", "paper_id"), current("patents", "patent_id"), questions, repos
 
     def _recompute(self, targets: DataFrame, keys: tuple[DataFrame, list[int]]) -> DataFrame:
-        papers, patents, questions, repos = self._matched(keys)
+        papers, patents, questions, repos = self._matched(targets, keys)
         out = targets.select("subfield_id", "name")
         for area in (
             metrics.research_metrics_from(materialize(papers), targets),
