@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from oppscore.operators import match, metrics, terms
+from oppscore.operators import match, metrics, relevance, terms
 from oppscore.session import work_dir
 from oppscore.streaming.question_volume import run_question_volume
 
@@ -51,3 +51,9 @@ def test_repositories_with_terms_in_different_observations(spark):
     repos = spark.createDataFrame(rows, "repo_id bigint, full_name string, description string")
     both = terms.repositories_found(repos, _targets(spark)).where("core = '<3>' and secondary = 'water'")
     assert sorted(r.repo_id for r in both.collect()) == [1, 2]
+
+
+def test_papers_are_ranked_without_pairs_of_one_phrase(spark):
+    papers = _questions(spark).select(F.col("question_id").alias("paper_id"), "title", F.lit(None).cast("string").alias("abstract"), "ingested_at")
+    ranked = relevance.bm25_rank(papers, _targets(spark)).collect()
+    assert sorted((r.subfield_id, r.paper_id, r.rank) for r in ranked) == [(i, i, 1) for i in range(0, N, 2)]
