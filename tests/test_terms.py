@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from oppscore.operators import match, metrics, relevance, terms
 from oppscore.session import work_dir
+from oppscore.sinks import files
 from oppscore.streaming.question_volume import run_question_volume
 
 N = 40
@@ -57,3 +58,11 @@ def test_papers_are_ranked_without_pairs_of_one_phrase(spark):
     papers = _questions(spark).select(F.col("question_id").alias("paper_id"), "title", F.lit(None).cast("string").alias("abstract"), "ingested_at")
     ranked = relevance.bm25_rank(papers, _targets(spark)).collect()
     assert sorted((r.subfield_id, r.paper_id, r.rank) for r in ranked) == [(i, i, 1) for i in range(0, N, 2)]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark):
+    root = f"{work_dir(spark)}/test-folders-{uuid.uuid4().hex[:8]}"
+    rows = spark.range(N).select(F.lit("r").alias("run_id"), F.col("id").cast("string").alias("slug"), "id")
+    files.write_runs(rows, root, extra=["slug"])
+    written = spark.read.parquet(root).select("id", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
+    assert written.count() == N and written.select("task").distinct().count() > 1
