@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oppscore import catalog
+from oppscore.schemas import METRICS
 from oppscore.sinks import files
 from oppscore.sources import targets as target_source
 
@@ -82,3 +83,15 @@ def test_sheet_scoring_writes_runs_and_score_log(spark, data_dir):
     assert written.count() == n == spark.read.parquet(f"{base}/metric_sheets.parquet").count()
     log = spark.read.parquet(f"{root}/score_log")
     assert log.select("run_id").distinct().count() == runs and "logged_at" in log.columns
+
+
+def test_subfield_files_do_not_multiply_with_runs(spark, tmp_path):
+    """Five runs of three subfields leave three folders, and a run written again replaces only its own rows."""
+    runs = spark.range(15).select(F.format_string("r%d", F.col("id") % 5).alias("run_id"), F.format_string("a/ %d", F.floor(F.col("id") / 5)).alias("subfield"))
+    rows = lambda value: runs.withColumns({m: F.lit(value) for m in METRICS})
+    root = str(tmp_path / "subfields")
+    files.write_per_subfield(rows(1.0), root)
+    files.write_per_subfield(rows(2.0).where("run_id = 'r3'"), root)
+    assert sorted(files.partitions(spark, root, "slug")) == ["a__0", "a__1", "a__2"]
+    written = spark.read.csv(root, header=True).groupBy("run_id", "so_vol").count().collect()
+    assert sorted(map(tuple, written)) == [(f"r{i}", "2.0" if i == 3 else "1.0", 3) for i in range(5)]
