@@ -95,3 +95,10 @@ def test_subfield_files_do_not_multiply_with_runs(spark, tmp_path):
     assert sorted(files.partitions(spark, root, "slug")) == ["a__0", "a__1", "a__2"]
     written = spark.read.csv(root, header=True).groupBy("run_id", "so_vol").count().collect()
     assert sorted(map(tuple, written)) == [(f"r{i}", "2.0" if i == 3 else "1.0", 3) for i in range(5)]
+
+
+def test_run_metadata_lies_with_its_signals(spark, tmp_path, odd):
+    raw = spark.read.parquet(f"{odd}/raw_signals.parquet")
+    files.write_raw_signals(raw, str(tmp_path))
+    assert [p.name for p in tmp_path.iterdir() if p.is_dir()] == ["signals"]
+    assert files.read_raw_signals(spark, str(tmp_path)).count() == raw.count()
