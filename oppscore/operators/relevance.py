@@ -29,7 +29,7 @@ def bm25_rank(papers: DataFrame, targets: DataFrame) -> DataFrame:
     sized = papers.withColumn("words", word_count(match.paper_text()))
     current = sized.groupBy("paper_id").agg(F.max_by("words", "ingested_at").alias("words"))
     papers_in_all, mean = current.agg(F.count(F.lit(1)), F.avg("words")).first()
-    phrases = terms.single_terms(targets)
+    phrases = match.single_terms(targets)
     matched = match.match_current(
         sized, phrases, key="paper_id", version="ingested_at", text=match.paper_text(), mode="or", keep=["words"], counts=True
     )

@@ -66,3 +66,18 @@ def test_many_small_folders_are_written_by_several_tasks(spark):
     files.write_runs(rows, root, extra=["slug"])
     written = spark.read.parquet(root).select("id", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
     assert written.count() == N and written.select("task").distinct().count() > 1
+
+
+def test_papers_of_many_targets_are_found_by_distinct_phrases(spark, monkeypatch):
+    """300 targets combine 40 phrases, so 40 are looked for; paper i, made up for the test, has those of target i."""
+    core, secondary = F.format_string("<%d>", F.col("id") % 30), F.format_string("[%d]", F.floor(F.col("id") / 30))
+    targets = spark.range(300).select(F.col("id").alias("subfield_id"), core.alias("core"), secondary.alias("secondary"))
+    papers = spark.range(300).select(
+        F.col("id").alias("paper_id"), F.concat_ws(" ", core, core, secondary).alias("title"),
+        F.lit(None).cast("string").alias("abstract"), F.lit("2025-11-05 10:00:00").cast("timestamp_ntz").alias("ingested_at"),
+    )
+    looked_for, pairs = [], match.match_pairs
+    monkeypatch.setattr(match, "match_pairs", lambda facts, phrases, **how: looked_for.append(phrases.count()) or pairs(facts, phrases, **how))
+    found = match.match_papers(papers, targets, keep=["ingested_at"], relevance=True).collect()
+    assert sorted((r.subfield_id, r.paper_id, r.relevance) for r in found) == [(i, i, 3) for i in range(300)]
+    assert looked_for == [40]
