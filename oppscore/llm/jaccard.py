@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oppscore.llm.components import components
@@ -43,6 +43,8 @@ LEAF = 32
 CELL_POINTS = 4_096
 #: Counters, by leading bits of the hash, that tell frequent shingles.
 COUNTER_BITS = 17
+#: Marks, by leading bits of an id's hash, that tell which texts to read again, and how many lie in one row.
+MARK_BITS, ROW_BITS = 24, 15
 
 
 @dataclass(frozen=True)
@@ -121,10 +123,32 @@ def _prefixes(rule: Rule, frequent: np.ndarray):
     return run
 
 
-def _sets(rule: Rule):
+def mark_of(doc: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc), 64 - MARK_BITS)
+
+
+def marks(docs: DataFrame) -> np.ndarray:
+    """Bits, set at the ``mark_of`` each ``doc``: 2 MB however many there are.
+
+    Sent to every task, they pick the texts of ``docs`` and few others where the texts lie, so the
+    corpus isn't shuffled to find them.
+    """
+    mark, row = mark_of(F.col("doc")), 1 << ROW_BITS
+    rows = docs.groupBy(F.shiftright(mark, ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(mark % row).alias("bits"))
+    out = np.zeros((1 << (MARK_BITS - ROW_BITS), row // 8), np.uint8)
+    for r in rows.collect():
+        out[r.row] = np.frombuffer(r.bits, np.uint8)
+    return out.ravel()
+
+
+def _sets(rule: Rule, marked: np.ndarray):
+    """Shingle sets of the texts whose ``mark`` is set, and maybe of a few others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            mark = whole.column("mark").to_numpy()
+            chosen = whole.filter(pa.array((marked[mark >> 3] >> (mark & 7) & 1).astype(bool)))
+            for batch in slices(chosen, "text"):
                 sets = shingle_sets(batch.column("text"), rule.words)
                 columns = [[len(s) for s in sets], [packed_point(s, FINE_GROUPS) for s in sets], [s.tobytes() for s in sets]]
                 yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary()))], names=["doc", "n", "point", "shingles"])
@@ -253,6 +277,22 @@ def _linked(rule: Rule):
     return run
 
 
+def shared_cells(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (``doc``, ``n_shingles``, ``cell``) of cells with several documents, each with its
+    cell's ``leader``, the smallest document.
+
+    Near copies have many shingles in common, and so many cells with the same members. These are
+    one cell here, named after its members. If others ever share that name, only more pairs are
+    compared.
+    """
+    whole = Window.partitionBy("cell")
+    # Half of a hash's bits, so that no sum overflows.
+    members = F.sum(F.shiftrightunsigned(F.xxhash64("doc"), 32)).over(whole)
+    told = rows.select("doc", "n_shingles", F.min(F.struct("doc", "n_shingles")).over(whole).alias("leader"), F.max("doc").over(whole).alias("last"), members.alias("members"))
+    shared = told.where("leader.doc < last")
+    return shared.select("doc", "n_shingles", "leader", F.xxhash64("leader.doc", "last", "members").alias("cell")).distinct()
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies of each document.
 
@@ -280,8 +320,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Documents with one and the same set are one from here on.
     classes = sets.where("n_shingles > 0").groupBy("n_shingles", "whole_set").agg(F.min("doc_id").alias("doc"))
     rows = sets.join(classes.select("doc"), sets.doc_id == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("cells").alias("cell"))
-    shared = rows.groupBy("cell").agg(F.min(F.struct("doc", "n_shingles")).alias("leader"), F.max("doc").alias("last")).where("leader.doc < last")
-    cells = written(rows.join(shared.select("cell", "leader"), "cell"), "cells")
+    cells = written(shared_cells(rows), "cells")
     points = sets.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "point", "fine")
 
     def bounded(pairs: DataFrame, points: DataFrame, groups: int) -> DataFrame:
@@ -290,8 +329,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
         pairs = written(candidates, f"{name}-candidates").distinct()
-        members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-        found = written(texts.join(members, texts.doc_id == members.doc, "left_semi").mapInArrow(_sets(rule), "doc long, n long, point binary, shingles binary"), f"{name}-sets")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+        marked = texts.withColumn("mark", mark_of(F.col("doc_id")))
+        found = written(marked.mapInArrow(_sets(rule, marks(members)), "doc long, n long, point binary, shingles binary"), f"{name}-sets")
         closer = written(bounded(pairs, found.drop("shingles"), FINE_GROUPS), f"{name}-closer")
         side = lambda c: found.select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}"))
         return written(closer.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(rule), "a long, b long"), name)
@@ -301,12 +341,12 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     pairs = sized.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
     to_leader = links(bounded(pairs, points, GROUPS), "to_leader")
     known = components(to_leader)
-    grouped = cells.join(known.withColumnRenamed("node", "doc"), "doc", "left").select("cell", "doc", F.coalesce("component", "doc").alias("group"))
     # Leaders are done: each was compared with its whole cell.
-    open_cells = grouped.join(cells.select("cell", F.col("leader.doc").alias("doc")).distinct(), ["cell", "doc"], "left_anti")
-    sizes = open_cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    sizes = sizes.where("low < high").select("cell", F.ceil(F.col("n") / CELL_POINTS).cast("int").alias("parts"))
-    parted = open_cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    grouped = cells.where("doc > leader.doc").join(known.withColumnRenamed("node", "doc"), "doc", "left").select("cell", "doc", F.coalesce("component", "doc").alias("group"))
+    whole = Window.partitionBy("cell")
+    sized_cells = grouped.select("*", F.count("*").over(whole).alias("n"), F.min("group").over(whole).alias("low"), F.max("group").over(whole).alias("high"))
+    open_cells = sized_cells.where("low < high").withColumn("parts", F.ceil(F.col("n") / CELL_POINTS).cast("int"))
+    parted = open_cells.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
     parted = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     parted = parted.select(
         "cell", "doc", "group", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), (F.col("part") > F.col("other")).alias("second")

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from oppscore.llm import exact_dedup, jaccard
 from oppscore.llm.components import components
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 
@@ -110,3 +112,48 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {i: 0 for i in range(41)} | {80: 80, 85: 80, 90: 80}
+
+
+def test_cells_with_the_same_members_are_one(spark):
+    members = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 2), 4: (2, 3), 5: (2, 3), 6: (3,), 7: (1, 3, 3)}
+    rows = spark.createDataFrame([(doc, 10 * doc, cell) for cell, docs in members.items() for doc in docs], "doc long, n_shingles long, cell long")
+    found = {}
+    for r in jaccard.shared_cells(rows).collect():
+        found.setdefault((r.cell, r.leader.doc, r.leader.n_shingles), []).append((r.doc, r.n_shingles))
+    assert sorted((leader, n, sorted(docs)) for (_, leader, n), docs in found.items()) == [
+        (1, 10, [(1, 10), (2, 20)]), (1, 10, [(1, 10), (2, 20), (3, 30)]), (1, 10, [(1, 10), (3, 30)]), (2, 20, [(2, 20), (3, 30)]),
+    ]
+
+
+def test_marks_tell_the_documents_they_were_made_of(spark):
+    docs = spark.range(-500, 3_000).withColumnRenamed("id", "doc")
+    some = docs.where("doc % 7 = 0")
+    marked = jaccard.marks(some)
+    mark = {r.doc: r.mark for r in docs.select("doc", jaccard.mark_of(F.col("doc")).alias("mark")).collect()}
+    told = {doc for doc, at in mark.items() if marked[at >> 3] >> (at & 7) & 1}
+    wanted = {r.doc for r in some.collect()}
+    assert wanted <= told and len(told) < len(wanted) + 10
+    assert not jaccard.marks(docs.where("false")).any()
+
+
+def test_no_text_is_shuffled_to_compare_pairs(spark):
+    """Texts are read where they lie, also once the documents to compare are too many to broadcast."""
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit(words), F.lit(" x"), "id").alias("text"))
+    plans, written = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return written(self, path, *args, **kwargs)
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", noted)
+            groups = {r.component_id for r in jaccard.near_groups(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert groups == {0}
+    again = [plan for plan in plans if "shingles#" in plan and "text#" in plan]
+    assert again and not any("Join" in plan for plan in again)
