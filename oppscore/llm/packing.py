@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,10 +23,76 @@ from pyspark.sql import functions as F
 from oppscore.llm.words import slices, split_words
 from oppscore.session import work_dir
 
-#: Words whose ids a worker remembers, at about 30 bytes each; beyond it the memory starts anew.
-REMEMBERED_WORDS = 4_000_000
+#: Words whose ids a worker remembers, at about 40 bytes each; beyond it the memory starts anew.
+REMEMBERED_WORDS = 2_000_000
 #: Ids of these words, which are long where texts have no white space, at 4 bytes each.
-REMEMBERED_IDS = 32_000_000
+REMEMBERED_IDS = 16_000_000
+#: Words that are tokenized in one text.
+JOINED_WORDS = 256
+#: No word has it in it, so it can stand between words.
+BORDER = "\n"
+
+
+class Column:
+    """A numpy array to append to, at a cost in proportion to what is appended."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.zeros(1 << 10, kind), 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[: self.size]
+
+    def append(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            grown = np.zeros(max(end, len(self.room) * 3 // 2), self.room.dtype)
+            grown[: self.size] = self.values
+            self.room = grown
+        self.room[self.size : end] = values
+        self.size = end
+
+
+class HashRows:
+    """Numbers of distinct 64-bit hashes in the order they came, from a table of open addressing."""
+
+    def __init__(self):
+        self.hashes = Column(np.uint64)
+        self.slots = np.full(1 << 12, -1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 if it is not there."""
+        mask, known = len(self.slots) - 1, self.hashes.room
+        at = (hashes & np.uint64(mask)).astype(np.int64)
+        rows = self.slots[at]
+        taken = np.flatnonzero((rows >= 0) & (known[rows] != hashes))
+        while len(taken):
+            at[taken] = (at[taken] + 1) & mask
+            row = self.slots[at[taken]]
+            rows[taken] = row
+            taken = taken[(row >= 0) & (known[row] != hashes[taken])]
+        return rows
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number hashes that are distinct and not there yet."""
+        first = len(self.hashes)
+        self.hashes.append(hashes)
+        if 2 * len(self.hashes) > len(self.slots):
+            self.slots = np.full(1 << (2 * len(self.hashes)).bit_length(), -1, np.int32)
+            first = 0
+        mask, rows = len(self.slots) - 1, np.arange(first, len(self.hashes), dtype=np.int32)
+        at = (self.hashes.values[first:] & np.uint64(mask)).astype(np.int64)
+        while len(rows):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = rows[free]
+            left = self.slots[at] != rows
+            rows, at = rows[left], (at[left] + 1) & mask
 
 
 class WordTokenizer:
@@ -38,53 +105,61 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.add_special_tokens([AddedToken(BORDER, normalized=False)])
+        self.border_id = self.tokenizer.token_to_id(BORDER)
         self.forget()
 
     def forget(self) -> None:
-        """Start the memory anew: sorted word hashes, with where and how many ids each has."""
-        self.words = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        """Start the memory anew: words by their hashes, with where and how many ids each has."""
+        self.words = HashRows()
+        self.at, self.sizes, self.ids = Column(np.int64), Column(np.int32), Column(np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int32, len(found))
-        place = np.searchsorted(self.words, hashes)
-        self.words = np.insert(self.words, place, hashes)
-        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, place, sizes)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        # Many words in one text cost half as much as a text for each.
+        joined = [BORDER.join([*texts[i : i + JOINED_WORDS], ""]) for i in range(0, len(texts), JOINED_WORDS)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        borders = np.flatnonzero(ids == self.border_id)
+        ends = borders - np.arange(len(borders))
+        sizes = np.diff(ends, prepend=0)
+        self.words.add(hashes)
+        self.at.append(len(self.ids) + ends - sizes)
+        self.sizes.append(sizes)
+        self.ids.append(np.delete(ids, borders))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the border of each text in them."""
         words = split_words(texts)
-        distinct, first, of_word = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self.forget()
-        place = np.searchsorted(self.words, distinct)
-        known = place < len(self.words)
-        known[known] = self.words[place[known]] == distinct[known]
-        if not known.all():
-            data, new = words.data.tobytes(), first[~known]
+        rows = self.words.find(words.hashes)
+        unknown = np.flatnonzero(rows < 0)
+        if len(unknown):
+            distinct, first = np.unique(words.hashes[unknown], return_index=True)
+            data, new = words.data.tobytes(), unknown[first]
             spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
-            self._learn(distinct[~known], [data[a:b].decode() for a, b in spans])
-            place = np.searchsorted(self.words, distinct)
-        place = place[of_word]
-        sizes = self.sizes[place].astype(np.int64)
+            self._learn(distinct, [data[a:b].decode() for a, b in spans])
+            rows[unknown] = self.words.find(words.hashes[unknown])
+        sizes = self.sizes.values[rows].astype(np.int64)
         borders = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.arange(borders[-1]) + np.repeat(self.at[place] - borders[:-1], sizes)
-        return self.ids[source], borders[words.bounds]
+        source = np.arange(borders[-1]) + np.repeat(self.at.values[rows] - borders[:-1], sizes)
+        return self.ids.values[source], borders[words.bounds]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which remembers words from one task to the next."""
+    return WordTokenizer(definition)
 
 
 def _tokenized(definition: str, end_id: int):
     schema = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordTokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = word_tokenizer(definition), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in slices(whole, "text"):
                 ids, borders = tokenizer.encode(batch.column("text"))
