@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oppscore.llm.packing import WordTokenizer
+from oppscore.llm.packing import word_tokenizer
 from oppscore.llm.words import slices
 from oppscore.session import work_dir
 
@@ -221,7 +221,7 @@ def _cut(definition: str, capacity: int, end_id: int):
     """Tokenize documents and cut those that are too long; ``nth`` counts a task's pieces of each length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = WordTokenizer(definition), TaskContext.get().partitionId()
+        tokenizer, part = word_tokenizer(definition), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for whole in batches:
             for batch in slices(whole, "text"):
