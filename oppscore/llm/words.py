@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from oppscore.functions.pieces import text_bytes
+
 #: Bytes of text handled at once. Temporary arrays take about 40 times as much memory.
 SLICE_BYTES = 1 << 19
 
@@ -65,19 +67,6 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column, null as empty, and the border of each text in them."""
-    texts = texts.fill_null("")
-    _, borders, data = texts.buffers()
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    if len(texts) == 0 or borders is None:
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    offsets = np.frombuffer(borders, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    if data is None:
-        return np.zeros(0, np.uint8), offsets * 0
-    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def split_words(texts: pa.Array, borders: np.ndarray = _SPACE) -> Words:
     """``borders`` marks the bytes that separate words, white space if not given."""
     data, offsets = text_bytes(texts)
